@@ -1,11 +1,13 @@
 """Dense 1..n numbering and ranking in a global order, without a single-task window.
 
-A window with no partition runs in one task. Here the rows are range
-partitioned on the order, sorted within each partition, counted per
-partition, and each row's number is its partition's offset (a running total
-over the small per-partition count table) plus its index inside the
-partition. The count table has one row per partition, a bound fixed by the
-caller, so broadcasting it is safe at any data size.
+A window with no partition runs in one task. :func:`number_rows` instead
+splits the rows into fixed-width buckets of a numeric (or date) key, numbers
+rows inside each bucket with a window partitioned by bucket, and adds each
+bucket's offset, a running total over the small per-bucket count table.
+Bucket bounds come from exact aggregates (min, max, count) of the key, so
+every recomputation of the plan, for instance after an executor is lost,
+assigns the same numbers. Keys are unique in the data this numbers (line
+numbers, distinct dates), so a bucket of width w never holds more than w rows.
 """
 
 from __future__ import annotations
@@ -14,39 +16,41 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-_PART = "_numbering_part"
-_MONO = "_numbering_mono"
+ROWS_PER_BUCKET = 1_000_000
+
+_BUCKET = "_numbering_bucket"
+_INDEX = "_numbering_index"
 _COUNT = "_numbering_count"
 _OFFSET = "_numbering_offset"
+_KEY = "_numbering_key"
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return int(num_partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
+def number_rows(df: DataFrame, key: str, name: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+                first: bool = True) -> DataFrame:
+    """Add ``name`` = 1..n in ascending ``key`` (a unique numeric or date column); columns kept.
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], name: str,
-                num_partitions: int | None = None, first: bool = True) -> DataFrame:
-    """Add ``name`` = 1..n following ``order`` (ties broken arbitrarily); columns kept.
-
-    ``first`` puts the number as the first column. ``monotonically_increasing_id``
-    holds the partition index in its upper bits and the record index in its
-    lower 33 bits, which gives each row's index within its sorted partition.
+    The bucket count grows with the row count (about ``rows_per_bucket`` rows
+    each), so the offset table stays small enough to broadcast at any size.
     """
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = _partitions(df, num_partitions)
     original = df.columns
-    tagged = (df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_MONO, F.monotonically_increasing_id()))
-    counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
-    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(running), F.lit(0)).alias(_OFFSET))
-    local_index = F.col(_MONO) - F.shiftleft(F.col(_PART).cast("bigint"), 33)
-    numbered = (tagged.join(F.broadcast(offsets), _PART, "inner")
-                .withColumn(name, (F.col(_OFFSET) + local_index + F.lit(1)).cast("bigint")))
+    k = F.unix_date(F.col(key)) if isinstance(df.schema[key].dataType, DateType) else F.col(key)
+    keyed = df.withColumn(_KEY, k.cast("long"))
+    bounds = keyed.agg(F.min(_KEY).alias("lo"), F.max(_KEY).alias("hi"), F.count(F.lit(1)).alias("n"))
+    lo = bounds.select("lo").scalar()
+    hi = bounds.select("hi").scalar()
+    n = bounds.select("n").scalar()
+    buckets = F.greatest(F.lit(1), F.ceil(n / F.lit(float(rows_per_bucket))))
+    width = F.greatest(F.lit(1), F.ceil((hi - lo + F.lit(1)) / buckets)).cast("long")
+    bucketed = keyed.withColumn(_BUCKET, F.floor((F.col(_KEY) - lo) / width).cast("long"))
+    in_bucket = Window.partitionBy(_BUCKET).orderBy(_KEY)
+    indexed = bucketed.withColumn(_INDEX, F.row_number().over(in_bucket))
+    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
+    running = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_BUCKET, F.coalesce(F.sum(_COUNT).over(running), F.lit(0)).alias(_OFFSET))
+    numbered = (indexed.join(F.broadcast(offsets), _BUCKET, "inner")
+                .withColumn(name, (F.col(_OFFSET) + F.col(_INDEX)).cast("bigint")))
     cols = [name, *original] if first else [*original, name]
     return numbered.select(*cols)
 
@@ -63,8 +67,12 @@ def top_k(df: DataFrame, order: Sequence[Column | str], k: int, rank_name: str =
     return ranked.select(rank_name, *df.columns)
 
 
-def rank_all(df: DataFrame, order: Sequence[Column | str], rank_name: str = "rank",
-             num_partitions: int | None = None) -> DataFrame:
-    """Every row with its 1-based position in ``order``, computed without a single-task window."""
-    return number_rows(df, order, rank_name, num_partitions=num_partitions).withColumn(
-        rank_name, F.col(rank_name).cast("int"))
+def rank_bounded(df: DataFrame, order: Sequence[Column | str], rank_name: str = "rank") -> DataFrame:
+    """Every row with its 1-based position in ``order``, in one window task.
+
+    Only for inputs whose size is bounded by the domain, not by the data
+    volume: one row per circuit, or the laps of a single race.
+    """
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranked = df.withColumn(rank_name, F.row_number().over(Window.orderBy(*order_cols)))
+    return ranked.select(rank_name, *df.columns)

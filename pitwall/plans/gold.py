@@ -45,7 +45,7 @@ def fact_race_results(silver_results: DataFrame, silver_qualifying: DataFrame) -
         *ENTRY_KEY, F.col("constructor_id").alias("r_constructor_id"),
         F.col("grid").alias("grid_position"), F.col("position").alias("finish_position"),
         "position_text", "points", F.col("laps").alias("laps_completed"), "status",
-        "fastest_lap_rank", "fastest_lap_time", "is_classified", F.lit(True).alias("_r"))
+        "fastest_lap_rank", "fastest_lap_time", "is_classified")
     q = silver_qualifying.select(
         *ENTRY_KEY, F.col("constructor_id").alias("q_constructor_id"),
         F.col("position").alias("qualifying_position"), "q1_ms", "q2_ms", "q3_ms")
@@ -53,8 +53,7 @@ def fact_race_results(silver_results: DataFrame, silver_qualifying: DataFrame) -
     rid = race_id("season", "round")
     return joined.select(
         result_id(rid, "driver_id").alias("result_id"), rid.alias("race_id"), *ENTRY_KEY,
-        F.when(F.col("_r"), F.col("r_constructor_id")).otherwise(F.col("q_constructor_id"))
-        .alias("constructor_id"),
+        F.coalesce(F.col("r_constructor_id"), F.col("q_constructor_id")).alias("constructor_id"),
         "grid_position", "finish_position", "position_text", "points", "laps_completed", "status",
         "fastest_lap_rank", "fastest_lap_time", "is_classified", "qualifying_position",
         "q1_ms", "q2_ms", "q3_ms")

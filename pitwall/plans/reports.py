@@ -1,8 +1,8 @@
 """Reports and dashboard layers over the gold and warehouse tables.
 
 Top-k reports sort with ``orderBy().limit(k)``, which keeps at most k rows
-per partition before the merge; whole-table rankings use the distributed
-numbering operator instead of a single-partition window.
+per partition before the merge. The one whole-table ranking (lap records)
+ranks one row per circuit, a set bounded by the domain rather than the data.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.numbering import rank_all, top_k
+from pitwall.operators.numbering import rank_bounded, top_k
 
 
 def latest_scored_season(stats: DataFrame) -> DataFrame:
@@ -69,8 +69,9 @@ def lap_records(circuit_stats: DataFrame) -> DataFrame:
     """Every circuit ranked by its fastest lap (NULL last), with its race history."""
     rows = circuit_stats.select("circuit_id", "country", "fastest_lap_ms", "avg_lap_time_ms", "total_races",
                                 "first_season", "last_season")
-    return rank_all(rows, [F.asc_nulls_last("fastest_lap_ms"), F.asc_nulls_last("circuit_id"),
-                           F.asc_nulls_last("country")])
+    ranked = rank_bounded(rows, [F.asc_nulls_last("fastest_lap_ms"), F.asc_nulls_last("circuit_id"),
+                                 F.asc_nulls_last("country")])
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def career_points(star_results: DataFrame, star_drivers: DataFrame, k: int = 10) -> DataFrame:

@@ -37,7 +37,7 @@ def _parse_date(c: str):
 def star_dim_drivers(raw_drivers: DataFrame) -> DataFrame:
     """First record per driver with ``driver_key`` and a typed birth date."""
     kept = _first_arrivals(raw_drivers, ["driver_id"]).withColumn("date_of_birth", _parse_date("date_of_birth"))
-    numbered = number_rows(kept, ["_line"], "driver_key")
+    numbered = number_rows(kept, "_line", "driver_key")
     return numbered.select("driver_key", "driver_id", "code", "permanent_number", "full_name", "given_name",
                            "family_name", "date_of_birth", "nationality")
 
@@ -45,7 +45,7 @@ def star_dim_drivers(raw_drivers: DataFrame) -> DataFrame:
 def star_dim_constructors(raw_constructors: DataFrame) -> DataFrame:
     """First record per constructor with ``constructor_key``."""
     kept = _first_arrivals(raw_constructors, ["constructor_id"])
-    return number_rows(kept, ["_line"], "constructor_key").select(
+    return number_rows(kept, "_line", "constructor_key").select(
         "constructor_key", "constructor_id", "name", "nationality")
 
 
@@ -55,14 +55,14 @@ def star_dim_circuits(raw_circuits: DataFrame) -> DataFrame:
         "lat": F.round(F.col("lat"), 6).try_cast("decimal(9,6)"),
         "long": F.round(F.col("long"), 6).try_cast("decimal(9,6)"),
     })
-    return number_rows(kept, ["_line"], "circuit_key").select(
+    return number_rows(kept, "_line", "circuit_key").select(
         "circuit_key", "circuit_id", "circuit_name", "locality", "country", "lat", "long")
 
 
 def star_dim_races(raw_races: DataFrame) -> DataFrame:
     """First record per (season, round) with ``race_key``; a rescheduled race keeps its first date."""
     kept = _first_arrivals(raw_races, ["season", "round"]).withColumn("race_date", _parse_date("date"))
-    return number_rows(kept, ["_line"], "race_key").select(
+    return number_rows(kept, "_line", "race_key").select(
         "race_key", "season", "round", "race_name", "race_date", "circuit_id")
 
 
@@ -71,7 +71,7 @@ def star_dim_dates(raw_races: DataFrame) -> DataFrame:
     dates = (raw_races.select(_parse_date("date").alias("full_date"))
              .where(F.col("full_date").isNotNull()).distinct())
     parts = calendar_parts("full_date")
-    numbered = number_rows(dates, ["full_date"], "date_key")
+    numbered = number_rows(dates, "full_date", "date_key")
     return numbered.select("date_key", "full_date", *[v.alias(k) for k, v in parts.items()])
 
 
@@ -104,7 +104,7 @@ def star_fact_results(raw_results: DataFrame, raw_races: DataFrame, dims: dict)
     race; retired drivers keep their numeric position.
     """
     kept = first_per_key(blanks_as_null(raw_results), ["season", "round", "driver_id"], "_line")
-    numbered = number_rows(kept, ["_line"], "result_key")
+    numbered = number_rows(kept, "_line", "result_key")
     first_races = (first_per_key(blanks_as_null(raw_races).dropna(subset=["season", "round"]),
                                  ["season", "round"], "_line")
                    .select(F.col("season").alias("_r_season"), F.col("round").alias("_r_round"),
@@ -125,7 +125,7 @@ def star_fact_results(raw_results: DataFrame, raw_races: DataFrame, dims: dict)
 
 def star_fact_lap_times(raw_laps: DataFrame, dims: dict) -> DataFrame:
     """Every raw lap row with race and driver keys; milliseconds from either duration form."""
-    numbered = number_rows(blanks_as_null(raw_laps), ["_line"], "lap_key")
+    numbered = number_rows(blanks_as_null(raw_laps), "_line", "lap_key")
     keyed = _race_and_driver_keys(numbered, dims)
     return keyed.select("lap_key", "race_key", "driver_key", "lap_number", "position",
                         F.col("time").alias("lap_time"), mixed_ms("time").alias("lap_time_ms"))
@@ -133,7 +133,7 @@ def star_fact_lap_times(raw_laps: DataFrame, dims: dict) -> DataFrame:
 
 def star_fact_pit_stops(raw_stops: DataFrame, dims: dict) -> DataFrame:
     """Every raw stop row with race and driver keys; the duration stays text."""
-    numbered = number_rows(blanks_as_null(raw_stops), ["_line"], "pitstop_key")
+    numbered = number_rows(blanks_as_null(raw_stops), "_line", "pitstop_key")
     keyed = _race_and_driver_keys(numbered, dims)
     return keyed.select("pitstop_key", "race_key", "driver_key", F.col("stop").alias("stop_number"), "lap",
                         F.col("time").alias("time_of_day"), "duration")
@@ -141,7 +141,7 @@ def star_fact_pit_stops(raw_stops: DataFrame, dims: dict) -> DataFrame:
 
 def star_fact_qualifying(raw_qualifying: DataFrame, dims: dict) -> DataFrame:
     """Every raw qualifying row with race, driver and constructor keys; session times stay text."""
-    numbered = number_rows(blanks_as_null(raw_qualifying), ["_line"], "qual_key")
+    numbered = number_rows(blanks_as_null(raw_qualifying), "_line", "qual_key")
     keyed = _race_and_driver_keys(numbered, dims)
     keyed = _lookup(keyed, dims["constructors"], ["constructor_id"], "constructor_key")
     return keyed.select("qual_key", "race_key", "driver_key", "constructor_key", "position",

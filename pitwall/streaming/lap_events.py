@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from pitwall.operators.numbering import number_rows
+from pitwall.operators.numbering import rank_bounded
 from pitwall.schemas import LAP_EVENT_DDL, LAP_EVENT_RECORD_DDL
 
 EVENT_FIELDS = ["season", "round", "driver_id", "lap_number", "position", "lap_time", "lap_time_ms",
@@ -26,14 +26,15 @@ def encode_lap_events(silver_laps: DataFrame, season: int, round_: int, publish_
     """One race's laps as messages numbered ``seq`` from 0 in replay order.
 
     Replay order is lap number, then position (NULL last), then driver id.
-    The key is the driver id in UTF-8; the value is a UTF-8 JSON object with
+    One race's laps are bounded by the race, so the replay order is one
+    window. The key is the driver id in UTF-8; the value is a UTF-8 JSON object with
     all eight fields, NULLs written as JSON null.
     """
     race = silver_laps.where((F.col("season") == F.lit(season)) & (F.col("round") == F.lit(round_)))
     fields = race.select("season", "round", "driver_id", "lap_number", "position", "lap_time", "lap_time_ms",
                          F.lit(float(publish_time)).cast("double").alias("event_timestamp"))
-    numbered = number_rows(fields, [F.asc_nulls_first("lap_number"), F.asc_nulls_last("position"),
-                                    F.asc_nulls_last("driver_id")], "seq")
+    numbered = rank_bounded(fields, [F.asc_nulls_first("lap_number"), F.asc_nulls_last("position"),
+                                     F.asc_nulls_last("driver_id")], "seq")
     value = F.to_json(F.struct(*[F.col(c) for c in EVENT_FIELDS]), {"ignoreNullFields": "false"})
     return numbered.select((F.col("seq") - 1).cast("bigint").alias("seq"),
                            F.encode(F.col("driver_id"), "UTF-8").alias("key"),
