@@ -3,6 +3,9 @@
 Three grammars exist in the data: lap and session times as ``m:ss.mmm``
 (clock), pit-stop durations as ``ss.mmm`` (seconds), and a lenient form that
 accepts either (mixed). All truncate toward zero after double arithmetic.
+The parts are cut with ``substring_index``, which needs no regular
+expression, so the expressions stay cheap even when the optimizer inlines
+them into several filter terms.
 """
 
 from __future__ import annotations
@@ -16,9 +19,18 @@ def _col(c) -> Column:
 
 
 def _to_int_ms(value: Column) -> Column:
-    """Truncate a double to INT; NaN, infinities and overflow give NULL."""
-    finite = ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))
-    return F.when(finite, value.try_cast("int"))
+    """Truncate a double toward zero to INT; NaN, infinities and overflow give NULL."""
+    return value.try_cast("int")
+
+
+def _colons(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(":"), F.lit("")))
+
+
+def _clock_value(text: Column) -> Column:
+    minutes = F.substring_index(text, ":", 1).try_cast("bigint")
+    seconds = F.substring_index(F.substring_index(text, ":", 2), ":", -1).try_cast("double")
+    return minutes * F.lit(60000) + seconds * F.lit(1000.0)
 
 
 def clock_ms(c) -> Column:
@@ -27,11 +39,8 @@ def clock_ms(c) -> Column:
     No colon, a non-numeric part, blank or NULL gives NULL; a third part is
     ignored, so ``1:02:03.000`` is 62000 and ``59.123`` is NULL.
     """
-    parts = F.split(_col(c), ":")
-    minutes = F.get(parts, 0).try_cast("bigint")
-    seconds = F.get(parts, 1).try_cast("double")
-    value = minutes * F.lit(60000) + seconds * F.lit(1000.0)
-    return _to_int_ms(F.when(F.size(parts) >= 2, value))
+    text = _col(c)
+    return _to_int_ms(F.when(F.instr(text, ":") > 0, _clock_value(text)))
 
 
 def seconds_ms(c) -> Column:
@@ -45,11 +54,7 @@ def mixed_ms(c) -> Column:
     Blank, NULL, ``nan``, two or more colons, or any non-numeric part give NULL.
     """
     text = F.trim(_col(c))
-    parts = F.split(text, ":")
-    n = F.size(parts)
-    minutes = F.get(parts, 0).try_cast("bigint")
-    seconds_clock = F.get(parts, 1).try_cast("double")
-    seconds_only = text.try_cast("double")
-    value = (F.when(n == 1, seconds_only * F.lit(1000.0))
-             .when(n == 2, minutes * F.lit(60000) + seconds_clock * F.lit(1000.0)))
+    colons = _colons(text)
+    value = (F.when(colons == 0, text.try_cast("double") * F.lit(1000.0))
+             .when(colons == 1, _clock_value(text)))
     return _to_int_ms(value)

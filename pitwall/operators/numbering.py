@@ -37,10 +37,9 @@ def number_rows(df: DataFrame, key: str, name: str, rows_per_bucket: int = ROWS_
     original = df.columns
     k = F.unix_date(F.col(key)) if isinstance(df.schema[key].dataType, DateType) else F.col(key)
     keyed = df.withColumn(_KEY, k.cast("long"))
-    bounds = keyed.agg(F.min(_KEY).alias("lo"), F.max(_KEY).alias("hi"), F.count(F.lit(1)).alias("n"))
-    lo = bounds.select("lo").scalar()
-    hi = bounds.select("hi").scalar()
-    n = bounds.select("n").scalar()
+    bounds = keyed.agg(F.struct(F.min(_KEY).alias("lo"), F.max(_KEY).alias("hi"),
+                                F.count(F.lit(1)).alias("n")).alias("b")).scalar()
+    lo, hi, n = bounds.getField("lo"), bounds.getField("hi"), bounds.getField("n")
     buckets = F.greatest(F.lit(1), F.ceil(n / F.lit(float(rows_per_bucket))))
     width = F.greatest(F.lit(1), F.ceil((hi - lo + F.lit(1)) / buckets)).cast("long")
     bucketed = keyed.withColumn(_BUCKET, F.floor((F.col(_KEY) - lo) / width).cast("long"))

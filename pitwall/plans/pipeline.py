@@ -2,8 +2,7 @@
 the warehouse reload, the raw-table extraction and the gated end-to-end refresh.
 
 Each writer returns small report rows; the data itself never passes through
-the Spark driver. Row counts are observed while writing, so a table is read
-once per write.
+the Spark driver. Row counts come from the written Parquet footers.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,15 +31,10 @@ STAR_FACTS = ["star_fact_results", "star_fact_lap_times", "star_fact_pit_stops",
 
 
 def write_parquet_table(df: DataFrame, path: str) -> int:
-    """Replace the Parquet table at ``path`` with ``df``; return the rows written."""
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-    return int(obs.get["rows"])
-
-
-def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
-    obs = Observation()
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    """Replace the Parquet table at ``path`` with ``df``; return its row count, read from the
+    written files' footers rather than by recomputing ``df``."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
 
 
 # ---------------------------------------------------------------- bronze
@@ -81,10 +75,9 @@ def silver_refresh(spark: SparkSession, raw: dict[str, DataFrame], target: str,
     at = at or silver.load_time()
     rows = []
     for name in SILVER_TABLES:
-        counted_raw, obs_in = _counted(raw[name])
-        cleaned = silver.CLEANERS[name](counted_raw, source=source, at=at)
+        cleaned = silver.CLEANERS[name](raw[name], source=source, at=at)
         rows_out = write_parquet_table(cleaned, f"{target.rstrip('/')}/{name}")
-        rows.append((name, int(obs_in.get["rows"]), rows_out))
+        rows.append((name, raw[name].count(), rows_out))
     return spark.createDataFrame(rows, "table_name STRING, rows_in BIGINT, rows_out BIGINT")
 
 
@@ -164,11 +157,10 @@ def extract_raw_tables(spark: SparkSession, existing: dict[str, DataFrame], payl
     for name in ["races", "race_results", "qualifying", "pit_stops", "lap_times", "drivers",
                  "constructors", "circuits"]:
         schema = raw_schema(name, with_line=False)
-        before, obs_before = _counted(existing[name].select(*schema.fieldNames()))
-        new, obs_new = _counted(FLATTENERS[name](payloads))
-        after = append_distinct(before, new)
-        rows_after = write_parquet_table(after, f"{target.rstrip('/')}/{name}")
-        rows.append((name, int(obs_before.get["rows"]), int(obs_new.get["rows"]), rows_after))
+        before = existing[name].select(*schema.fieldNames())
+        new = FLATTENERS[name](payloads)
+        rows_after = write_parquet_table(append_distinct(before, new), f"{target.rstrip('/')}/{name}")
+        rows.append((name, before.count(), new.count(), rows_after))
     return spark.createDataFrame(rows, "table_name STRING, rows_before BIGINT, rows_new BIGINT, rows_after BIGINT")
 
 

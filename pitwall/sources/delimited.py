@@ -7,8 +7,7 @@ Unicode, and keep an empty string apart from NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 WRITE_OPTIONS = {
@@ -33,13 +32,12 @@ READ_OPTIONS = {
 def write_delimited(df: DataFrame, path: str, null_value: str = "", mode: str = "overwrite") -> int:
     """Write ``df`` as header-led CSV into folder ``path``; return the rows written.
 
-    The count is observed during the write, so the data is read once.
+    The count is taken from ``df`` itself; callers pass frames over stored
+    tables, whose counts Parquet answers from its footers.
     """
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (observed.write.mode(mode).options(**WRITE_OPTIONS)
+    (df.write.mode(mode).options(**WRITE_OPTIONS)
      .option("nullValue", null_value).option("emptyValue", '""').csv(path))
-    return int(obs.get["rows"])
+    return df.count()
 
 
 def read_delimited(spark: SparkSession, path: str, schema: StructType, null_value: str = "") -> DataFrame:
