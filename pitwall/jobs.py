@@ -59,6 +59,12 @@ class Sources:
     def star_dims(self) -> dict[str, DataFrame]:
         return self._memo("star_dims", lambda: star.star_dimensions(self.raw_all()))
 
+    def star_dims_stored(self) -> dict[str, DataFrame]:
+        """The dimensions checkpointed to the shared checkpoint folder, so the fact lookups and the
+        constraint checks scan them instead of recomputing their numbering."""
+        return self._memo("star_dims_stored",
+                          lambda: {k: v.checkpoint(eager=True) for k, v in self.star_dims().items()})
+
     def features(self) -> DataFrame:
         return self._memo("features", lambda: features.race_feature_table(
             self.gold("fact_race_results"), self.gold("dim_races"), self.gold("agg_driver_season_stats"),
@@ -256,7 +262,7 @@ star_dim_dates = _star_dim_job("dates", "star_dim_dates")
 
 
 def _star_facts(src: Sources) -> dict[str, DataFrame]:
-    dims = src.star_dims()
+    dims = src.star_dims_stored()
     return {
         "fact_results": star.star_fact_results(src.raw("race_results"), src.raw("races"), dims),
         "fact_lap_times": star.star_fact_lap_times(src.raw("lap_times"), dims),
@@ -288,8 +294,8 @@ def star_fact_qualifying(spark: SparkSession, root: str) -> DataFrame:
 def star_constraint_check(spark: SparkSession, root: str) -> DataFrame:
     """Violation counts of every declared constraint of the nine warehouse tables."""
     src = Sources(spark, root)
-    tables = {f"dim_{k}": v for k, v in src.star_dims().items()}
-    tables.update(_star_facts(src))
+    tables = {f"dim_{k}": v for k, v in src.star_dims_stored().items()}
+    tables.update({k: v.checkpoint(eager=True) for k, v in _star_facts(src).items()})
     return checks.star_constraint_check(tables)
 
 
@@ -305,7 +311,7 @@ def warehouse_reload(spark: SparkSession, root: str, lake: str | None = None, ur
 def career_points_top10(spark: SparkSession, root: str) -> DataFrame:
     """The ten highest career point totals by driver name, from the warehouse star."""
     src = Sources(spark, root)
-    return reports.career_points(_star_facts(src)["fact_results"], src.star_dims()["drivers"], 10)
+    return reports.career_points(_star_facts(src)["fact_results"], src.star_dims_stored()["drivers"], 10)
 
 
 # ------------------------------------------------------------------ reports
