@@ -40,9 +40,14 @@ def write_delimited(df: DataFrame, path: str, null_value: str = "", mode: str =
     return df.count()
 
 
+# Read-side stand-in for "an unquoted empty field"; it never occurs in text, so a quoted
+# empty field ("") stays an empty string while a bare empty field reads as NULL.
+_BARE_EMPTY = "\u0000"
+
+
 def read_delimited(spark: SparkSession, path: str, schema: StructType, null_value: str = "") -> DataFrame:
     """Read header-led CSV with a fixed schema; columns bind by position, bad fields become NULL."""
-    return (spark.read.options(**READ_OPTIONS).option("nullValue", null_value)
+    return (spark.read.options(**READ_OPTIONS).option("nullValue", null_value or _BARE_EMPTY)
             .option("emptyValue", "").schema(schema).csv(path))
 
 
