@@ -78,6 +78,8 @@ def balanced_weights(train: DataFrame, target: str) -> DataFrame:
 def fit_model(train: DataFrame, target: str, kind: str) -> PipelineModel:
     """Fit a whole pipeline (fill, [scale], assemble, classifier) for ``target`` on ``train``."""
     train = train.where(F.col(target).isNotNull())
+    if train.isEmpty():
+        raise ValueError(f"no labelled training rows for {target}: every season but the held-out one lacks data")
     filler = _filler(train)
     prepared = filler.transform(train).withColumn("label", F.col(target).cast("double"))
     if kind == "logistic":
