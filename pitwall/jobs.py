@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 from pitwall.operators.dedup import append_distinct
 from pitwall.plans import checks, features, flatten, gold, models, pipeline, reports, silver, star
 from pitwall.schemas import RAW_TABLES, raw_schema
-from pitwall.session import lake_dir
+from pitwall.session import lake_dir, stage_table
 from pitwall.sources.delimited import write_delimited
 from pitwall.sources.tables import read_lap_event_records, read_payloads, read_raw, table_path
 from pitwall.streaming import lap_events
 
 
+# (fact, raw table) pairs each warehouse fact reads besides its dimensions
+_FACT_TABLES = {("fact_results", "race_results"), ("fact_results", "races"), ("fact_lap_times", "lap_times"),
+                ("fact_pit_stops", "pit_stops"), ("fact_qualifying", "qualifying")}
+
+
 class Sources:
     """Lazy frames of one run over a folder of raw tables, built once and shared by a job's plan."""
 
@@ -56,14 +61,23 @@ class Sources:
         return self._memo(("gold", name), lambda: pipeline.gold_tables(
             {n: self.silver(n) for n in pipeline.SILVER_TABLES})[name])
 
-    def star_dims(self) -> dict[str, DataFrame]:
-        return self._memo("star_dims", lambda: star.star_dimensions(self.raw_all()))
+    def star_dim(self, name: str) -> DataFrame:
+        """One warehouse dimension, reading only the raw table it is built from."""
+        table = star.DIMENSION_BUILDERS[name][0]
+        return self._memo(("star_dim", name), lambda: star.star_dimension(name, {table: self.raw(table)}))
 
-    def star_dims_stored(self) -> dict[str, DataFrame]:
-        """The dimensions checkpointed to the shared checkpoint folder, so the fact lookups and the
-        constraint checks scan them instead of recomputing their numbering."""
-        return self._memo("star_dims_stored",
-                          lambda: {k: v.checkpoint(eager=True) for k, v in self.star_dims().items()})
+    def star_dim_stored(self, name: str) -> DataFrame:
+        """A dimension staged as Parquet in the shared checkpoint folder, for plans that scan it
+        several times (the constraint checks) instead of recomputing its numbering."""
+        return self._memo(("star_dim_stored", name), lambda: stage_table(self.star_dim(name), f"dim_{name}"))
+
+    def star_fact(self, name: str, stored_dims: bool = False) -> DataFrame:
+        """One warehouse fact, building only the dimensions it looks keys up in."""
+        dim = self.star_dim_stored if stored_dims else self.star_dim
+        dims = {d: dim(d) for d in star.FACT_DIMENSIONS[name]}
+        raw = {t: self.raw(t) for t in ("race_results", "races", "lap_times", "pit_stops", "qualifying")
+               if (name, t) in _FACT_TABLES}
+        return star.star_fact(name, raw, dims)
 
     def features(self) -> DataFrame:
         return self._memo("features", lambda: features.race_feature_table(
@@ -248,7 +262,7 @@ def championship_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 def _star_dim_job(short: str, name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return Sources(spark, root).star_dims()[short]
+        return Sources(spark, root).star_dim(short)
     job.__name__ = name
     job.__doc__ = f"The warehouse dimension {name} built from the raw tables."
     return job
@@ -261,41 +275,36 @@ star_dim_races = _star_dim_job("races", "star_dim_races")
 star_dim_dates = _star_dim_job("dates", "star_dim_dates")
 
 
-def _star_facts(src: Sources) -> dict[str, DataFrame]:
-    dims = src.star_dims_stored()
-    return {
-        "fact_results": star.star_fact_results(src.raw("race_results"), src.raw("races"), dims),
-        "fact_lap_times": star.star_fact_lap_times(src.raw("lap_times"), dims),
-        "fact_pit_stops": star.star_fact_pit_stops(src.raw("pit_stops"), dims),
-        "fact_qualifying": star.star_fact_qualifying(src.raw("qualifying"), dims),
-    }
-
-
 def star_fact_results(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse results fact with five surrogate foreign keys."""
-    return _star_facts(Sources(spark, root))["fact_results"]
+    return Sources(spark, root).star_fact("fact_results")
 
 
 def star_fact_lap_times(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse lap fact over every raw lap row."""
-    return _star_facts(Sources(spark, root))["fact_lap_times"]
+    return Sources(spark, root).star_fact("fact_lap_times")
 
 
 def star_fact_pit_stops(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse pit-stop fact over every raw stop row."""
-    return _star_facts(Sources(spark, root))["fact_pit_stops"]
+    return Sources(spark, root).star_fact("fact_pit_stops")
 
 
 def star_fact_qualifying(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse qualifying fact over every raw qualifying row."""
-    return _star_facts(Sources(spark, root))["fact_qualifying"]
+    return Sources(spark, root).star_fact("fact_qualifying")
 
 
 def star_constraint_check(spark: SparkSession, root: str) -> DataFrame:
-    """Violation counts of every declared constraint of the nine warehouse tables."""
+    """Violation counts of every declared constraint of the nine warehouse tables.
+
+    Each table is scanned by several checks, so dimensions and facts are
+    staged once as Parquet in the shared checkpoint folder first; each check
+    then reads only the columns it tests.
+    """
     src = Sources(spark, root)
-    tables = {f"dim_{k}": v for k, v in src.star_dims_stored().items()}
-    tables.update({k: v.checkpoint(eager=True) for k, v in _star_facts(src).items()})
+    tables = {f"dim_{k}": src.star_dim_stored(k) for k in star.DIMENSION_BUILDERS}
+    tables.update({k: stage_table(src.star_fact(k, stored_dims=True), k) for k in star.FACT_DIMENSIONS})
     return checks.star_constraint_check(tables)
 
 
@@ -311,7 +320,7 @@ def warehouse_reload(spark: SparkSession, root: str, lake: str | None = None, ur
 def career_points_top10(spark: SparkSession, root: str) -> DataFrame:
     """The ten highest career point totals by driver name, from the warehouse star."""
     src = Sources(spark, root)
-    return reports.career_points(_star_facts(src)["fact_results"], src.star_dims_stored()["drivers"], 10)
+    return reports.career_points(src.star_fact("fact_results"), src.star_dim("drivers"), 10)
 
 
 # ------------------------------------------------------------------ reports

@@ -1,13 +1,15 @@
 """Dense 1..n numbering and ranking in a global order, without a single-task window.
 
 A window with no partition runs in one task. :func:`number_rows` instead
-splits the rows into fixed-width buckets of a numeric (or date) key, numbers
-rows inside each bucket with a window partitioned by bucket, and adds each
-bucket's offset, a running total over the small per-bucket count table.
-Bucket bounds come from exact aggregates (min, max, count) of the key, so
-every recomputation of the plan, for instance after an executor is lost,
-assigns the same numbers. Keys are unique in the data this numbers (line
-numbers, distinct dates), so a bucket of width w never holds more than w rows.
+splits the rows into fixed-width ranges of a numeric (or date) key, numbers
+rows inside each range with a window partitioned by range, and adds each
+range's offset, a running total over the small per-range count table.
+A row's range is a pure function of its key, so every recomputation of the
+plan, for instance after an executor is lost, assigns the same numbers, and
+no extra pass over the data is needed to find bounds. Keys are unique in the
+data this numbers (line numbers, distinct dates), so a range of width w
+never holds more than w rows, and the count table never has more rows than
+either the input or the key span divided by w.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-ROWS_PER_BUCKET = 1_000_000
+BUCKET_WIDTH = 1 << 20
 
 _BUCKET = "_numbering_bucket"
 _INDEX = "_numbering_index"
@@ -27,22 +29,19 @@ _OFFSET = "_numbering_offset"
 _KEY = "_numbering_key"
 
 
-def number_rows(df: DataFrame, key: str, name: str, rows_per_bucket: int = ROWS_PER_BUCKET,
+def number_rows(df: DataFrame, key: str, name: str, bucket_width: int = BUCKET_WIDTH,
                 first: bool = True) -> DataFrame:
     """Add ``name`` = 1..n in ascending ``key`` (a unique numeric or date column); columns kept.
 
-    The bucket count grows with the row count (about ``rows_per_bucket`` rows
-    each), so the offset table stays small enough to broadcast at any size.
+    Each window task sorts at most ``bucket_width`` rows, and the broadcast
+    offset table has one small row per non-empty key range.
     """
     original = df.columns
+    width = int(bucket_width)
     k = F.unix_date(F.col(key)) if isinstance(df.schema[key].dataType, DateType) else F.col(key)
     keyed = df.withColumn(_KEY, k.cast("long"))
-    bounds = keyed.agg(F.struct(F.min(_KEY).alias("lo"), F.max(_KEY).alias("hi"),
-                                F.count(F.lit(1)).alias("n")).alias("b")).scalar()
-    lo, hi, n = bounds.getField("lo"), bounds.getField("hi"), bounds.getField("n")
-    buckets = F.greatest(F.lit(1), F.ceil(n / F.lit(float(rows_per_bucket))))
-    width = F.greatest(F.lit(1), F.ceil((hi - lo + F.lit(1)) / buckets)).cast("long")
-    bucketed = keyed.withColumn(_BUCKET, F.floor((F.col(_KEY) - lo) / width).cast("long"))
+    bucket = F.expr(f"({_KEY} - pmod({_KEY}, {width}L)) div {width}L")
+    bucketed = keyed.withColumn(_BUCKET, bucket)
     in_bucket = Window.partitionBy(_BUCKET).orderBy(_KEY)
     indexed = bucketed.withColumn(_INDEX, F.row_number().over(in_bucket))
     counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))

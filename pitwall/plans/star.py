@@ -148,12 +148,43 @@ def star_fact_qualifying(raw_qualifying: DataFrame, dims: dict) -> DataFrame:
                         F.col("q1").alias("q1_time"), F.col("q2").alias("q2_time"), F.col("q3").alias("q3_time"))
 
 
+# dimension name -> (raw table it is built from, builder)
+DIMENSION_BUILDERS = {
+    "drivers": ("drivers", star_dim_drivers),
+    "constructors": ("constructors", star_dim_constructors),
+    "circuits": ("circuits", star_dim_circuits),
+    "races": ("races", star_dim_races),
+    "dates": ("races", star_dim_dates),
+}
+
+# fact name -> dimensions whose keys it looks up
+FACT_DIMENSIONS = {
+    "fact_results": ("races", "drivers", "constructors", "circuits", "dates"),
+    "fact_lap_times": ("races", "drivers"),
+    "fact_pit_stops": ("races", "drivers"),
+    "fact_qualifying": ("races", "drivers", "constructors"),
+}
+
+
+def star_dimension(name: str, raw: dict) -> DataFrame:
+    """One warehouse dimension from the raw tables (``raw`` maps table name to frame)."""
+    table, build = DIMENSION_BUILDERS[name]
+    return build(raw[table])
+
+
 def star_dimensions(raw: dict) -> dict:
     """The five warehouse dimensions from the raw tables (``raw`` maps table name to frame)."""
-    return {
-        "drivers": star_dim_drivers(raw["drivers"]),
-        "constructors": star_dim_constructors(raw["constructors"]),
-        "circuits": star_dim_circuits(raw["circuits"]),
-        "races": star_dim_races(raw["races"]),
-        "dates": star_dim_dates(raw["races"]),
-    }
+    return {name: star_dimension(name, raw) for name in DIMENSION_BUILDERS}
+
+
+def star_fact(name: str, raw: dict, dims: dict) -> DataFrame:
+    """One warehouse fact; ``dims`` needs only the dimensions in :data:`FACT_DIMENSIONS`."""
+    if name == "fact_results":
+        return star_fact_results(raw["race_results"], raw["races"], dims)
+    if name == "fact_lap_times":
+        return star_fact_lap_times(raw["lap_times"], dims)
+    if name == "fact_pit_stops":
+        return star_fact_pit_stops(raw["pit_stops"], dims)
+    if name == "fact_qualifying":
+        return star_fact_qualifying(raw["qualifying"], dims)
+    raise KeyError(name)

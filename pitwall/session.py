@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_CONF = "spark.pitwall.lake.dir"
 
@@ -65,3 +66,16 @@ def lake_dir(spark: SparkSession, lake: str | None = None) -> str:
     if configured:
         return configured.rstrip("/")
     return ensure_checkpoint_dir(spark).rstrip("/") + "/lake"
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but the staged copy is
+    columnar, so later scans read only the columns they use. Each call takes
+    a fresh folder, so nothing already there is overwritten.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/staged/{uuid.uuid4().hex}/{name}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

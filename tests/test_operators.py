@@ -14,9 +14,9 @@ from pitwall.operators.quality import Between, NotNull, UniqueColumn, UniqueKey,
 
 def test_number_rows_dense_in_key_order(spark):
     rng = random.Random(7)
-    lines = rng.sample(range(1, 5_000_000), 3000)
+    lines = rng.sample(range(-2_000_000, 5_000_000), 3000)
     df = spark.createDataFrame([(v, f"r{v}") for v in lines], "_line bigint, v string").repartition(5)
-    got = {r["v"]: r["k"] for r in number_rows(df, "_line", "k", rows_per_bucket=100).collect()}
+    got = {r["v"]: r["k"] for r in number_rows(df, "_line", "k", bucket_width=1000).collect()}
     want = {f"r{v}": i + 1 for i, v in enumerate(sorted(lines))}
     assert got == want
 
@@ -24,7 +24,7 @@ def test_number_rows_dense_in_key_order(spark):
 def test_number_rows_dates_and_empty(spark):
     days = [dt.date(2020, 1, 1) + dt.timedelta(days=d) for d in (40, 3, 900, 5, 6)]
     df = spark.createDataFrame([(d,) for d in days], "d date")
-    got = sorted((r["d"], r["k"]) for r in number_rows(df, "d", "k", rows_per_bucket=2).collect())
+    got = sorted((r["d"], r["k"]) for r in number_rows(df, "d", "k", bucket_width=2).collect())
     assert [k for _, k in got] == [1, 2, 3, 4, 5]
     empty = spark.createDataFrame([], "_line bigint")
     assert number_rows(empty, "_line", "k").count() == 0
