@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pitwall.operators.dedup import append_distinct
 from pitwall.plans import checks, features, flatten, gold, models, pipeline, reports, silver, star
 from pitwall.schemas import RAW_TABLES, raw_schema
-from pitwall.session import lake_dir, stage_table
+from pitwall.session import lake_dir, run_concurrently, stage_table
 from pitwall.sources.delimited import write_delimited
 from pitwall.sources.tables import read_lap_event_records, read_payloads, read_raw, table_path
 from pitwall.streaming import lap_events
@@ -58,8 +58,8 @@ class Sources:
                           lambda: silver.CLEANERS[name](self.raw(name), source=self.source, at=self.at))
 
     def gold(self, name: str) -> DataFrame:
-        return self._memo(("gold", name), lambda: pipeline.gold_tables(
-            {n: self.silver(n) for n in pipeline.SILVER_TABLES})[name])
+        """One gold table as a lazy frame, building only the silver and gold plans it reads."""
+        return self._memo(("gold", name), lambda: pipeline.gold_table(name, self.silver, self.gold))
 
     def star_dim(self, name: str) -> DataFrame:
         """One warehouse dimension, reading only the raw table it is built from."""
@@ -303,8 +303,9 @@ def star_constraint_check(spark: SparkSession, root: str) -> DataFrame:
     then reads only the columns it tests.
     """
     src = Sources(spark, root)
-    tables = {f"dim_{k}": src.star_dim_stored(k) for k in star.DIMENSION_BUILDERS}
-    tables.update({k: stage_table(src.star_fact(k, stored_dims=True), k) for k in star.FACT_DIMENSIONS})
+    tables = run_concurrently({f"dim_{k}": (lambda d=k: src.star_dim_stored(d)) for k in star.DIMENSION_BUILDERS})
+    tables.update(run_concurrently({k: (lambda f=k: stage_table(src.star_fact(f, stored_dims=True), f))
+                                    for k in star.FACT_DIMENSIONS}))
     return checks.star_constraint_check(tables)
 
 

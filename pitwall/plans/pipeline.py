@@ -18,6 +18,7 @@ from pitwall.operators.dedup import append_distinct
 from pitwall.plans import checks, gold, silver, star
 from pitwall.plans.flatten import FLATTENERS
 from pitwall.schemas import RAW_DDL, RAW_TABLES, raw_schema
+from pitwall.session import run_concurrently
 from pitwall.sources.delimited import path_exists, read_delimited, write_delimited
 from pitwall.sources.jdbc import read_jdbc, write_jdbc_reload
 
@@ -73,11 +74,14 @@ def silver_refresh(spark: SparkSession, raw: dict[str, DataFrame], target: str,
     A failing table fails the whole job.
     """
     at = at or silver.load_time()
-    rows = []
-    for name in SILVER_TABLES:
+
+    def build(name):
         cleaned = silver.CLEANERS[name](raw[name], source=source, at=at)
         rows_out = write_parquet_table(cleaned, f"{target.rstrip('/')}/{name}")
-        rows.append((name, raw[name].count(), rows_out))
+        return raw[name].count(), rows_out
+
+    done = run_concurrently({name: (lambda n=name: build(n)) for name in SILVER_TABLES})
+    rows = [(name, *done[name]) for name in SILVER_TABLES]
     return spark.createDataFrame(rows, "table_name STRING, rows_in BIGINT, rows_out BIGINT")
 
 
@@ -88,42 +92,57 @@ def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- gold
 
+def gold_table(name: str, silver_table: Callable[[str], DataFrame],
+               gold_table_of: Callable[[str], DataFrame]) -> DataFrame:
+    """One gold table as a lazy frame, asking only for the silver and gold tables it reads."""
+    if name == "dim_drivers":
+        return gold.dim_drivers(silver_table("drivers"))
+    if name == "dim_circuits":
+        return gold.dim_circuits(silver_table("circuits"))
+    if name == "dim_races":
+        return gold.dim_races(silver_table("races"))
+    if name == "fact_race_results":
+        return gold.fact_race_results(silver_table("race_results"), silver_table("qualifying"))
+    if name == "fact_lap_times":
+        return gold.fact_lap_times(silver_table("lap_times"))
+    if name == "fact_pit_stops":
+        return gold.fact_pit_stops(silver_table("pit_stops"))
+    if name == "agg_driver_season_stats":
+        return gold.agg_driver_season_stats(gold_table_of("fact_race_results"))
+    if name == "agg_constructor_season_stats":
+        return gold.agg_constructor_season_stats(gold_table_of("fact_race_results"))
+    if name == "agg_circuit_stats":
+        return gold.agg_circuit_stats(gold_table_of("dim_races"), gold_table_of("fact_lap_times"))
+    raise KeyError(name)
+
+
 def gold_tables(silver_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The nine gold tables as lazy frames over the silver frames."""
-    s = silver_tables
-    races = gold.dim_races(s["races"])
-    facts = gold.fact_race_results(s["race_results"], s["qualifying"])
-    laps = gold.fact_lap_times(s["lap_times"])
-    return {
-        "dim_drivers": gold.dim_drivers(s["drivers"]),
-        "dim_circuits": gold.dim_circuits(s["circuits"]),
-        "dim_races": races,
-        "fact_race_results": facts,
-        "fact_lap_times": laps,
-        "fact_pit_stops": gold.fact_pit_stops(s["pit_stops"]),
-        "agg_driver_season_stats": gold.agg_driver_season_stats(facts),
-        "agg_constructor_season_stats": gold.agg_constructor_season_stats(facts),
-        "agg_circuit_stats": gold.agg_circuit_stats(races, laps),
-    }
+    built: dict[str, DataFrame] = {}
+
+    def of(name: str) -> DataFrame:
+        if name not in built:
+            built[name] = gold_table(name, silver_tables.__getitem__, of)
+        return built[name]
+
+    return {name: of(name) for name in GOLD_TABLES}
 
 
 def build_gold(spark: SparkSession, silver_tables: dict[str, DataFrame], target: str) -> DataFrame:
     """Write the nine gold tables; the aggregates read the written facts, not a recomputation."""
-    written = {}
-    rows = []
     base = gold_tables(silver_tables)
-    for name in ["dim_drivers", "dim_circuits", "dim_races", "fact_race_results", "fact_lap_times",
-                 "fact_pit_stops"]:
-        path = f"{target.rstrip('/')}/{name}"
-        rows.append((name, write_parquet_table(base[name], path)))
-        written[name] = spark.read.parquet(path)
+    first = ["dim_drivers", "dim_circuits", "dim_races", "fact_race_results", "fact_lap_times", "fact_pit_stops"]
+    path = {name: f"{target.rstrip('/')}/{name}" for name in GOLD_TABLES}
+    counts = run_concurrently({name: (lambda n=name: write_parquet_table(base[n], path[n])) for name in first})
+    written = {name: spark.read.parquet(path[name]) for name in first}
     derived = {
         "agg_driver_season_stats": gold.agg_driver_season_stats(written["fact_race_results"]),
         "agg_constructor_season_stats": gold.agg_constructor_season_stats(written["fact_race_results"]),
         "agg_circuit_stats": gold.agg_circuit_stats(written["dim_races"], written["fact_lap_times"]),
     }
-    for name, df in derived.items():
-        rows.append((name, write_parquet_table(df, f"{target.rstrip('/')}/{name}")))
+    counts.update(run_concurrently({name: (lambda n=name: write_parquet_table(derived[n], path[n]))
+                                    for name in derived}))
+    rows = [(name, counts[name]) for name in [*first, *derived]]
     return spark.createDataFrame(rows, "table_name STRING, rows BIGINT")
 
 
@@ -133,12 +152,15 @@ def export_csv(spark: SparkSession, tables: dict[str, DataFrame], target: str) -
     Every table is attempted; if any failed, an error naming them is raised
     after the rest were written.
     """
-    rows, failed = [], []
-    for name, df in tables.items():
+    def attempt(name, df):
         try:
-            rows.append((name, write_delimited(df, f"{target.rstrip('/')}/{name}", null_value="")))
+            return write_delimited(df, f"{target.rstrip('/')}/{name}", null_value=""), None
         except Exception as exc:
-            failed.append(f"{name}: {exc}")
+            return None, f"{name}: {exc}"
+
+    done = run_concurrently({name: (lambda n=name, d=df: attempt(n, d)) for name, df in tables.items()})
+    rows = [(name, done[name][0]) for name in tables if done[name][1] is None]
+    failed = [done[name][1] for name in tables if done[name][1] is not None]
     if failed:
         raise RuntimeError("export failed for " + "; ".join(failed))
     return spark.createDataFrame(rows, "table_name STRING, rows BIGINT")

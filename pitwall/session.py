@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,3 +81,21 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/staged/{uuid.uuid4().hex}/{name}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions from driver threads so their jobs share the cluster.
+
+    Small jobs (one table each) then fill the executors together instead of
+    one after another. Results come back under the tasks' names; if any task
+    failed, the first error (in task order) is raised after all have ended.
+    """
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        errors = {name: f.exception() for name, f in futures.items()}
+    for name, err in errors.items():
+        if err is not None:
+            raise err
+    return {name: f.result() for name, f in futures.items()}
