@@ -370,6 +370,12 @@ def top_winners(spark: SparkSession, root: str, seasons=None, k: int = 10) -> Da
     return reports.top_winners(Sources(spark, root).gold("agg_driver_season_stats"), seasons, k)
 
 
+def constructor_pit_stop_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's pit-stop volume and speed per season, from the cleaned stops and results."""
+    src = Sources(spark, root)
+    return reports.constructor_pit_stop_stats(src.silver("pit_stops"), src.silver("race_results"))
+
+
 def lap_records(spark: SparkSession, root: str) -> DataFrame:
     """Every circuit ranked by its fastest lap."""
     return reports.lap_records(Sources(spark, root).gold("agg_circuit_stats"))

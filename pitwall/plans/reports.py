@@ -130,3 +130,22 @@ def top_winners(driver_stats: DataFrame, seasons: Iterable[int] | None = None, k
         F.countDistinct("season").alias("seasons_raced"))
     ranked = top_k(totals, [F.desc_nulls_last("wins"), F.asc_nulls_last("driver_id")], k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "driver_id", "wins", "seasons_raced")
+
+
+def constructor_pit_stop_stats(pit_stops: DataFrame, results: DataFrame) -> DataFrame:
+    """Per (season, constructor): stops made, timed stops, median, mean and best stop in ms.
+
+    The constructor of a stop is the one its driver raced for in that race
+    (silver results, one row per entry); stops whose entry has no result, or
+    whose round is unknown, fall under a NULL constructor. A group is one
+    team's season, bounded by the calendar, so the exact median stays cheap.
+    """
+    teams = results.select("season", "round", "driver_id", "constructor_id")
+    stops = pit_stops.select("season", "round", "driver_id", "duration_ms").join(
+        teams, ["season", "round", "driver_id"], "left")
+    return stops.groupBy("season", "constructor_id").agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.count("duration_ms").alias("timed_stops"),
+        F.median("duration_ms").cast("double").alias("median_stop_ms"),
+        F.avg("duration_ms").alias("avg_stop_ms"),
+        F.min("duration_ms").alias("best_stop_ms"))
