@@ -13,20 +13,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Column | str, keep: str, drop_order: bool) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], order: Column | str, keep: str, drop_order: bool,
+          unique_order: bool = False) -> DataFrame:
     order_col = F.col(order) if isinstance(order, str) else order
     carried = [c for c in df.columns if c not in keys]
     chooser = F.max_by if keep == "last" else F.min_by
-    picked = df.groupBy(*keys).agg(chooser(F.struct(*carried), order_col).alias("_kept"))
     out_cols = [c for c in df.columns if not (drop_order and isinstance(order, str) and c == order)]
+    if unique_order:
+        # One chooser per column: all pick the same row when the order value is unique, and the
+        # optimizer drops the ones nobody reads, so only used columns are scanned.
+        picked = df.groupBy(*keys).agg(*[chooser(F.col(c), order_col).alias(c) for c in carried])
+        return picked.select(*out_cols)
+    picked = df.groupBy(*keys).agg(chooser(F.struct(*carried), order_col).alias("_kept"))
     flat = picked.select(*keys, *[F.col(f"_kept.{c}").alias(c) for c in carried])
     return flat.select(*out_cols)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Column | str = "_line",
-                   drop_order: bool = False) -> DataFrame:
-    """One whole row per key: the one with the largest ``order``. NULL key parts compare equal."""
-    return _pick(df, keys, order, "last", drop_order)
+                   drop_order: bool = False, unique_order: bool = False) -> DataFrame:
+    """One whole row per key: the one with the largest ``order``. NULL key parts compare equal.
+
+    ``unique_order`` promises that rows sharing an ``order`` value are copies
+    (line numbers); each column is then chosen separately, which lets later
+    projections prune the columns they do not use down to the scan.
+    """
+    return _pick(df, keys, order, "last", drop_order, unique_order)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Column | str = "_line",

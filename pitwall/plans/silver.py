@@ -54,7 +54,7 @@ def filter_range_or_null(df: DataFrame, col: str, low, high) -> DataFrame:
 
 def _finish(df: DataFrame, keys, required, columns, source, at) -> DataFrame:
     narrowed = drop_null_keys(df.select(*columns, "_line"), required)
-    kept = latest_per_key(narrowed, keys, "_line")
+    kept = latest_per_key(narrowed, keys, "_line", unique_order=True)
     return add_lineage(kept.select(*columns), source, at)
 
 

@@ -40,6 +40,18 @@ def test_latest_and_first_per_key_with_hot_key(spark):
     assert first == {"hot": "v0", "cold": "b", None: "n2"}
 
 
+def test_latest_per_key_by_column_keeps_whole_rows(spark):
+    # the latest row of a key may hold NULLs; its values must not be mixed with an older row's
+    rows = [("hot", i, f"v{i}", i % 7) for i in range(500)] + [
+        ("cold", 3, None, None), ("cold", 1, "b", 1), ("cold", 3, None, None), (None, 9, "n1", None), (None, 2, "n2", 2)]
+    df = spark.createDataFrame(rows, "k string, _line bigint, v string, w int").repartition(4)
+    got = {r["k"]: (r["_line"], r["v"], r["w"]) for r in latest_per_key(df, ["k"], unique_order=True).collect()}
+    assert got == {"hot": (499, "v499", 499 % 7), "cold": (3, None, None), None: (9, "n1", None)}
+    pruned = latest_per_key(df, ["k"], unique_order=True).select("k", "w")
+    assert sorted((r["k"] or "", r["w"] if r["w"] is not None else -1) for r in pruned.collect()) == [
+        ("", -1), ("cold", -1), ("hot", 499 % 7)]
+
+
 def test_append_distinct_keeps_versions(spark):
     old = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "k int, v string")
     new = spark.createDataFrame([("1", "a"), ("1", "b"), ("2", None)], "k string, v string")
