@@ -139,7 +139,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -
     """Fit the model on at most ``rows`` labelled documents; null labels are left out."""
     sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("int")).where("toxic is not null"), rows)
     table = sample.select("text", "toxic").mapInArrow(_extract, "toxic int, features array<int>").toArrow()
-    features = [np.asarray(f.values, np.int64) for f in table["features"]]
+    features = [np.asarray(f.values, np.int32) for f in table["features"]]
     toxic = table["toxic"].to_numpy()
     return fit_severity(features, split_grades(features, toxic))
 
