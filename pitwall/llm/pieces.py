@@ -43,13 +43,14 @@ class Pieces:
     byte_ids: list[int]
     spelled: list[bytes]
     reach: int = 0
-    starts: set[str] = field(default_factory=set)
+    table: dict[str, int] = field(default_factory=dict)
     cache: dict[str, tuple[int, ...]] = field(default_factory=dict)
 
     def __post_init__(self):
         self.reach = max(map(len, self.ids))
-        self.starts = {p[:n] for p in self.ids for n in range(1, len(p) + 1)}
+        self.table = {p[:n]: FAR for p in self.ids for n in range(1, len(p))} | self.scores  # every piece and its starts
         self.units = re.compile(r"\n| *[^ \n]+| +")
+        self.start = re.compile(r"[^ ] ")
 
     def __getstate__(self):
         return {"ids": self.ids, "scores": self.scores, "byte_ids": self.byte_ids, "spelled": self.spelled}
@@ -81,18 +82,18 @@ class Pieces:
         size = min(len(text), end + self.reach - 1) + 1
         best, came = [FAR] * size, [-1] * size
         best[begin] = 0
-        scores, starts = self.scores, self.starts
+        table, most = self.table, len(text)
         for i in range(begin, end):
             here = best[i]
             if here == FAR:
                 continue
-            for j in range(i + 1, min(i + self.reach, len(text)) + 1):
-                piece = text[i:j]
-                if piece not in starts:
+            for j in range(i + 1, min(i + self.reach, most) + 1):
+                score = table.get(text[i:j])
+                if score is None:
                     break
-                if piece in scores and here + scores[piece] > best[j]:
-                    best[j], came[j] = here + scores[piece], i
-            if text[i] not in scores:
+                if here + score > best[j]:
+                    best[j], came[j] = here + score, i
+            if text[i] not in self.scores:
                 score = here + BYTE_SCORE * len(text[i].encode())
                 if score > best[i + 1]:
                     best[i + 1], came[i + 1] = score, i
@@ -124,14 +125,14 @@ class Pieces:
         return np.fromiter(chain.from_iterable(map(self._word, self.units.findall(" " + text))), np.int32)
 
     def word_starts(self, text: str, end: int) -> tuple[int, int]:
-        """First and last place before ``end`` where a new word forces a new piece, or -1 twice."""
-        first = re.search(r"(?<=[^ ]) ", text[:end])
+        """First and last place where a new word forces a new piece, beyond any overhang; -1 twice if none."""
+        first = self.start.search(text, self.reach - 1, end)
         if not first:
             return -1, -1
         last = text.rfind(" ", 0, end)
         while text[last - 1] == " ":
             last -= 1
-        return first.start(), max(last, first.start())
+        return first.start() + 1, max(last, first.start() + 1)
 
     def transfer(self, text: str, end: int) -> np.ndarray:
         """The chunk's matrix: best score by overhang before and after, up to a common constant.
@@ -140,7 +141,7 @@ class Pieces:
         """
         matrix = np.full((self.reach, self.reach), FAR, np.int64)
         first, last = self.word_starts(text, end)
-        if first >= 0 and first >= self.reach:
+        if first > 0:
             tail = self.best_paths(text, last, end)[0][end:end + self.reach]
             for enter in range(self.reach):
                 head = self.best_paths(text, enter, first)[0][first]
@@ -158,7 +159,7 @@ class Pieces:
         if enter >= end:
             return np.zeros(0, np.int32)
         first, last = self.word_starts(text, end)
-        if first < enter:
+        if first < 0:
             return np.array(self.between(text, enter, end, end + leave), np.int32)
         middle = map(self._word, self.units.findall(text[first:last]))
         return np.fromiter(chain(self.between(text, enter, first, first), chain.from_iterable(middle),
