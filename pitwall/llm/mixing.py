@@ -28,6 +28,7 @@ WINDOW = 40
 TRAIN_ROWS = 4_000
 SMOOTHING = 0.7
 CACHED_WORDS = 500_000
+TOLERANCE = 2e-3
 
 
 def _word_features(word: str) -> tuple[int, int]:
@@ -126,7 +127,7 @@ def _totals(members: DataFrame, domains: int, history) -> np.ndarray:
     return np.array([found.get(k, 0.0) for k in range(2 * domains)])
 
 
-def fit_rates(members: DataFrame, weights: np.ndarray, rounds: int = 60, tolerance: float = 2e-3):
+def fit_rates(members: DataFrame, weights: np.ndarray, rounds: int = 60, tolerance: float = TOLERANCE):
     """Fit document rates so that each domain's expected tokens reach its target; returns the gradients to replay.
 
     The targets keep ``weights``' proportions at the smallest size at which no domain shrinks. Steps are
@@ -155,6 +156,11 @@ def smoothed_weights(now: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarra
     return weights / weights.sum()
 
 
+def _copies(rates: np.ndarray, draws) -> np.ndarray:
+    """Rates rounded up or down by a random number; one that misses 1 by the fit's tolerance only is 1."""
+    return np.floor(rates + np.asarray(draws) + 2 * TOLERANCE).astype(np.int32)
+
+
 def _drawn(docs: DataFrame) -> DataFrame:
     """Texts with a fixed random number from 0 to 1, a hash of id and text."""
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / F.lit(float(1 << 52))
@@ -199,7 +205,7 @@ def rate_documents(docs: DataFrame, label: str = "lang", weights: dict[str, floa
             rates = _rates(_matrix(batch["shares"], len(model.names)), history)[0]
             yield pa.RecordBatch.from_pydict({
                 **{c: batch[c] for c in ("doc_id", "n_tokens", "shares")}, "rate": pa.array(rates),
-                "copies": pa.array(np.floor(rates + np.asarray(batch["draw"])).astype(np.int32))})
+                "copies": pa.array(_copies(rates, batch["draw"]))})
 
     rated = members.mapInArrow(rate, "doc_id long, n_tokens long, shares array<double>, rate double, copies int")
     names = F.array(*map(F.lit, model.names))
@@ -219,7 +225,7 @@ def mix_documents(docs: DataFrame, label: str = "lang", weights: dict[str, float
     def repeat(batches):
         for batch in batches:
             shares = np.array([s for _, s in model.posteriors(batch["text"].to_pylist())]).reshape(-1, len(model.names))
-            copies = np.floor(_rates(shares, history)[0] + np.asarray(batch["_draw"]) + 1e-9).astype(int)
+            copies = _copies(_rates(shares, history)[0], batch["_draw"])
             yield batch.select(columns).take(pa.array(np.repeat(np.arange(batch.num_rows), copies)))
 
     return _drawn(docs).mapInArrow(repeat, docs.schema)
