@@ -83,26 +83,26 @@ class PrefixHashes:
 
 
 class Fingerprint:
-    """A text's fingerprint: ``code`` is its printable form."""
+    """A text's fingerprint; ``code`` holds its length, whole hashes and smallest span hashes, 4 bytes each."""
 
     def __init__(self, text: str):
         self.hashes = PrefixHashes(text)
         self.kept = self.hashes.smallest()
         whole = [int(self.hashes.prefix[b][-1]) for b in range(len(BASES))]
-        self.code = "".join(f"{v:08x}" for v in [self.hashes.n % (1 << 32), *whole, *self.kept.tolist()])
+        self.code = np.array([self.hashes.n % (1 << 32), *whole, *self.kept.tolist()], ">u4").tobytes()
 
 
-def likeness(one: str, other: str) -> float:
-    """Estimated share of text that two printable fingerprints have in common, 0 to 1."""
+def likeness(one: bytes, other: bytes) -> float:
+    """Estimated share of text that two fingerprints' codes have in common, 0 to 1."""
     if one == other:
         return 1.0
-    a, b = ({code[i:i + 8] for i in range(24, len(code), 8)} for code in (one, other))
+    a, b = ({code[i:i + 4] for i in range(12, len(code), 4)} for code in (one, other))
     smallest = sorted(a | b)[:KEPT]
     shared = sum(h in a and h in b for h in smallest)
     return 2 * shared / (len(smallest) + shared) if smallest else 0.0
 
 
-RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
           "near_edited double, near_next double, shared_start long")
 
 
@@ -121,7 +121,7 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-_TYPES = {"long": pa.int64(), "string": pa.string(), "double": pa.float64(), "int": pa.int32()}
+_TYPES = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "double": pa.float64(), "int": pa.int32()}
 
 
 def _arrow(ddl: str) -> pa.Schema:
@@ -150,6 +150,10 @@ def _join_ends(batches):
         yield _batch([compare(i, t, Fingerprint(t), a, Fingerprint(a)) for i, t, a in rows], _arrow(RESULT))
 
 
+def _printable(found: DataFrame) -> DataFrame:
+    return found.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})
+
+
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """Fingerprint every document and its edited text; one row per document.
 
@@ -169,11 +173,11 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     follows = dict(zip(filled, filled[1:] + filled[:1]))
     inside = walked.where("part is null").select(names)
     if not filled:
-        return inside
+        return _printable(inside)
     pairs = docs.sparkSession.createDataFrame(list(follows.items()), "part int, next_part int")
     firsts = ends.select(F.col("part").alias("next_part"), F.col("first_text").alias("after"))
     joined = ends.select("part", "doc_id", "last_text").join(pairs, "part").join(firsts, "next_part")
-    return inside.unionByName(joined.select("doc_id", "last_text", "after").mapInArrow(_join_ends, RESULT))
+    return _printable(inside.unionByName(joined.select("doc_id", "last_text", "after").mapInArrow(_join_ends, RESULT)))
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:

@@ -54,8 +54,8 @@ def test_every_document_meets_the_next_one(spark, parts):
         edited = text[:len(text) - half] + after[:half]
         assert found[i].n_chars == len(text)
         assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert found[i].edited_fingerprint == Fingerprint(edited).code
-        assert found[i].near_next == likeness(found[i].fingerprint, found[j].fingerprint)
+        assert found[i].edited_fingerprint == Fingerprint(edited).code.hex()
+        assert found[i].near_next == likeness(Fingerprint(text).code, Fingerprint(after).code)
 
 
 def test_few_and_repeated_rows(spark):
