@@ -22,17 +22,17 @@ SLOTS = 1 << 20
 
 
 def golomb_encode(values: np.ndarray) -> bytes:
-    """Code ascending distinct integers below 2**63: gaps as unary quotients and fixed-width remainders."""
+    """Code ascending distinct 64-bit integers: the first as it is, then gaps as unary quotients and remainders."""
     n = len(values)
     if not n:
         return b""
-    gaps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
-    width = max(0, int(np.log2(max(1.0, 0.69 * float(values[-1]) / n))))
+    gaps = np.diff(values.astype(np.uint64))
+    width = max(0, int(np.log2(max(1.0, 0.69 * float(values[-1] - values[0]) / n))))
     quotients = (gaps >> np.uint64(width)).astype(np.int64)
-    unary = np.zeros(int(quotients.sum()) + n, np.uint8)
+    unary = np.zeros(int(quotients.sum()) + n - 1, np.uint8)
     unary[np.cumsum(quotients + 1) - 1] = 1
     planes = [((gaps >> np.uint64(b)) & np.uint64(1)).astype(np.uint8) for b in range(width)]
-    head = np.array([n, width, len(unary)], np.int64).tobytes()
+    head = np.array([values[0], n, width, len(unary)], np.uint64).tobytes()
     return b"".join([head, np.packbits(unary).tobytes(), *(np.packbits(p).tobytes() for p in planes)])
 
 
@@ -40,16 +40,16 @@ def golomb_decode(blob: bytes) -> np.ndarray:
     """The integers that :func:`golomb_encode` coded."""
     if not blob:
         return np.zeros(0, np.uint64)
-    n, width, bits = np.frombuffer(blob, np.int64, 3)
-    raw = np.frombuffer(blob, np.uint8, offset=24)
-    cut = (int(bits) + 7) // 8
-    ends = np.flatnonzero(np.unpackbits(raw[:cut], count=int(bits)))
+    first, *sizes = np.frombuffer(blob, np.uint64, 4)
+    n, width, bits = map(int, sizes)
+    raw = np.frombuffer(blob, np.uint8, offset=32)
+    cut, step = (bits + 7) // 8, (n + 6) // 8
+    ends = np.flatnonzero(np.unpackbits(raw[:cut], count=bits))
     gaps = (np.diff(ends, prepend=-1) - 1).astype(np.uint64) << np.uint64(width)
-    step = (int(n) + 7) // 8
-    for b in range(int(width)):
-        plane = np.unpackbits(raw[cut + b * step:cut + (b + 1) * step], count=int(n))
+    for b in range(width):
+        plane = np.unpackbits(raw[cut + b * step:cut + (b + 1) * step], count=n - 1)
         gaps |= plane.astype(np.uint64) << np.uint64(b)
-    return np.cumsum(gaps, dtype=np.uint64)
+    return np.cumsum(np.append(first, gaps), dtype=np.uint64)
 
 
 def _short(keys: bytes) -> np.ndarray:

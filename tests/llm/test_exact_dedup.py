@@ -28,7 +28,7 @@ def by_hand(rows):
     return sorted(map(str, out.values()))
 
 
-@pytest.mark.parametrize("values", [[], [0], [5, 6, 7], [0, 2**47], list(range(0, 10**6, 7))])
+@pytest.mark.parametrize("values", [[], [0], [5, 6, 7], [0, 2**47], [2**64 - 9, 2**64 - 1], list(range(0, 10**6, 7))])
 def test_coded_keys_come_back(values):
     keys = np.array(values, np.uint64)
     assert golomb_decode(golomb_encode(keys)).tolist() == values
