@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm.exchange import keep_possible, mark_repeated
+from pitwall.llm.exchange import keep_possible, mark_repeated, split_possible
 from pitwall.session import stage_table
 from pitwall.sources.tables import table_path
 
@@ -72,14 +72,17 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text also belongs to a document with a larger ``doc_id``.
 
-    Rows that repeat both ``doc_id`` and text are copies too and leave one row. Columns are unchanged.
+    Rows that repeat both ``doc_id`` and text are copies too and leave one row. Columns are unchanged, and
+    documents without a copy are not shuffled.
     """
-    dropped = find_exact_copies(docs).where("not kept").select("doc_id", "text_sha256")
+    copies = stage_table(find_exact_copies(docs).where("group_size > 1")
+                         .select("text_sha256", F.col("doc_id").alias("_id"), "kept"), "copies")
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    left = docs.withColumn("_digest", digest)
-    gone = dropped.withColumnsRenamed({"doc_id": "_id", "text_sha256": "_sha"})
-    kept = left.join(gone, left["doc_id"].eqNullSafe(gone["_id"]) & (left["_digest"] == gone["_sha"]), "left_anti")
-    return kept.dropDuplicates(["doc_id", "_digest"]).drop("_digest")
+    possible, others = split_possible(docs.withColumn("_digest", digest), F.col("_digest"), copies)
+    gone = copies.where("not kept")
+    same = possible["doc_id"].eqNullSafe(gone["_id"]) & (possible["_digest"] == gone["text_sha256"])
+    kept = possible.join(gone, same, "left_anti").dropDuplicates(["doc_id", "_digest"])
+    return kept.unionByName(others).drop("_digest")
 
 
 def exact_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -125,14 +125,19 @@ def mark_repeated(packets: DataFrame) -> DataFrame:
             .applyInArrow(_apply(owners, packets.columns), schema))
 
 
-def keep_possible(rows: DataFrame, key: Column, wanted: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """Rows whose ``key`` may be in ``wanted`` (one column), without moving the others.
+def split_possible(rows: DataFrame, key: Column, wanted: DataFrame, slots: int = SLOTS) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``key`` may be in ``wanted`` (one column), and the others, which certainly are not.
 
     Keys are hashed to a fixed number of slots and the occupied slots are broadcast: at most
-    ``slots`` integers, whatever the data's size. Rows of other keys that share a slot stay in too,
-    so the caller's next join or grouping decides; no wanted row is lost.
+    ``slots`` integers, whatever the data's size. No row moves. Rows of other keys that share a slot
+    are among the possible ones, so the caller's next join or grouping decides about them.
     """
     slot = "_slot"
-    taken = wanted.select(F.pmod(F.xxhash64(wanted.columns[0]), F.lit(slots)).alias(slot)).distinct()
-    return (rows.withColumn(slot, F.pmod(F.xxhash64(key), F.lit(slots)))
-            .join(F.broadcast(taken), slot, "left_semi").drop(slot))
+    taken = F.broadcast(wanted.select(F.pmod(F.xxhash64(wanted.columns[0]), F.lit(slots)).alias(slot)).distinct())
+    placed = rows.withColumn(slot, F.pmod(F.xxhash64(key), F.lit(slots)))
+    return tuple(placed.join(taken, slot, how).drop(slot) for how in ("left_semi", "left_anti"))
+
+
+def keep_possible(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """The first part of :func:`split_possible`."""
+    return split_possible(rows, key, wanted)[0]

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.components import components
-from pitwall.llm.exchange import keep_possible, mark_repeated
+from pitwall.llm.exchange import keep_possible, mark_repeated, split_possible
 from pitwall.session import stage_table
 from pitwall.sources.tables import table_path
 
@@ -309,8 +309,9 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, the one with the smallest ``doc_id``."""
-    gone = find_near_duplicates(docs, width, percent).where("doc_id <> component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    gone = stage_table(find_near_duplicates(docs, width, percent).where("doc_id <> component_id").select("doc_id"), "gone")
+    possible, others = split_possible(docs, F.col("doc_id").cast("long"), gone)
+    return possible.join(gone, "doc_id", "left_anti").select(docs.columns).unionByName(others)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
