@@ -31,7 +31,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 CHUNK = 32_768
 FAR = -(1 << 60)
 BYTE_SCORE = -20_000
-CACHED_WORDS = 700_000
+CACHED_WORDS = 500_000
 
 
 @dataclass
@@ -166,8 +166,13 @@ class Pieces:
                                  self.between(text, last, end, end + leave)), np.int32)
 
     def decode(self, ids) -> str:
-        """The text that was encoded: pieces joined, without the space put before the first word."""
-        return b"".join(map(self.spelled.__getitem__, ids))[1:].decode("utf-8", "replace")
+        """The text that was encoded."""
+        return spell(ids, self.spelled)
+
+
+def spell(ids, spelled: list[bytes]) -> str:
+    """The text of piece ids, without the space put before its first word."""
+    return b"".join(map(spelled.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
 def multiply(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -204,24 +209,26 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
     have no tokens; repeated rows are encoded each for itself.
     """
     schema = "doc_id long, tokens array<int>, digest long"
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)  # a worker keeps its word cache from task to task
+    reach = pieces.reach
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
                         F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
 
     def encode(batches):
         for batch in batches:
-            ids = [pieces.encode(t) for t in batch["text"].to_pylist()]
+            ids = [shared.value.encode(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "tokens": pa.array(ids, pa.list_(pa.int32())),
                                               "digest": batch["digest"]})
 
     def matrix(batches):
         for batch in batches:
-            made = [pieces.transfer(t, n).tobytes() for t, n in zip(batch["text"].to_pylist(), batch["size"].to_pylist())]
+            made = [shared.value.transfer(t, n).tobytes() for t, n in zip(batch["text"].to_pylist(), batch["size"].to_pylist())]
             yield pa.RecordBatch.from_pydict({"row": batch["row"], "part": batch["part"],
                                               "matrix": pa.array(made, pa.binary())})
 
     def settle(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
-        shape = (-1, pieces.reach, pieces.reach)
+        shape = (-1, reach, reach)
         states = overhangs(np.frombuffer(b"".join(table["matrix"].to_pylist()), np.int64).reshape(shape))
         return pa.table({"row": table["row"], "part": table["part"], "enter": pa.array(states[:-1], pa.int32()),
                          "leave": pa.array(states[1:], pa.int32())})
@@ -231,7 +238,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
             rows = zip(*(batch[c].to_pylist() for c in ("text", "size", "enter", "leave")))
             yield pa.RecordBatch.from_pydict({
                 "row": batch["row"], "part": batch["part"],
-                "ids": pa.array([pieces.encode_chunk(*r) for r in rows], pa.list_(pa.int32()))})
+                "ids": pa.array([shared.value.encode_chunk(*r) for r in rows], pa.list_(pa.int32()))})
 
     short = texts.where(F.length("text") <= chunk).mapInArrow(encode, schema)
     spaced = F.concat(F.lit(" "), "text")
@@ -239,7 +246,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
            .select(F.monotonically_increasing_id().alias("row"), "doc_id", "digest", spaced.alias("whole"))
            .select("*", F.explode(F.sequence(F.lit(0), F.expr(f"(length(whole) - 1) div {chunk}"))).alias("part"))
            .select("row", "doc_id", "digest", F.col("part").cast("int"),
-                   F.substring("whole", F.col("part") * chunk + 1, F.lit(chunk + pieces.reach - 1)).alias("text"),
+                   F.substring("whole", F.col("part") * chunk + 1, F.lit(chunk + reach - 1)).alias("text"),
                    F.least(F.lit(chunk), F.length("whole") - F.col("part") * chunk).cast("int").alias("size")))
     parts = stage_table(cut.repartition("row", "part"), "chunks")
     states = (parts.select("row", "part", "text", "size").mapInArrow(matrix, "row long, part int, matrix binary")
@@ -254,9 +261,11 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
 
 def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """``doc_id``, ``tokens`` and ``digest`` of encoded documents, with their ``text`` again."""
+    spelled = pieces.spelled
+
     def decode(batches):
         for batch in batches:
-            texts = [pieces.decode(t or ()) for t in batch["tokens"].to_pylist()]
+            texts = [spell(row.values.to_numpy().tolist() if row.is_valid else (), spelled) for row in batch["tokens"]]
             yield pa.RecordBatch.from_pydict({**{c: batch[c] for c in ("doc_id", "tokens", "digest")},
                                               "text": pa.array(texts, pa.string())})
 
