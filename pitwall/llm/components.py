@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.session import stage_table
+from pitwall.llm.staging import stage_table
 
 
 def _star(edges: DataFrame, larger: bool) -> DataFrame:

@@ -14,22 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.exchange import keep_possible, mark_repeated, split_possible
-from pitwall.session import stage_table
+from pitwall.llm.staging import stage_table
 from pitwall.sources.tables import table_path
 
+PACKET_ROWS = 50_000
 _PACKET = "packet long, ids array<long>, digests binary, keys binary"
 
 
 def _pack(batches):
-    """One packet per Arrow batch: document ids, SHA-256 digests and their first eight bytes as keys."""
-    part = TaskContext.get().partitionId()
-    for i, batch in enumerate(b for b in batches if b.num_rows):
-        digests = b"".join(batch["digest"].to_pylist())
+    """Packets of document ids, SHA-256 digests and the digests' first eight bytes as keys."""
+    part, made, held, rows = TaskContext.get().partitionId(), 0, [], 0
+
+    def packet():
+        table = pa.Table.from_batches(held).combine_chunks()
+        digests = b"".join(table["digest"].to_pylist())
         keys = np.frombuffer(digests, ">u8").reshape(-1, 4)[:, 0].astype(np.uint64)
-        yield pa.RecordBatch.from_pydict({
-            "packet": pa.array([(part << 32) + i], pa.int64()), "ids": pa.ListArray.from_arrays([0, batch.num_rows], batch["doc_id"]),
+        ids = table["doc_id"].chunk(0)
+        return pa.RecordBatch.from_pydict({
+            "packet": pa.array([(part << 32) + made], pa.int64()), "ids": pa.ListArray.from_arrays([0, len(ids)], ids),
             "digests": pa.array([digests], pa.binary()), "keys": pa.array([keys.tobytes()], pa.binary())})
 
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= PACKET_ROWS:
+            yield packet()
+            made, held, rows = made + 1, [], 0
+    if rows:
+        yield packet()
+
 
 def _unpack(batches):
     for batch in batches:

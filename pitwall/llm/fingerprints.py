@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.session import stage_table
+from pitwall.llm.staging import stage_table
 from pitwall.sources.tables import table_path
 
 PRIME = (1 << 31) - 1

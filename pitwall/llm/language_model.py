@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.exchange import golomb_decode, golomb_encode
 from pitwall.llm.labels import fold
-from pitwall.session import ensure_checkpoint_dir, stage_table
+from pitwall.llm.staging import stage_table
+from pitwall.session import ensure_checkpoint_dir
 from pitwall.sources.tables import table_path
 
 FOLDS, HELD_OUT = 7, 2

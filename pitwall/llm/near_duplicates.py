@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.components import components
 from pitwall.llm.exchange import keep_possible, mark_repeated, split_possible
-from pitwall.session import stage_table
+from pitwall.llm.staging import stage_table
 from pitwall.sources.tables import table_path
 
 GROUP = 256

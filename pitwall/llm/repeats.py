@@ -24,16 +24,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.exchange import keep_possible, mark_repeated
-from pitwall.session import stage_table
+from pitwall.llm.staging import stage_table
 from pitwall.sources.tables import table_path
 
 LENGTH = 100
 GRAM = 32
 BATCH = 4_096
-SHARD_REGIONS = 20_000
+SHARD_REGIONS = 8_000
 PACKET_KEYS = 500_000
 PACKET_ROWS = 20_000
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _PACKET = ("packet long, ids array<long>, digests array<long>, sizes array<long>, hashes binary, counts array<int>, "
            "keys binary")
