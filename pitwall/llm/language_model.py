@@ -30,7 +30,7 @@ from pitwall.sources.tables import table_path
 FOLDS, HELD_OUT = 7, 2
 CHUNK_TOKENS = 1_500_000
 SHARD_BYTES = 32_000_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 START, END = np.uint64(0x5BD1E9955BD1E995), np.uint64(0xC2B2AE3D27D4EB4F)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _HALF = np.uint64(32)

@@ -33,7 +33,7 @@ from pitwall.sources.tables import table_path
 GROUP = 256
 PACKET_KEYS = 500_000
 PACKET_ROWS = 20_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 250_000
 EMPTY_SEGMENTS = 1
 _PACKET = "packet long, ids array<long>, sizes array<int>, sets array<long>, counts array<int>, keys binary"
 
