@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitwall.functions.text import plain_number
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -28,9 +30,9 @@ def _colons(text: Column) -> Column:
 
 
 def _clock_value(text: Column) -> Column:
-    minutes = F.substring_index(text, ":", 1).try_cast("bigint")
-    seconds = F.substring_index(F.substring_index(text, ":", 2), ":", -1).try_cast("double")
-    return minutes * F.lit(60000) + seconds * F.lit(1000.0)
+    minutes = F.substring_index(text, ":", 1).try_cast("bigint").cast("double")
+    seconds = plain_number(F.substring_index(F.substring_index(text, ":", 2), ":", -1))
+    return minutes * F.lit(60000.0) + seconds * F.lit(1000.0)
 
 
 def clock_ms(c) -> Column:
@@ -45,7 +47,7 @@ def clock_ms(c) -> Column:
 
 def seconds_ms(c) -> Column:
     """``ss.mmm`` to ms: seconds x 1000, truncated; text with a colon or junk gives NULL."""
-    return _to_int_ms(_col(c).try_cast("double") * F.lit(1000.0))
+    return _to_int_ms(plain_number(c) * F.lit(1000.0))
 
 
 def mixed_ms(c) -> Column:
@@ -55,6 +57,6 @@ def mixed_ms(c) -> Column:
     """
     text = F.trim(_col(c))
     colons = _colons(text)
-    value = (F.when(colons == 0, text.try_cast("double") * F.lit(1000.0))
+    value = (F.when(colons == 0, plain_number(text) * F.lit(1000.0))
              .when(colons == 1, _clock_value(text)))
     return _to_int_ms(value)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,13 @@ from pitwall.operators.dedup import append_distinct
 from pitwall.plans import checks, features, flatten, gold, models, pipeline, reports, silver, star
 from pitwall.schemas import RAW_TABLES, raw_schema
 from pitwall.session import lake_dir, run_concurrently, stage_table
-from pitwall.sources.delimited import write_delimited
+from pitwall.sources.delimited import path_exists, write_delimited
 from pitwall.sources.tables import read_lap_event_records, read_payloads, read_raw, table_path
 from pitwall.streaming import lap_events
 
 
+LOG = logging.getLogger(__name__)
+
 # (fact, raw table) pairs each warehouse fact reads besides its dimensions
 _FACT_TABLES = {("fact_results", "race_results"), ("fact_results", "races"), ("fact_lap_times", "lap_times"),
                 ("fact_pit_stops", "pit_stops"), ("fact_qualifying", "qualifying")}
@@ -138,7 +141,7 @@ def flatten_circuits(spark: SparkSession, root: str) -> DataFrame:
 def extract_raw_tables(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Flatten every endpoint and append to the eight raw tables, written under ``<lake>/raw``."""
     src = Sources(spark, root)
-    return pipeline.extract_raw_tables(spark, src.raw_all(), src.payloads(), f"{lake_dir(spark, lake)}/raw")
+    return pipeline.extract_raw_tables(spark, src.raw_all(), src.payloads(), f"{lake_dir(spark, lake, root)}/raw")
 
 
 def append_distinct_results(spark: SparkSession, root: str) -> DataFrame:
@@ -150,14 +153,11 @@ def append_distinct_results(spark: SparkSession, root: str) -> DataFrame:
 def land_bronze(spark: SparkSession, root: str, lake: str | None = None, force: bool = False,
                 target: str | None = None) -> DataFrame:
     """Land the eight raw tables as delimited text under ``<lake>/bronze`` (or ``target``)."""
-    import os
-
     sources = {}
     for name in RAW_TABLES:
-        path = table_path(root, name)
-        exists = os.path.exists(path) if "://" not in path else True
+        exists = path_exists(spark, table_path(root, name))
         sources[name] = (lambda n=name: read_raw(spark, root, n)) if exists else None
-    return pipeline.land_bronze(spark, sources, target or f"{lake_dir(spark, lake)}/bronze", force=force)
+    return pipeline.land_bronze(spark, sources, target or f"{lake_dir(spark, lake, root)}/bronze", force=force)
 
 
 # ------------------------------------------------------------------ silver
@@ -165,8 +165,10 @@ def land_bronze(spark: SparkSession, root: str, lake: str | None = None, force:
 def _silver_job(name: str):
     def job(spark: SparkSession, root: str, lake: str | None = None,
             source: str = silver.DEFAULT_SOURCE) -> DataFrame:
-        cleaned = silver.CLEANERS[name](read_raw(spark, root, name), source=source)
-        return _write_read(spark, cleaned, f"{lake_dir(spark, lake)}/silver/{name}")
+        raw, path = read_raw(spark, root, name), f"{lake_dir(spark, lake, root)}/silver/{name}"
+        rows_out = pipeline.write_parquet_table(silver.CLEANERS[name](raw, source=source), path)
+        LOG.info("silver %s: %d rows before cleaning, %d after", name, raw.count(), rows_out)
+        return spark.read.parquet(path)
     job.__name__ = f"silver_{name}"
     job.__doc__ = f"Clean raw {name} and replace the silver {name} table; returns the written rows."
     return job
@@ -185,7 +187,7 @@ def silver_refresh(spark: SparkSession, root: str, lake: str | None = None,
                    source: str = silver.DEFAULT_SOURCE) -> DataFrame:
     """Rebuild the seven silver tables with one load time; rows in and out per table."""
     raw = {n: read_raw(spark, root, n) for n in pipeline.SILVER_TABLES}
-    return pipeline.silver_refresh(spark, raw, f"{lake_dir(spark, lake)}/silver", source=source)
+    return pipeline.silver_refresh(spark, raw, f"{lake_dir(spark, lake, root)}/silver", source=source)
 
 
 def validate_silver_results(spark: SparkSession, root: str) -> DataFrame:
@@ -198,23 +200,28 @@ def validate_silver_lap_times(spark: SparkSession, root: str) -> DataFrame:
     return checks.validate_silver_lap_times(Sources(spark, root).silver("lap_times"))
 
 
-def quality_gate(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Refresh the silver results and laps tables, then run every silver suite on them."""
+def quality_gate(spark: SparkSession, root: str, lake: str | None = None, raise_on_failure: bool = False) -> DataFrame:
+    """Refresh the silver results and laps tables, then run every silver suite on them.
+
+    With ``raise_on_failure`` a closed gate raises :class:`pipeline.RefreshFailed`, so that a scheduled
+    run ends as failed.
+    """
     src = Sources(spark, root)
-    silver_dir = f"{lake_dir(spark, lake)}/silver"
+    silver_dir = f"{lake_dir(spark, lake, root)}/silver"
     for name in checks.SILVER_SUITES:
         pipeline.write_parquet_table(src.silver(name), f"{silver_dir}/{name}")
 
     def suite(name, fn):
         return lambda: fn(spark.read.parquet(f"{silver_dir}/{name}"))
-    return checks.quality_gate(spark, {n: suite(n, fn) for n, fn in checks.SILVER_SUITES.items()})
+    report = checks.quality_gate(spark, {n: suite(n, fn) for n, fn in checks.SILVER_SUITES.items()})
+    return pipeline.failing_when(report, ~F.col("gate_open"), "suite", "status") if raise_on_failure else report
 
 
 # ------------------------------------------------------------------ gold
 
 def _gold_job(name: str):
     def job(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-        return _write_read(spark, Sources(spark, root).gold(name), f"{lake_dir(spark, lake)}/gold/{name}")
+        return _write_read(spark, Sources(spark, root).gold(name), f"{lake_dir(spark, lake, root)}/gold/{name}")
     job.__name__ = name
     job.__doc__ = f"Build and write the gold table {name} from the raw tables; returns the written rows."
     return job
@@ -231,16 +238,21 @@ agg_constructor_season_stats = _gold_job("agg_constructor_season_stats")
 agg_circuit_stats = _gold_job("agg_circuit_stats")
 
 
-def validate_gold(spark: SparkSession, root: str) -> DataFrame:
-    """The eighteen gold rules over six gold tables built from the raw tables."""
-    src = Sources(spark, root)
-    return checks.validate_gold({n: src.gold(n) for n in pipeline.GOLD_TABLES})
+def validate_gold(spark: SparkSession, root: str, lake: str | None = None, raise_on_failure: bool = False) -> DataFrame:
+    """Write the gold tables, then run the eighteen gold rules on what was written.
+
+    With ``raise_on_failure`` a broken rule raises :class:`pipeline.RefreshFailed`.
+    """
+    src, target = Sources(spark, root), f"{lake_dir(spark, lake, root)}/gold"
+    pipeline.build_gold(spark, {n: src.silver(n) for n in pipeline.SILVER_TABLES}, target)
+    report = checks.validate_gold(pipeline.read_tables(spark, target, pipeline.GOLD_TABLES))
+    return pipeline.failing_when(report, ~F.col("passed"), "table_name", "check") if raise_on_failure else report
 
 
 def export_gold_csv(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Write the nine gold tables, then export each as CSV under ``<lake>/exports/gold``."""
     src = Sources(spark, root)
-    lake = lake_dir(spark, lake)
+    lake = lake_dir(spark, lake, root)
     pipeline.build_gold(spark, {n: src.silver(n) for n in pipeline.SILVER_TABLES}, f"{lake}/gold")
     written = pipeline.read_tables(spark, f"{lake}/gold", pipeline.GOLD_TABLES)
     return pipeline.export_csv(spark, written, f"{lake}/exports/gold")
@@ -250,7 +262,7 @@ def gated_refresh(spark: SparkSession, root: str, lake: str | None = None,
                   raise_on_failure: bool = False) -> DataFrame:
     """The whole refresh (bronze, silver, gate, gold, gold tests, export) with a status per stage."""
     sources = {n: (lambda n=n: read_raw(spark, root, n)) for n in RAW_TABLES}
-    return pipeline.gated_refresh(spark, sources, lake_dir(spark, lake), raise_on_failure=raise_on_failure)
+    return pipeline.gated_refresh(spark, sources, lake_dir(spark, lake, root), raise_on_failure=raise_on_failure)
 
 
 def championship_leaders(spark: SparkSession, root: str) -> DataFrame:
@@ -314,7 +326,7 @@ def warehouse_reload(spark: SparkSession, root: str, lake: str | None = None, ur
     """Reload the nine warehouse tables: into a JDBC database when ``url`` is given, else into
     Parquet tables under ``<lake>/warehouse``; facts use keys read back from the loaded dimensions."""
     target = (pipeline.JdbcTarget(spark, url, properties) if url
-              else pipeline.LakeTarget(spark, f"{lake_dir(spark, lake)}/warehouse"))
+              else pipeline.LakeTarget(spark, f"{lake_dir(spark, lake, root)}/warehouse"))
     return pipeline.warehouse_reload(spark, Sources(spark, root).raw_all(), target)
 
 
@@ -376,6 +388,17 @@ def constructor_pit_stop_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.constructor_pit_stop_stats(src.silver("pit_stops"), src.silver("race_results"))
 
 
+def teammate_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """How often each of two teammates out-qualified and out-finished the other, per season and team."""
+    return reports.teammate_head_to_head(Sources(spark, root).gold("fact_race_results"))
+
+
+def lap_time_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """How even each driver's clean laps were, per race."""
+    src = Sources(spark, root)
+    return reports.lap_time_consistency(src.gold("fact_lap_times"), src.silver("pit_stops"))
+
+
 def lap_records(spark: SparkSession, root: str) -> DataFrame:
     """Every circuit ranked by its fastest lap."""
     return reports.lap_records(Sources(spark, root).gold("agg_circuit_stats"))
@@ -400,8 +423,8 @@ def encode_lap_events(spark: SparkSession, root: str, season: int | None = None,
             raise ValueError("no cleaned laps to encode")
         season, round_ = latest["season"], latest["round"]
     publish_time = time.time() if publish_time is None else publish_time
-    messages = lap_events.encode_lap_events(laps, season, round_, publish_time)
-    path = f"{lake_dir(spark, lake)}/topics/lap_events"
+    messages = stage_table(lap_events.encode_lap_events(laps, season, round_, publish_time), "messages")
+    path = f"{lake_dir(spark, lake, root)}/topics/lap_events"
     lap_events.publish_lap_events(messages, path, bootstrap_servers=bootstrap_servers)
     return messages
 
@@ -421,7 +444,7 @@ def land_lap_event_stream(spark: SparkSession, root: str, lake: str | None = Non
     """
     source = table_path(root, "lap_events")
     tag = hashlib.sha1((bootstrap_servers or source).encode("utf-8")).hexdigest()[:12]
-    base = f"{lake_dir(spark, lake)}/bronze/lap_events/{tag}"
+    base = f"{lake_dir(spark, lake, root)}/bronze/lap_events/{tag}"
     stream = lap_events.read_event_stream(spark, source, bootstrap_servers=bootstrap_servers)
     query = lap_events.land_event_stream(stream, f"{base}/data", f"{base}/_checkpoint", once=once)
     if once:
@@ -445,8 +468,8 @@ def race_feature_table(spark: SparkSession, root: str) -> DataFrame:
 
 def training_dataset(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """The training rows, also written as CSV under ``<lake>/exports/training_dataset``."""
-    training = Sources(spark, root).training()
-    path = f"{lake_dir(spark, lake)}/exports/training_dataset"
+    training = stage_table(Sources(spark, root).training(), "training")
+    path = f"{lake_dir(spark, lake, root)}/exports/training_dataset"
     write_delimited(training, path)
     return training
 
@@ -466,9 +489,9 @@ def grid_auc_by_season(spark: SparkSession, root: str) -> DataFrame:
     return features.grid_auc_by_season(Sources(spark, root).training())
 
 
-def models_dir(spark: SparkSession, lake: str | None = None) -> str:
+def models_dir(spark: SparkSession, root: str, lake: str | None = None) -> str:
     """Folder of the saved model pipelines."""
-    return f"{lake_dir(spark, lake)}/models"
+    return f"{lake_dir(spark, lake, root)}/models"
 
 
 def _checkpointed_training(spark: SparkSession, root: str) -> DataFrame:
@@ -477,7 +500,7 @@ def _checkpointed_training(spark: SparkSession, root: str) -> DataFrame:
 
 def _train_job(kind: str, target: str):
     def job(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-        row = models.train_and_evaluate(_checkpointed_training(spark, root), target, kind, models_dir(spark, lake))
+        row = models.train_and_evaluate(_checkpointed_training(spark, root), target, kind, models_dir(spark, root, lake))
         return spark.createDataFrame([row], models.METRICS_DDL)
     job.__name__ = f"train_{target.split('_')[0]}_{kind}"
     job.__doc__ = (f"Fit the {kind} classifier for {target} on earlier seasons, evaluate on the latest "
@@ -499,7 +522,7 @@ def compare_models(spark: SparkSession, root: str, lake: str | None = None) -> D
     rows = []
     for kind in models.MODEL_KINDS:
         for target in models.TARGETS:
-            m = models.train_and_evaluate(training, target, kind, models_dir(spark, lake), split=split)
+            m = models.train_and_evaluate(training, target, kind, models_dir(spark, root, lake), split=split)
             rows.append((kind, target, m["test_season"], baseline.get(target), m["accuracy"], m["precision"],
                          m["recall"], m["auc"]))
     return spark.createDataFrame(rows, "model STRING, target STRING, test_season INT, baseline_accuracy DOUBLE, "
@@ -526,7 +549,7 @@ def score_race_entries(spark: SparkSession, root: str, race_id: str | None = Non
         race_id = _default_race(races)
     elif races.where(F.col("race_id") == race_id).limit(1).count() == 0:
         raise ValueError(f"unknown race_id {race_id!r}")
-    pipeline_model = models.load_model(models_dir(spark, lake), model, target)
+    pipeline_model = models.load_model(models_dir(spark, root, lake), model, target)
     rows = models.apply_grid_fallback(src.features().where(F.col("race_id") == race_id))
     scored = models.score(pipeline_model, rows)
     return models.rank_race_predictions(scored, target, top_n)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from pitwall.operators.quality import REPORT_DDL, Between, NotNull, UniqueColumn, UniqueKey, run_checks
 
+LOG = logging.getLogger(__name__)
+
 
 def validate_silver_results(results: DataFrame) -> DataFrame:
     """Six rules on silver results: three not-null, position and points ranges, unique entry key."""
@@ -68,6 +72,7 @@ def quality_gate(spark: SparkSession, suites: dict) -> DataFrame:
         try:
             report = build().select("passed").collect()
         except Exception:
+            LOG.exception("quality suite %s could not run", name)
             rows.append((name, "ERROR", 0, 0))
             continue
         failed = sum(1 for r in report if not r["passed"])

@@ -109,19 +109,18 @@ TARGET_RULES = {"top10_finish": 10, "podium_finish": 3}
 
 
 def grid_baseline_accuracy(training: DataFrame) -> DataFrame:
-    """Accuracy of "grid position within the target's cut" on the latest season, per target."""
-    test_season = training.select(F.max("season")).scalar()
-    test = training.where(F.col("season") == test_season)
-    per_target = []
-    for target, cut in TARGET_RULES.items():
-        rule = F.when(F.col("grid_position") <= cut, 1).otherwise(0)
-        per_target.append(test.agg(
-            F.lit(target).alias("target"), F.max("season").alias("test_season"),
-            F.count(F.lit(1)).alias("test_rows"),
-            F.avg((rule == F.col(target)).cast("double")).alias("baseline_accuracy")))
-    out = per_target[0].unionByName(per_target[1])
-    return out.select("target", F.coalesce(F.col("test_season"), test_season).cast("int").alias("test_season"),
-                      "test_rows", "baseline_accuracy")
+    """Accuracy of "grid position within the target's cut" on the latest season, per target.
+
+    All seasons are counted in one pass, and the latest season's few rows are kept.
+    """
+    hits = {t: (F.col("grid_position") <= cut).cast("int") == F.col(t) for t, cut in TARGET_RULES.items()}
+    seasons = training.groupBy("season").agg(F.count(F.lit(1)).alias("test_rows"),
+                                             *[F.avg(h.cast("double")).alias(t) for t, h in hits.items()])
+    latest = seasons.agg(F.max_by(F.struct("season", "test_rows", *TARGET_RULES), "season").alias("last"))
+    stacked = latest.select("last", F.inline(F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(f"last.{t}").alias("baseline_accuracy")) for t in TARGET_RULES])))
+    return stacked.select("target", F.col("last.season").cast("int").alias("test_season"),
+                          F.coalesce("last.test_rows", F.lit(0).cast("long")).alias("test_rows"), "baseline_accuracy")
 
 
 def grid_auc_by_season(training: DataFrame) -> DataFrame:

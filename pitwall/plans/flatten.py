@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions import full_name
+from pitwall.functions.json import is_json_object
+from pitwall.functions.text import plain_number, whole_number
 from pitwall.operators.dedup import first_per_key
 
 _LOCATION = "Location: struct<lat: string, long: string, locality: string, country: string>"
@@ -60,11 +62,8 @@ def latest_pages(payloads: DataFrame, endpoint: str) -> DataFrame:
 def unwrap_pages(payloads: DataFrame, endpoint: str) -> DataFrame:
     """Latest pages of ``endpoint`` with the parsed body as column ``doc``."""
     pages = latest_pages(payloads, endpoint)
-    return pages.withColumn("doc", F.from_json("body", BODY_SCHEMAS[endpoint]).getField("MRData")).drop("body")
-
-
-def _int(c):
-    return c.try_cast("int")
+    document = F.when(is_json_object(F.col("body")), F.from_json("body", BODY_SCHEMAS[endpoint]))
+    return pages.withColumn("doc", document.getField("MRData")).drop("body")
 
 
 def _first_race(doc_col: str = "doc"):
@@ -78,7 +77,7 @@ def flatten_race_calendar(payloads: DataFrame, with_order: bool = False) -> Data
                          F.posexplode(F.col("doc.RaceTable.Races")).alias("_pos", "r"))
     cols = [
         F.col("season").cast("int").alias("season"),
-        _int(F.col("r.round")).alias("round"),
+        whole_number(F.col("r.round")).alias("round"),
         F.col("r.raceName").alias("race_name"),
         F.col("r.Circuit.circuitId").alias("circuit_id"),
         F.col("r.Circuit.circuitName").alias("circuit_name"),
@@ -108,11 +107,11 @@ def flatten_race_results(payloads: DataFrame) -> DataFrame:
         F.col("season").cast("int").alias("season"), F.col("round").cast("int").alias("round"),
         F.col("e.Driver.driverId").alias("driver_id"),
         F.col("e.Constructor.constructorId").alias("constructor_id"),
-        _int(F.col("e.grid")).alias("grid"), _int(F.col("e.position")).alias("position"),
+        whole_number(F.col("e.grid")).alias("grid"), whole_number(F.col("e.position")).alias("position"),
         F.col("e.positionText").alias("position_text"),
-        F.col("e.points").try_cast("float").alias("points"),
-        _int(F.col("e.laps")).alias("laps"), F.col("e.status").alias("status"),
-        _int(F.col("e.FastestLap.rank")).alias("fastest_lap_rank"),
+        plain_number(F.col("e.points")).cast("float").alias("points"),
+        whole_number(F.col("e.laps")).alias("laps"), F.col("e.status").alias("status"),
+        whole_number(F.col("e.FastestLap.rank")).alias("fastest_lap_rank"),
         F.col("e.FastestLap.Time.time").alias("fastest_lap_time"))
     named = flat.join(calendar_race_names(payloads), ["season", "round"], "left")
     return named.select("season", "round", "race_name", "driver_id", "constructor_id", "grid", "position",
@@ -127,7 +126,7 @@ def flatten_qualifying(payloads: DataFrame) -> DataFrame:
         F.col("season").cast("int").alias("season"), F.col("round").cast("int").alias("round"),
         F.col("e.Driver.driverId").alias("driver_id"),
         F.col("e.Constructor.constructorId").alias("constructor_id"),
-        _int(F.col("e.position")).alias("position"),
+        whole_number(F.col("e.position")).alias("position"),
         F.col("e.Q1").alias("q1"), F.col("e.Q2").alias("q2"), F.col("e.Q3").alias("q3"))
 
 
@@ -137,8 +136,8 @@ def flatten_pit_stops(payloads: DataFrame) -> DataFrame:
     rows = pages.select("season", "round", F.explode(_first_race().getField("PitStops")).alias("e"))
     return rows.select(
         F.col("season").cast("int").alias("season"), F.col("round").cast("int").alias("round"),
-        F.col("e.driverId").alias("driver_id"), _int(F.col("e.stop")).alias("stop"),
-        _int(F.col("e.lap")).alias("lap"), F.col("e.time").alias("time"), F.col("e.duration").alias("duration"))
+        F.col("e.driverId").alias("driver_id"), whole_number(F.col("e.stop")).alias("stop"),
+        whole_number(F.col("e.lap")).alias("lap"), F.col("e.time").alias("time"), F.col("e.duration").alias("duration"))
 
 
 def flatten_lap_times(payloads: DataFrame) -> DataFrame:
@@ -148,8 +147,8 @@ def flatten_lap_times(payloads: DataFrame) -> DataFrame:
     timings = laps.select("season", "round", F.col("lap.number").alias("number"),
                           F.explode(F.col("lap.Timings")).alias("t"))
     return timings.select(
-        _int(F.col("number")).alias("lap_number"), F.col("t.driverId").alias("driver_id"),
-        _int(F.col("t.position")).alias("position"), F.col("t.time").alias("time"),
+        whole_number(F.col("number")).alias("lap_number"), F.col("t.driverId").alias("driver_id"),
+        whole_number(F.col("t.position")).alias("position"), F.col("t.time").alias("time"),
         F.col("season").cast("int").alias("season"), F.col("round").cast("int").alias("round"))
 
 
@@ -186,8 +185,8 @@ def flatten_circuits(payloads: DataFrame) -> DataFrame:
     return first.select(
         F.col("_id").alias("circuit_id"), F.col("e.circuitName").alias("circuit_name"),
         F.col("e.Location.locality").alias("locality"), F.col("e.Location.country").alias("country"),
-        F.col("e.Location.lat").try_cast("double").alias("lat"),
-        F.col("e.Location.long").try_cast("double").alias("long"))
+        plain_number(F.col("e.Location.lat")).alias("lat"),
+        plain_number(F.col("e.Location.long")).alias("long"))
 
 
 FLATTENERS = {

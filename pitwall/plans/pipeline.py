@@ -8,6 +8,7 @@ the Spark driver. Row counts come from the written Parquet footers.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +18,26 @@ from pyspark.sql.types import StructType
 from pitwall.operators.dedup import append_distinct
 from pitwall.plans import checks, gold, silver, star
 from pitwall.plans.flatten import FLATTENERS
-from pitwall.schemas import RAW_DDL, RAW_TABLES, raw_schema
-from pitwall.session import run_concurrently
-from pitwall.sources.delimited import path_exists, read_delimited, write_delimited
-from pitwall.sources.jdbc import read_jdbc, write_jdbc_reload
+from pitwall.schemas import RAW_DDL, raw_schema
+from pitwall.session import run_concurrently, stage_table
+from pitwall.sources.delimited import path_exists, read_delimited, replace_parquet, write_delimited
+from pitwall.sources.jdbc import query_jdbc, read_jdbc, write_jdbc_reload
 
+LOG = logging.getLogger(__name__)
 BRONZE_NULL = "\\N"
 SILVER_TABLES = ["races", "drivers", "circuits", "race_results", "qualifying", "pit_stops", "lap_times"]
 GOLD_TABLES = ["dim_drivers", "dim_circuits", "dim_races", "fact_race_results", "fact_lap_times",
                "fact_pit_stops", "agg_driver_season_stats", "agg_constructor_season_stats", "agg_circuit_stats"]
 STAR_DIMENSIONS = ["star_dim_drivers", "star_dim_constructors", "star_dim_circuits", "star_dim_races",
                    "star_dim_dates"]
+DIMENSION_KEYS = dict(zip(STAR_DIMENSIONS, ["driver_key", "constructor_key", "circuit_key", "race_key", "date_key"]))
 STAR_FACTS = ["star_fact_results", "star_fact_lap_times", "star_fact_pit_stops", "star_fact_qualifying"]
 
 
 def write_parquet_table(df: DataFrame, path: str) -> int:
     """Replace the Parquet table at ``path`` with ``df``; return its row count, read from the
     written files' footers rather than by recomputing ``df``."""
-    df.write.mode("overwrite").parquet(path)
+    replace_parquet(df, path)
     return df.sparkSession.read.parquet(path).count()
 
 
@@ -156,6 +159,7 @@ def export_csv(spark: SparkSession, tables: dict[str, DataFrame], target: str) -
         try:
             return write_delimited(df, f"{target.rstrip('/')}/{name}", null_value=""), None
         except Exception as exc:
+            LOG.exception("export of %s failed", name)
             return None, f"{name}: {exc}"
 
     done = run_concurrently({name: (lambda n=name, d=df: attempt(n, d)) for name, df in tables.items()})
@@ -172,17 +176,18 @@ def extract_raw_tables(spark: SparkSession, existing: dict[str, DataFrame], payl
                        target: str) -> DataFrame:
     """Flatten all landed pages and append them to the eight raw tables without whole-row repeats.
 
-    The appended tables are written under ``target/<table>``; the counts of
-    the existing rows, the new rows and the result are observed during the write.
+    The appended tables are written under ``target/<table>``. The flattened
+    rows are stored first, so each page is parsed once; counts come from the
+    stored files.
     """
-    rows = []
-    for name in ["races", "race_results", "qualifying", "pit_stops", "lap_times", "drivers",
-                 "constructors", "circuits"]:
-        schema = raw_schema(name, with_line=False)
-        before = existing[name].select(*schema.fieldNames())
-        new = FLATTENERS[name](payloads)
+    def extract(name):
+        before = existing[name].select(*raw_schema(name, with_line=False).fieldNames())
+        new = stage_table(FLATTENERS[name](payloads), f"new_{name}")
         rows_after = write_parquet_table(append_distinct(before, new), f"{target.rstrip('/')}/{name}")
-        rows.append((name, before.count(), new.count(), rows_after))
+        return before.count(), new.count(), rows_after
+
+    done = run_concurrently({name: (lambda n=name: extract(n)) for name in FLATTENERS})
+    rows = [(name, *counts) for name, counts in done.items()]
     return spark.createDataFrame(rows, "table_name STRING, rows_before BIGINT, rows_new BIGINT, rows_after BIGINT")
 
 
@@ -195,11 +200,14 @@ class LakeTarget:
         self.spark, self.root = spark, root.rstrip("/")
 
     def reload(self, df: DataFrame, table: str) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{table}")
+        replace_parquet(df, f"{self.root}/{table}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{table}")
 
+    def count(self, table: str) -> int:
+        return self.read(table).count()
+
 
 class JdbcTarget:
     """A relational warehouse reached by JDBC: truncate, then insert in batches of 500 rows."""
@@ -213,7 +221,10 @@ class JdbcTarget:
         write_jdbc_reload(nan_free, self.url, table, self.batch_size, self.properties)
 
     def read(self, table: str) -> DataFrame:
-        return read_jdbc(self.spark, self.url, table, self.properties)
+        return read_jdbc(self.spark, self.url, table, self.properties, key=DIMENSION_KEYS.get(table))
+
+    def count(self, table: str) -> int:
+        return query_jdbc(self.spark, self.url, f"SELECT count(*) AS n FROM {table}", self.properties).first()[0]
 
 
 def warehouse_reload(spark: SparkSession, raw: dict[str, DataFrame], target) -> DataFrame:
@@ -236,7 +247,7 @@ def warehouse_reload(spark: SparkSession, raw: dict[str, DataFrame], target) ->
     }
     for table, df in facts.items():
         target.reload(df, table)
-    rows = [(t, target.read(t).count()) for t in STAR_DIMENSIONS + STAR_FACTS]
+    rows = [(t, target.count(t)) for t in STAR_DIMENSIONS + STAR_FACTS]
     return spark.createDataFrame(rows, "table_name STRING, rows_loaded BIGINT")
 
 
@@ -253,6 +264,14 @@ class RefreshFailed(RuntimeError):
         self.report = report
 
 
+def failing_when(report: DataFrame, failed, name: str, status: str) -> DataFrame:
+    """The report unless some row has ``failed``; then :class:`RefreshFailed` with those rows."""
+    rows = [(r[0], r[1], 0) for r in report.where(failed).select(name, status).collect()]
+    if rows:
+        raise RefreshFailed(rows)
+    return report
+
+
 def gated_refresh(spark: SparkSession, raw_sources: dict[str, Callable[[], DataFrame] | None], lake: str,
                   source: str = silver.DEFAULT_SOURCE, raise_on_failure: bool = True) -> DataFrame:
     """Forced bronze landing, silver build, quality gate, gold build and tests, then CSV export.
@@ -272,6 +291,7 @@ def gated_refresh(spark: SparkSession, raw_sources: dict[str, Callable[[], DataF
         try:
             written = body()
         except Exception:
+            LOG.exception("refresh stage %s failed", stage)
             report.append((stage, "failed", 0))
             return False
         if written is None:
@@ -315,5 +335,3 @@ def gated_refresh(spark: SparkSession, raw_sources: dict[str, Callable[[], DataF
         raise RefreshFailed(report)
     return spark.createDataFrame(report, "stage STRING, status STRING, rows_written BIGINT")
 
-
-RAW_TABLE_NAMES = RAW_TABLES

@@ -149,3 +149,36 @@ def constructor_pit_stop_stats(pit_stops: DataFrame, results: DataFrame) -> Data
         F.median("duration_ms").cast("double").alias("median_stop_ms"),
         F.avg("duration_ms").alias("avg_stop_ms"),
         F.min("duration_ms").alias("best_stop_ms"))
+
+
+def teammate_head_to_head(results: DataFrame) -> DataFrame:
+    """Per season and constructor, each pair of teammates and how often each beat the other.
+
+    Pairs are made within one team's entries of one race, a handful of rows.
+    A race counts for neither driver when a position is missing or equal.
+    """
+    entries = results.where(F.col("constructor_id").isNotNull() & F.col("driver_id").isNotNull()).select(
+        "season", "round", "constructor_id", "driver_id", "qualifying_position", "finish_position")
+    race = ["season", "round", "constructor_id"]
+    first, second = (entries.select(*race, *[F.col(c).alias(f"{c}_{side}") for c in entries.columns if c not in race])
+                     for side in "ab")
+    pairs = first.join(second, race).where("driver_id_a < driver_id_b")
+
+    def beats(column: str, one: str, other: str):
+        return F.count_if(F.col(f"{column}_{one}") < F.col(f"{column}_{other}"))
+
+    return (pairs.groupBy("season", "constructor_id", F.col("driver_id_a").alias("driver_a"), F.col("driver_id_b").alias("driver_b"))
+            .agg(F.count(F.lit(1)).alias("races_together"),
+                 beats("qualifying_position", "a", "b").alias("a_outqualified"),
+                 beats("qualifying_position", "b", "a").alias("b_outqualified"),
+                 beats("finish_position", "a", "b").alias("a_outfinished"),
+                 beats("finish_position", "b", "a").alias("b_outfinished")))
+
+
+def lap_time_consistency(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """Mean and sample standard deviation of each driver's lap times in a race, laps with a pit stop left out."""
+    pit = stops.select("season", "round", "driver_id", F.col("lap").alias("lap_number"))
+    clean = laps.where(F.col("round").isNotNull()).join(pit, ["season", "round", "driver_id", "lap_number"], "left_anti")
+    return clean.groupBy("season", "round", "driver_id").agg(
+        F.count(F.lit(1)).alias("clean_laps"), F.avg("lap_time_ms").alias("mean_lap_ms"),
+        F.stddev_samp("lap_time_ms").alias("stddev_lap_ms"))

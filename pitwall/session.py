@@ -7,6 +7,7 @@ a cluster names; only when it is unset (a laptop or a test) is one set here.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -41,7 +42,11 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, setting a private one only when none is configured."""
+    """Return the session's checkpoint folder.
+
+    Without one, a local session gets a private folder; on a cluster, whose
+    machines could not read each other's files there, it is an error.
+    """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
@@ -51,23 +56,26 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return os.path.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     local = tempfile.mkdtemp(prefix="pitwall-ckpt-")
     sc.setCheckpointDir(local)
     return local
 
 
-def lake_dir(spark: SparkSession, lake: str | None = None) -> str:
-    """Root folder of the lakehouse tables (bronze, silver, gold, warehouse, exports).
+def lake_dir(spark: SparkSession, lake: str | None = None, root: str = "") -> str:
+    """Root folder of the lakehouse tables (bronze, silver, gold, warehouse, exports, models).
 
-    An explicit argument wins, then the ``spark.pitwall.lake.dir`` setting,
-    then a ``lake`` folder inside the shared checkpoint folder.
+    An explicit ``lake`` is taken as it is. Otherwise each input folder
+    ``root`` has a folder of its own, so that runs on different inputs never
+    share tables or models, inside the ``spark.pitwall.lake.dir`` setting or
+    else inside ``lake`` in the shared checkpoint folder.
     """
     if lake:
         return lake.rstrip("/")
-    configured = spark.conf.get(LAKE_CONF, None)
-    if configured:
-        return configured.rstrip("/")
-    return ensure_checkpoint_dir(spark).rstrip("/") + "/lake"
+    base = spark.conf.get(LAKE_CONF, None) or ensure_checkpoint_dir(spark).rstrip("/") + "/lake"
+    tag = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{base.rstrip('/')}/{os.path.basename(root.rstrip('/')) or 'input'}-{tag}"
 
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:

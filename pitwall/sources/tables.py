@@ -26,11 +26,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table or folder as it is."""
-    return spark.read.parquet(path)
-
-
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``root`` with its extract schema (columns by name)."""
     return conform(spark.read.parquet(table_path(root, name)), StructType.fromDDL(RAW_DDL[name]))

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from pitwall.functions.json import parse_strictly
 from pitwall.operators.numbering import rank_bounded
 from pitwall.schemas import LAP_EVENT_DDL, LAP_EVENT_RECORD_DDL
 
 EVENT_FIELDS = ["season", "round", "driver_id", "lap_number", "position", "lap_time", "lap_time_ms",
                 "event_timestamp"]
-_TEXT_FIELDS = ["driver_id", "lap_time"]
+_JSON_TYPES = {"string": ["STRING"], "int": ["BIGINT"], "double": ["BIGINT", "DOUBLE"]}
 DEFAULT_TRIGGER_SECONDS = 10
 
 
@@ -56,18 +57,16 @@ def decode_value(value: Column) -> Column:
     """Struct of the eight event fields parsed from a UTF-8 JSON value.
 
     A field that is missing, JSON null or of another JSON type is NULL; a
-    value that is not a complete JSON object gives all fields NULL.
+    value that is not exactly one JSON object gives all fields NULL.
     """
-    text = value.cast("string")
-    parsed = F.from_json(text, LAP_EVENT_DDL)
-    # A number in a text field parses as text in Spark; probe the same fields as numbers to reject them.
-    probe = F.from_json(text, ", ".join(f"{c} DOUBLE" for c in _TEXT_FIELDS))
+    parsed = parse_strictly(value.cast("string"))
     fields = []
-    for c in EVENT_FIELDS:
-        v = parsed.getField(c)
-        if c in _TEXT_FIELDS:
-            v = F.when(probe.getField(c).isNull(), v)
-        fields.append(v.alias(c))
+    for field in StructType.fromDDL(LAP_EVENT_DDL).fields:
+        path, kind = f"$.v.{field.name}", field.dataType.simpleString()
+        found = F.schema_of_variant(F.try_variant_get(parsed, path, "variant"))
+        right = found.startswith("DECIMAL") | found.isin(_JSON_TYPES[kind]) if kind == "double" else found.isin(
+            _JSON_TYPES[kind])
+        fields.append(F.when(right, F.try_variant_get(parsed, path, kind)).alias(field.name))
     return F.struct(*fields)
 
 
@@ -79,17 +78,21 @@ def decode_lap_events(records: DataFrame) -> DataFrame:
 
 
 def read_event_stream(spark: SparkSession, source: str, topic: str = "lap_events",
-                      bootstrap_servers: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                      bootstrap_servers: str | None = None, max_files_per_trigger: int | None = None,
+                      max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the lap-event feed from the earliest offset, tolerating lost offsets.
 
     With ``bootstrap_servers`` it reads Kafka; otherwise ``source`` is a
     Parquet file or folder of records with the same columns, read as a
-    file stream.
+    file stream. The two limits split a backlog into several batches; nothing is left out.
     """
     if bootstrap_servers:
-        return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-                .option("subscribe", topic).option("startingOffsets", "earliest")
-                .option("failOnDataLoss", "false").load())
+        kafka = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+                 .option("subscribe", topic).option("startingOffsets", "earliest")
+                 .option("failOnDataLoss", "false"))
+        if max_offsets_per_trigger:
+            kafka = kafka.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        return kafka.load()
     reader = spark.readStream.schema(StructType.fromDDL(LAP_EVENT_RECORD_DDL))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

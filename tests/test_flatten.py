@@ -7,6 +7,7 @@ import json
 import pytest
 
 from pitwall import jobs
+from pitwall.plans import flatten
 from pitwall.sources.tables import read_payloads
 from tests.compare import _norm
 
@@ -151,3 +152,13 @@ def test_first_records(spark, scale):
     assert _rows(jobs.flatten_drivers(spark, root)) == drivers
     assert _rows(jobs.flatten_constructors(spark, root)) == constructors
     assert _rows(jobs.flatten_circuits(spark, root)) == circuits
+
+
+def test_malformed_bodies_give_no_rows_and_decimals_count_as_whole_numbers(spark):
+    # made-up pages for the test: text after the object, single quotes, a stop numbered "2.0"
+    stop = '{"MRData":{"RaceTable":{"Races":[{"PitStops":[{"driverId":"a","stop":"2.0","lap":"7.5"}]}]}}}'
+    bodies = [stop, stop + " and more", stop.replace('"', "'")]
+    pages = spark.createDataFrame(
+        [(i, "pitstops", 2026, i, 0, None, b) for i, b in enumerate(bodies)],
+        "payload_id long, endpoint string, season int, round int, page_offset int, fetched_at timestamp, body string")
+    assert [(r.round, r.stop, r.lap) for r in flatten.flatten_pit_stops(pages).collect()] == [(0, 2, None)]

@@ -25,6 +25,11 @@ def test_duration_grammars(spark):
         ("nan", None, None, None),
         (" 1:30.000 ", 90000, None, 90000),
         ("99999999:00.0", None, None, None),
+        ("99999999999999999:1.0", None, None, None),
+        ("22.5d", None, None, None),
+        ("22.5f", None, None, None),
+        ("0x1p3", None, None, None),
+        ("1:2.5f", None, None, None),
     ]
     df = spark.createDataFrame([(c[0],) for c in cases], "t string")
     got = df.select("t", clock_ms("t").alias("c"), seconds_ms("t").alias("s"), mixed_ms("t").alias("m")).collect()
@@ -42,6 +47,8 @@ def test_text_rules(spark):
     assert [r["a"] for r in rows] == [None, "x", None, "y"]
     assert [r["p"] for r in rows] == [None, "12", None, None]
     assert [r["n"] for r in rows] == [False, True, None, False]
+    tail = spark.createDataFrame([("12\n",)], "code string")
+    assert tail.select(is_numeric_text("code")).first()[0] is False
     assert [r["fn"] for r in rows] == ["Ann", "Lee", "", "Zoë Ñ"]
 
 

@@ -51,7 +51,9 @@ def test_decode_odd_values(spark):
     # made-up broker values for the test: broken JSON, wrong types, explicit nulls
     values = [b'{"season": 2026, "round": 1, "driver_id": "a", "lap_number": "3", "position": null,'
               b' "lap_time": 93.5, "lap_time_ms": 93500, "event_timestamp": 17}',
-              b"{bad", b"[1, 2]", None, b'{"season": 2026.5}', b'{"season": 1, "round": 2']
+              b"{bad", b"[1, 2]", None, b'{"season": 2026.5}', b'{"season": 1, "round": 2',
+              b'{"season": 1} x', b'{"season": 1}], [2', b"{'season': 1}", b'{"driver_id": true, "lap_time": {"a": 1}}',
+              b'{"driver_id": "NaN", "event_timestamp": "NaN"}', b'{"event_timestamp": 1.5e9, "lap_time_ms": 99999999999}']
     df = spark.createDataFrame([(v, None) for v in values], "value binary, timestamp timestamp")
     got = [tuple(r[c] for c in lap_events.EVENT_FIELDS) for r in lap_events.decode_lap_events(df).collect()]
     assert got == [_expected(v) for v in values]
