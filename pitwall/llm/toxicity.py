@@ -70,6 +70,11 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def _document_counts(flat: np.ndarray, sizes: list[int], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each feature, how many documents have it and how many of those are toxic."""
+    return np.bincount(flat, minlength=FEATURES), np.bincount(flat[np.repeat(toxic, sizes)], minlength=FEATURES)
+
+
 def fit_severity(features: list[np.ndarray], grades: np.ndarray, rounds: int = 300, rate: float = 0.3,
                  sparsity: float = 6e-4, least_docs: int = 4, screened: int = 5_000) -> SeverityModel:
     """Fit shared weights and thresholds by proximal AdaGrad on the ordinal likelihood.
@@ -81,13 +86,14 @@ def fit_severity(features: list[np.ndarray], grades: np.ndarray, rounds: int = 3
     levels = int(grades.max(initial=0))
     if not levels or not (grades == 0).any():
         return SeverityModel({}, np.array([40.0]))
-    rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-    columns, names = np.unique(np.concatenate(features), return_inverse=True)
-    slopes = np.abs(np.bincount(names, ((grades > 0) - (grades > 0).mean())[rows]))
-    common = (np.bincount(names) >= least_docs) & (slopes >= np.sort(slopes)[-min(screened, len(slopes))])
-    keep = common[names]
-    rows, names = rows[keep], (np.cumsum(common) - 1)[names[keep]]
-    columns, n = columns[common], len(features)
+    flat, sizes, bad = np.concatenate(features), [len(f) for f in features], grades > 0
+    docs, toxic = _document_counts(flat, sizes, bad)
+    slopes = np.abs(toxic - bad.mean() * docs)
+    common = (docs >= least_docs) & (slopes >= np.sort(slopes)[-screened])
+    keep = common[flat]
+    columns, n = np.flatnonzero(common), len(features)
+    rows = np.repeat(np.arange(n, dtype=np.int32), sizes)[keep]
+    names = (np.cumsum(common) - 1)[flat[keep]]
     w, spread = np.zeros(len(columns)), np.full(len(columns), 1e-8)
     share = np.array([(grades > j).mean() for j in range(levels)]).clip(1e-3, 1 - 1e-3)
     cuts = -np.log(share / (1 - share))
@@ -120,9 +126,7 @@ def split_grades(features: list[np.ndarray], toxic: np.ndarray, many: int = 12)
     """
     if not len(features):
         return toxic.astype(int)
-    flat = np.concatenate(features)
-    docs = np.bincount(flat, minlength=FEATURES)
-    bad = np.bincount(flat, np.repeat(toxic, [len(f) for f in features]), FEATURES)
+    docs, bad = _document_counts(np.concatenate(features), [len(f) for f in features], toxic > 0)
     telling = (docs >= 5) & (bad >= 0.9 * docs)
     hits = np.array([telling[f].sum() for f in features])
     return np.where(toxic > 0, 1 + (hits >= many), 0)
