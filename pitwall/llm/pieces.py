@@ -18,6 +18,7 @@ import os
 import re
 from dataclasses import dataclass, field
 from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,49 @@ MODEL_FILE = "piece_bpe_32k.model"
 CHUNK = 32_768
 FAR = -(1 << 60)
 BYTE_SCORE = -20_000
-CACHED_WORDS = 500_000
+CACHED_WORDS = 350_000
+SLICE = 500
+# Text between places where a new piece must start: before a space or sign that follows a letter or digit, before
+# a space that follows anything else, and around line ends. No piece spans these; superscript 2 counts as a sign.
+UNITS = r"\n| *(?:[^\w \n]|[_²])*[^\W_²]+| *(?:[^\w \n]|[_²])+| +"
+
+
+class _Words(dict):
+    """Ids of words met before, emptied when full so that memory stays bounded."""
+
+    def __init__(self, pieces: Pieces):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        """Search from the word's end, so that the choices can be read off from its start."""
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        pieces, size = self.pieces, len(word)
+        lookup, reach = pieces.table.get, pieces.reach
+        best, ends = [0] * (size + 1), [0] * size
+        for i in range(size - 1, -1, -1):
+            top, end = 2 * FAR, i + 1
+            for j in range(i + 1, min(i + reach, size) + 1):
+                score = lookup(word[i:j])
+                if score is None:
+                    break
+                if score + best[j] > top:
+                    top, end = score + best[j], j
+            if top < FAR // 2 or word[i] not in pieces.scores:
+                spelled = BYTE_SCORE * len(word[i].encode()) + best[i + 1]
+                top, end = (spelled, i + 1) if spelled > top else (top, end)
+            best[i], ends[i] = top, end
+        ids, i = [], 0
+        while i < size:
+            piece = word[i:ends[i]]
+            ids += [pieces.ids[piece]] if piece in pieces.ids else [pieces.byte_ids[b] for b in piece.encode()]
+            i = ends[i]
+        found = self[word] = tuple(ids)
+        return found
+
+
+_IN_USE: dict[int, Pieces] = {}  # one vocabulary object per process, however often it is sent
 
 
 @dataclass
@@ -44,19 +87,17 @@ class Pieces:
     spelled: list[bytes]
     reach: int = 0
     table: dict[str, int] = field(default_factory=dict)
-    cache: dict[str, tuple[int, ...]] = field(default_factory=dict)
 
     def __post_init__(self):
         self.reach = max(map(len, self.ids))
         self.table = {p[:n]: FAR for p in self.ids for n in range(1, len(p))} | self.scores  # every piece and its starts
-        self.units = re.compile(r"\n| *[^ \n]+| +")
+        self.units = re.compile(UNITS)
         self.start = re.compile(r"[^ ] ")
+        self.words = _Words(self)
 
-    def __getstate__(self):
-        return {"ids": self.ids, "scores": self.scores, "byte_ids": self.byte_ids, "spelled": self.spelled}
-
-    def __setstate__(self, state):
-        self.__init__(**state)
+    def __reduce__(self):
+        mark = crc32("\n".join(self.ids).encode())
+        return _received, (mark, self.ids, self.scores, self.byte_ids, self.spelled)
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -110,19 +151,11 @@ class Pieces:
             stop = start
         return ids[::-1]
 
-    def _word(self, unit: str) -> tuple[int, ...]:
-        found = self.cache.get(unit)
-        if found is None:
-            if len(self.cache) >= CACHED_WORDS:
-                self.cache.clear()
-            found = self.cache[unit] = tuple(self.between(unit, 0, len(unit), len(unit)))
-        return found
-
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a whole text. No piece has a space after another character, so words stand alone."""
+        """Ids of a whole text, from those of its words, which stand alone (see :data:`UNITS`)."""
         if not text:
             return np.zeros(0, np.int32)
-        return np.fromiter(chain.from_iterable(map(self._word, self.units.findall(" " + text))), np.int32)
+        return np.fromiter(chain.from_iterable(map(self.words.__getitem__, self.units.findall(" " + text))), np.int32)
 
     def word_starts(self, text: str, end: int) -> tuple[int, int]:
         """First and last place where a new word forces a new piece, beyond any overhang; -1 twice if none."""
@@ -161,7 +194,7 @@ class Pieces:
         first, last = self.word_starts(text, end)
         if first < 0:
             return np.array(self.between(text, enter, end, end + leave), np.int32)
-        middle = map(self._word, self.units.findall(text[first:last]))
+        middle = map(self.words.__getitem__, self.units.findall(text[first:last]))
         return np.fromiter(chain(self.between(text, enter, first, first), chain.from_iterable(middle),
                                  self.between(text, last, end, end + leave)), np.int32)
 
@@ -170,6 +203,19 @@ class Pieces:
         return spell(ids, self.spelled)
 
 
+def _received(mark: int, *parts) -> Pieces:
+    if mark not in _IN_USE:
+        _IN_USE[mark] = Pieces(*parts)
+    return _IN_USE[mark]
+
+
+def _slices(batches):
+    """Arrow batches in small parts, so that a worker never holds the tokens of thousands of texts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE):
+            yield batch.slice(at, SLICE)
+
+
 def spell(ids, spelled: list[bytes]) -> str:
     """The text of piece ids, without the space put before its first word."""
     return b"".join(map(spelled.__getitem__, ids))[1:].decode("utf-8", "replace")
@@ -215,7 +261,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
                         F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
 
     def encode(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [shared.value.encode(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "tokens": pa.array(ids, pa.list_(pa.int32())),
                                               "digest": batch["digest"]})
@@ -234,7 +280,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
                          "leave": pa.array(states[1:], pa.int32())})
 
     def backtrace(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             rows = zip(*(batch[c].to_pylist() for c in ("text", "size", "enter", "leave")))
             yield pa.RecordBatch.from_pydict({
                 "row": batch["row"], "part": batch["part"],
@@ -264,7 +310,7 @@ def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     spelled = pieces.spelled
 
     def decode(batches):
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [spell(row.values.to_numpy().tolist() if row.is_valid else (), spelled) for row in batch["tokens"]]
             yield pa.RecordBatch.from_pydict({**{c: batch[c] for c in ("doc_id", "tokens", "digest")},
                                               "text": pa.array(texts, pa.string())})
