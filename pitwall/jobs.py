@@ -434,6 +434,11 @@ def decode_lap_events(spark: SparkSession, root: str) -> DataFrame:
     return lap_events.decode_lap_events(read_lap_event_records(spark, root))
 
 
+def event_landing_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How late records of the lap feed reach the broker, per partition, to size a watermark."""
+    return lap_events.event_landing_lag(read_lap_event_records(spark, root))
+
+
 def land_lap_event_stream(spark: SparkSession, root: str, lake: str | None = None,
                           bootstrap_servers: str | None = None, once: bool = True) -> DataFrame:
     """Stream the lap feed into ``<lake>/bronze/lap_events/<source id>`` and return the landed rows.

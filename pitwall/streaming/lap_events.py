@@ -8,7 +8,7 @@ output folder form one unit, so a restart resumes without duplicates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -77,6 +77,37 @@ def decode_lap_events(records: DataFrame) -> DataFrame:
     return decoded.select("data.*", "kafka_timestamp", F.current_timestamp().alias("_received_at"))
 
 
+def event_landing_lag(records: DataFrame, bucket: int = 1 << 20) -> DataFrame:
+    """Per topic and partition, how long after its event time each record reached the broker.
+
+    The delays' percentiles say how long a watermark must wait; ``max_behind_ms`` says by how much a record
+    was older than one already read. For that, running maxima are taken within ranges of ``bucket``
+    offsets and carried over from range to range, so no task sorts a whole partition.
+    """
+    feed = ["topic", "partition"]
+    event = F.round(decode_value(F.col("value")).getField("event_timestamp") * 1000).cast("long")
+    timed = records.select(*feed, "offset", event.alias("event_ms"), F.unix_millis("timestamp").alias("broker_ms"))
+    timed = timed.withColumns({"delay": F.col("broker_ms") - F.col("event_ms"),
+                               "range": F.floor(F.col("offset") / bucket)})
+    before = Window.partitionBy(*feed).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (timed.groupBy(*feed, "range").agg(F.max("event_ms").alias("top"))
+               .select(*feed, "range", F.max("top").over(before).alias("carried")))
+    inside = Window.partitionBy(*feed, "range").orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
+    latest = F.greatest(F.max("event_ms").over(inside), F.col("carried"))
+    behind = timed.join(carried, [*feed, "range"]).withColumn("behind", F.greatest(latest - F.col("event_ms"), F.lit(0)))
+
+    def share(p: float, name: str):
+        return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY delay)").cast("long").alias(name)
+
+    measured = F.count("event_ms")
+    return behind.groupBy(*feed).agg(
+        F.count(F.lit(1)).alias("records"), measured.alias("measured"), F.min("delay").alias("min_delay_ms"),
+        share(0.5, "median_delay_ms"), share(0.95, "p95_delay_ms"), share(0.99, "p99_delay_ms"),
+        F.max("delay").alias("max_delay_ms"),
+        F.when(measured > 0, F.coalesce(F.max(F.when(F.col("event_ms").isNotNull(), F.col("behind"))), F.lit(0)))
+        .cast("long").alias("max_behind_ms"))
+
+
 def read_event_stream(spark: SparkSession, source: str, topic: str = "lap_events",
                       bootstrap_servers: str | None = None, max_files_per_trigger: int | None = None,
                       max_offsets_per_trigger: int | None = None) -> DataFrame:

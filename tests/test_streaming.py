@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall import jobs
@@ -100,3 +102,14 @@ def test_landing_job_equals_batch_decode(spark, sf01):
     assert landed.exceptAll(batch).count() == 0 and batch.exceptAll(landed).count() == 0
     again = jobs.land_lap_event_stream(spark, sf01)
     assert again.count() == batch.count()
+
+
+@pytest.mark.parametrize("bucket", [2, 1 << 20])
+def test_landing_lag_by_hand(spark, bucket):
+    # made-up records for the test: event seconds, broker seconds, in the order of their offsets
+    feed = [(10.0, 10.5), (12.0, 12.1), (11.0, 15.0), (None, 16.0), (9.0, 9.0), (13.0, 13.4)]
+    rows = [("laps", 0, i, json.dumps({"event_timestamp": e}).encode(), dt.datetime.fromtimestamp(b, dt.timezone.utc))
+            for i, (e, b) in enumerate(feed)] + [("laps", 1, 0, b"{bad", dt.datetime.fromtimestamp(1, dt.timezone.utc))]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary, timestamp timestamp")
+    found = sorted(map(tuple, lap_events.event_landing_lag(records, bucket).collect()))
+    assert found == [("laps", 0, 6, 5, 0, 400, 4000, 4000, 4000, 3000), ("laps", 1, 1, 0, *[None] * 6)]
