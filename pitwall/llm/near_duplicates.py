@@ -8,15 +8,16 @@ enough of its tokens are in that union. Three steps keep this small without losi
    sets agree in a whole segment. Segment signatures that occur only once in all the data, nearly all of
    them, are sorted out by the coded exchange of :mod:`pitwall.llm.exchange` and never shuffled.
 2. *Groups.* Sets with a signature in common are grouped, at most :data:`GROUP` to a group, and linked
-   inside. One set stands for each cluster found when the groups of a large family meet again, so
-   thousands of near copies shrink to a few sets within a few rounds.
-3. *Matrix.* What is left are signatures shared by different clusters. There, each set of the smaller
-   cluster queries the other clusters, and every link between clusters is found.
+   inside. One set stands for each cluster found when new groups are formed, so thousands of near
+   copies shrink to a few sets within a few rounds.
+3. *Matrix.* What is left are signatures shared by different clusters. Their sets are grouped once more, each
+   queries the groups that hold one of its signatures, and every link between clusters is found.
 """
 
 from __future__ import annotations
 
 import hashlib
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -202,15 +203,29 @@ def _link_group(percent: int):
 
 def _query_group(percent: int):
     def query(queries: pa.Table, members: pa.Table) -> pa.Table:
+        """Links between the clusters of the querying sets and those of a group's members.
+
+        The members' tokens are laid out as one sorted union with their owners, so a query's overlap with
+        the union bounds its overlap with every member, and one count opens all members at once.
+        """
         found = set()
         if queries.num_rows and members.num_rows:
-            group = Cluster(0, np.zeros(0, np.uint64))
-            group.members = [np.frombuffer(t, np.uint64) for t in members["tokens"].to_pylist()]
-            group.union = np.unique(np.concatenate(group.members))
-            to = members["cluster"][0].as_py()
-            for cluster, raw in zip(queries["from"].to_pylist(), queries["tokens"].to_pylist()):
-                if (cluster, to) not in found and group.links(np.frombuffer(raw, np.uint64), percent):
-                    found.add((cluster, to))
+            tokens = [np.frombuffer(t, np.uint64) for t in members["tokens"].to_pylist()]
+            clusters, sizes = members["cluster"].to_pylist(), np.array([len(t) for t in tokens])
+            union, owners = np.concatenate(tokens), np.repeat(np.arange(len(tokens)), sizes)
+            order = np.argsort(union, kind="stable")
+            union, owners = union[order], owners[order]
+            for cluster, raw in zip(queries["cluster"].to_pylist(), queries["tokens"].to_pylist()):
+                asked = np.frombuffer(raw, np.uint64)
+                low, high = np.searchsorted(union, asked), np.searchsorted(union, asked, "right")
+                held = high - low
+                if 100 * np.count_nonzero(held) < percent * len(asked):
+                    continue
+                places = np.repeat(low - np.cumsum(held) + held, held) + np.arange(held.sum())
+                shared = np.bincount(owners[places], minlength=len(tokens))
+                for k in np.flatnonzero(100 * shared >= percent * (sizes + len(asked) - shared)).tolist():
+                    if clusters[k] != cluster:
+                        found.add((cluster, clusters[k]))
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
     return query
 
@@ -221,16 +236,19 @@ def _spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(parts, key).withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
 
 
-def _link_families(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """``set`` and ``cluster`` for all of ``families`` (``set``, ``family``), linked group by group.
+def _link_clusters(sets: DataFrame, shared: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Link similar sets group by group, round by round, until few of them meet anew.
 
-    Families of several groups go on with one set of each cluster, as long as that halves their number;
-    clusters that are still apart afterwards meet in :func:`_cross_links`.
+    In each round a cluster is stood for by one set, and clusters with the same smallest signature, under a
+    hash of the round's own, form a family. Clusters that share most of their signatures so meet soon,
+    and those that share none with another cluster are done. Returns the labels, ``set`` and ``cluster``,
+    and the signatures that different clusters still share: ``signature``, ``set`` and ``cluster``.
     """
-    labels, standing, before = None, families, None
-    while True:
-        grouped = stage_table(_spread(standing, "family"), "grouped")
-        found = stage_table(grouped.join(sets, "set").groupBy("family", "part").applyInArrow(
+    labels, mixed, before = None, shared.withColumn("cluster", F.col("set")), None
+    for turn in count():
+        family = F.min(F.xxhash64("signature", F.lit(turn))).alias("family")
+        families = stage_table(mixed.groupBy(F.col("cluster").alias("set")).agg(family), "families")
+        found = stage_table(_spread(families, "family").join(sets, "set").groupBy("family", "part").applyInArrow(
             _link_group(percent), "set long, cluster long"), "linked")
         if labels is None:
             labels = found
@@ -238,31 +256,34 @@ def _link_families(sets: DataFrame, families: DataFrame, percent: int) -> DataFr
             turned = found.select(F.col("set").alias("cluster"), F.col("cluster").alias("new"))
             labels = stage_table(labels.join(turned, "cluster", "left")
                                  .select("set", F.coalesce("new", "cluster").alias("cluster")), "labels")
-        heads = found.where("set = cluster").select("set")
-        standing = stage_table(grouped.where("parts > 1").select("set", "family").join(heads, "set", "left_semi"), "heads")
-        size = standing.count()
-        if not size or before is not None and 2 * size > before:
-            return labels
-        before = size
-
-
-def _cross_links(sets: DataFrame, shared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between clusters, from all signatures that more than one cluster has."""
-    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    known = shared.join(labels.join(sizes, "cluster"), "set")
-    columns = known.groupBy("signature", "cluster").agg(F.first("size").alias("size"))
-    mixed = columns.groupBy("signature").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("signature")
-    rows = stage_table(known.join(mixed, "signature", "left_semi"), "mixed")
-    matrix = rows.select("signature", F.col("cluster").alias("to"), F.col("size").alias("to_size")).distinct()
-    smaller = (F.col("size") < F.col("to_size")) | ((F.col("size") == F.col("to_size")) & (F.col("cluster") < F.col("to")))
-    queries = (rows.join(matrix, "signature").where(smaller)
-               .select("set", F.col("cluster").alias("from"), "to").distinct())
-    members = stage_table(_spread(labels.join(queries.select(F.col("to").alias("cluster")).distinct(), "cluster"), "cluster")
-                          .join(sets, "set").select("cluster", "part", "parts", "tokens"), "members")
-    parts = members.select(F.col("cluster").alias("to"), "part").distinct()
-    asked = stage_table(queries.join(parts, "to").join(sets, "set").select("to", "part", "from", "tokens"), "queries")
-    return asked.groupBy("to", "part").cogroup(members.groupBy("cluster", "part")).applyInArrow(
-        _query_group(percent), "a long, b long")
+        known = shared.join(labels, "set")
+        apart = (known.groupBy("signature").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"))
+                 .where("low < high").select("signature"))
+        mixed = stage_table(known.join(apart, "signature", "left_semi").select("signature", "set", "cluster"), "mixed")
+        left = mixed.select("cluster").distinct().count()
+        if not left or before is not None and left > 0.8 * before:
+            return labels, mixed
+        before = left
+
+
+def _cross_links(sets: DataFrame, mixed: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between clusters, from all signatures that more than one cluster has.
+
+    Sets are grouped by the most common signature they have, which keeps large families of similar sets in few
+    groups. The token-group matrix tells which groups hold a signature; a set queries each of those once,
+    its own group and later ones only, since earlier ones query its group.
+    """
+    common = mixed.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
+    families = stage_table(mixed.join(common, "signature").groupBy("set", "cluster").agg(
+        F.max_by("signature", F.struct("n", "signature")).alias("family")), "families")
+    grouped = stage_table(_spread(families, "family").select(
+        "set", "cluster", F.xxhash64("family", "part").alias("group")), "grouped")
+    rows = mixed.select("signature", "set").join(grouped, "set")
+    matrix = rows.select("signature", F.col("group").alias("to")).distinct()
+    queries = rows.join(matrix, "signature").where(F.col("group") <= F.col("to")).select("set", "cluster", "to").distinct()
+    asked = stage_table(queries.join(sets, "set").select("to", "cluster", "tokens"), "queries")
+    members = stage_table(grouped.join(sets, "set").select("group", "cluster", "tokens"), "members")
+    return asked.groupBy("to").cogroup(members.groupBy("group")).applyInArrow(_query_group(percent), "a long, b long")
 
 
 def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -281,8 +302,8 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     several = (shared.groupBy("signature").agg(F.min("set").alias("low"), F.max("set").alias("high"))
                .where("low < high").select("signature"))
     shared = stage_table(shared.join(several, "signature", "left_semi").distinct(), "shared_sets")
-    families = stage_table(shared.groupBy("set").agg(F.min("signature").alias("family")), "families")
-    wanted = rows.where("doc_id is not null").join(families, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    involved = shared.select("set").distinct()
+    wanted = rows.where("doc_id is not null").join(involved, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     sources = stage_table(wanted.select("doc_id"), "sources")
 
     def tokens(batches):
@@ -294,8 +315,8 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     sets = stage_table(keep_possible(texts, F.col("doc_id"), sources).join(sources, "doc_id", "left_semi")
                        .select("text").mapInArrow(tokens, "set long, tokens binary").dropDuplicates(["set"]), "sets")
-    labels = _link_families(sets, families, percent)
-    merged = components(_cross_links(sets, shared, labels, percent))
+    labels, mixed = _link_clusters(sets, shared, percent)
+    merged = components(_cross_links(sets, mixed, percent))
     roots = (labels.join(merged.withColumnRenamed("node", "cluster"), "cluster", "left")
              .select("set", F.coalesce("root", "cluster").alias("root")))
     placed = stage_table(rows.join(roots, "set", "left").select("doc_id", "n", F.coalesce("root", "set").alias("root")),
