@@ -75,13 +75,14 @@ def _document_counts(flat: np.ndarray, sizes: list[int], toxic: np.ndarray) -> t
     return np.bincount(flat, minlength=FEATURES), np.bincount(flat[np.repeat(toxic, sizes)], minlength=FEATURES)
 
 
-def fit_severity(features: list[np.ndarray], grades: np.ndarray, rounds: int = 300, rate: float = 0.3,
-                 sparsity: float = 6e-4, least_docs: int = 4, screened: int = 5_000) -> SeverityModel:
+def fit_severity(features: list[np.ndarray], grades: np.ndarray, rounds: int = 450, rate: float = 0.3,
+                 sparsity: float = 6e-4, least_docs: int = 4, screened: int = 5_000,
+                 free: int = 50) -> SeverityModel:
     """Fit shared weights and thresholds by proximal AdaGrad on the ordinal likelihood.
 
     ``features`` holds each document's distinct feature ids. Those with the ``screened`` steepest
-    slopes at the start are fitted; the L1 penalty of the first half leaves only telling ones, whose
-    weights then grow without it. With fewer than two grades present nothing can be learnt: every score is grade 0.
+    slopes at the start are fitted; the L1 penalty leaves only telling ones, whose weights
+    then grow without it for the last ``free`` rounds. With fewer than two grades present nothing can be learnt: every score is grade 0.
     """
     levels = int(grades.max(initial=0))
     if not levels or not (grades == 0).any():
@@ -106,7 +107,7 @@ def fit_severity(features: list[np.ndarray], grades: np.ndarray, rounds: int = 3
         slope = np.bincount(names, (1 - upper - lower)[rows], len(w)) / n
         spread += slope**2
         step = rate / np.sqrt(spread)
-        if turn < rounds // 2:
+        if turn < rounds - free:
             w -= step * slope
             w = np.sign(w) * np.maximum(np.abs(w) - step * sparsity, 0)
         else:
