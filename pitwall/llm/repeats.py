@@ -264,7 +264,8 @@ def remove_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     packets = stage_table(_bytes(docs).mapInArrow(_pack, _PACKET), "packets")
     marked = stage_table(mark_repeated(packets.select("packet", "ids", "digests", "counts", "keys")).drop("packet", "keys")
-                         .mapInArrow(_repeated_anchors, "doc_id long, digest long, mask binary, repeats int"), "marked")
+                         .mapInArrow(_repeated_anchors, "doc_id long, digest long, mask binary, repeats int")
+                         .dropDuplicates(["doc_id", "digest"]), "marked")
     repeats = marked.agg(F.sum("repeats")).first()[0] or 0
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), repeats // SHARD_REGIONS + 1)
     regions = (_with_texts(docs, marked).sortWithinPartitions("doc_id", "digest")

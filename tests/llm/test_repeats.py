@@ -58,6 +58,13 @@ def test_removed_bytes_are_those_found_by_hand(spark, monkeypatch, batch):
     assert left == {r.doc_id: r.kept_sha256 for r in report.where("n_removed > 0").collect()}
 
 
+def test_a_repeated_row_keeps_a_text_that_no_other_document_has(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(1, text), (1, text), (None, text[::-1]), (None, text[::-1]), (2, "another text")]
+    report, kept = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert [r.n_removed for r in report.collect()] == [0] * 5 and kept.count() == 0
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string"))[0].count() == 0
 
