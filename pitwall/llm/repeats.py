@@ -4,7 +4,9 @@ A byte goes if a string of :data:`LENGTH` bytes that covers it also starts earli
 strings at once is out of reach, so each window of that length is filed under its anchor, the 32-byte
 gram with the smallest hash in it: equal windows have equal anchors. Anchors that occur only once in all
 the data are sorted out by the coded exchange of :mod:`pitwall.llm.exchange`; only the surroundings of
-the others are shuffled, to a shard that the anchor decides.
+the others are shuffled, to a shard that the anchor decides. An anchor with more surroundings than a shard
+should hold, such as a footer line below differing texts, is not filed as a whole: each of its windows goes
+to a shard that the window's own bytes decide, where equal ones meet as well.
 
 Within a shard, batches come in document order. Each gets a suffix array, cut off at the match length,
 and is scanned against the arrays of earlier batches for long matches; then it joins them, and arrays
@@ -31,6 +33,7 @@ LENGTH = 100
 GRAM = 32
 BATCH = 4_096
 SHARD_REGIONS = 8_000
+LEAST_COMMON = 100
 PACKET_KEYS = 500_000
 PACKET_ROWS = 20_000
 REMEMBERED = 100_000
@@ -137,16 +140,49 @@ def _repeated_anchors(batches):
                                               "mask": pa.array(masks, pa.binary()), "repeats": pa.array(sums, pa.int32())})
 
 
+def _frequent(least: int):
+    """Anchors that a packet holds at least ``least`` times."""
+    def frequent(batches):
+        for batch in batches:
+            for keys in batch["keys"].to_pylist():
+                found, n = np.unique(np.frombuffer(keys, np.int64), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"anchor": pa.array(found[n >= least]), "n": pa.array(n[n >= least])})
+    return frequent
+
+
+def common_anchors(packets: DataFrame, limit: int) -> dict[int, int]:
+    """All anchors that occur at least ``limit`` times, some that occur half as often, and about how often.
+
+    A packet tells only of anchors that it holds more often than half the limit's even share. What all packets
+    leave out of one anchor is then less than half the limit.
+    """
+    least = limit // (2 * max(packets.count(), 1)) + 1
+    counts = packets.select("keys").mapInArrow(_frequent(least), "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    return {anchor % (1 << 64): n for anchor, n in counts.where(F.col("n") >= limit / 2).collect()}
+
+
 _REGION = "shard int, doc_id long, digest long, start int, region binary, stop int"
 
 
-def _regions(shards: int):
+def _unmet(met: set[bytes], piece: bytes) -> bool:
+    """Whether a piece of text is new to the task, which remembers it from now on."""
+    if piece in met:
+        return False
+    if len(met) >= REMEMBERED:
+        met.clear()
+    met.add(piece)
+    return True
+
+
+def _regions(shards: int, common: frozenset[int]):
     """The bytes under each repeated anchor. A region the task has met before needs no shipping: it is covered.
 
     Documents come in order, so the one met before is the earlier one; this folds hot passages and copies.
+    Regions of ``common`` anchors are taken apart into their windows.
     """
     def regions(batches):
         met: set[bytes] = set()
+        met_windows: set[bytes] = set()
         for batch in batches:
             rows = []
             for doc_id, digest, text, mask in zip(*(batch[c].to_pylist() for c in ("doc_id", "digest", "text", "mask"))):
@@ -154,12 +190,16 @@ def _regions(shards: int):
                 chosen = np.flatnonzero(np.unpackbits(np.frombuffer(mask, np.uint8), count=len(hashes)))
                 for key, a, b in zip(*(x[chosen].tolist() for x in (hashes, first, last))):
                     region = text[a:b + LENGTH]
-                    known = region in met
-                    if not known:
-                        if len(met) >= REMEMBERED:
-                            met.clear()
-                        met.add(region)
-                    rows.append(((a if known else key) % shards, doc_id, digest, a, None if known else region, b + LENGTH))
+                    if not _unmet(met, region):
+                        rows.append((digest % shards, doc_id, digest, a, None, b + LENGTH))
+                    elif key not in common:
+                        rows.append((key % shards, doc_id, digest, a, region, b + LENGTH))
+                    else:
+                        for at in range(a, b + 1):
+                            window = text[at:at + LENGTH]
+                            new = _unmet(met_windows, window)
+                            rows.append(((_digest(window) if new else digest) % shards, doc_id, digest, at,
+                                         window if new else None, at + LENGTH))
             columns = zip(*rows) if rows else [[]] * 6
             types = (pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
@@ -267,9 +307,11 @@ def remove_repeats(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                          .mapInArrow(_repeated_anchors, "doc_id long, digest long, mask binary, repeats int")
                          .dropDuplicates(["doc_id", "digest"]), "marked")
     repeats = marked.agg(F.sum("repeats")).first()[0] or 0
-    shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), repeats // SHARD_REGIONS + 1)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    common = common_anchors(packets, max(LEAST_COMMON, min(SHARD_REGIONS, repeats // parts)))
+    shards = max(parts, (repeats + 2 * sum(common.values())) // SHARD_REGIONS + 1)
     regions = (_with_texts(docs, marked).sortWithinPartitions("doc_id", "digest")
-               .select("doc_id", "digest", "text", "mask").mapInArrow(_regions(shards), _REGION))
+               .select("doc_id", "digest", "text", "mask").mapInArrow(_regions(shards, frozenset(common)), _REGION))
     ranges = stage_table(regions.groupBy("shard").applyInArrow(_resolve, "doc_id long, digest long, start int, stop int"),
                          "ranges")
     covered = ranges.groupBy("doc_id", "digest").agg(F.collect_list("start").alias("starts"),

@@ -46,9 +46,11 @@ def corpus(seed):
     return rows
 
 
-@pytest.mark.parametrize("batch", [4096, 7])
-def test_removed_bytes_are_those_found_by_hand(spark, monkeypatch, batch):
+@pytest.mark.parametrize(("batch", "common"), [(4096, 100), (7, 100), (4096, 2)])
+def test_removed_bytes_are_those_found_by_hand(spark, monkeypatch, batch, common):
     monkeypatch.setattr(module, "BATCH", batch)
+    monkeypatch.setattr(module, "LEAST_COMMON", common)
+    monkeypatch.setattr(module, "SHARD_REGIONS", 8_000 if common == 100 else common)
     rows = corpus(batch)
     docs = spark.createDataFrame(rows, "doc_id long, text string, digest string").repartition(5)
     report, kept = remove_repeats(docs)
@@ -65,6 +67,23 @@ def test_a_repeated_row_keeps_a_text_that_no_other_document_has(spark):
     assert [r.n_removed for r in report.collect()] == [0] * 5 and kept.count() == 0
 
 
+def test_a_common_line_between_differing_texts_is_spread_over_the_shards(spark, monkeypatch):
+    whole = module._resolve
+
+    def resolve(table):
+        windows = sum(len(region) - LENGTH + 1 for region in table["region"].to_pylist() if region)
+        if windows > 20_000:
+            raise ValueError(f"{windows} windows in one shard")
+        return whole(table)
+
+    monkeypatch.setattr(module, "_resolve", resolve)
+    rng = random.Random(8)
+    text = lambda: "".join(rng.choices("abcdefgh ", k=90))
+    rows = [(i, f"{text()} All rights reserved by the makers of this page. {text()}") for i in range(2_500)]
+    report, _ = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert report.agg({"n_removed": "sum"}).first()[0] == 0
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string"))[0].count() == 0
 
