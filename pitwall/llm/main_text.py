@@ -39,6 +39,13 @@ NAMES = re.compile(
     r"dialog|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|notifications?|alert|"
     r"pager|pagination|popup|promos?|promoted|related|replies|reply|respond|search|share|sharing|sidebar|signup|skip|"
     r"social|sponsor|sponsored|subscribe|tags|toc|toolbar|widget|complementary)(?:$|[\s_-]|\d)", re.I)
+# Names of page wrappers that only tell which parts the page has, and those that may mean a part or its wrapper.
+LAYOUT = re.compile(r"(?:^|(?<=\s))(?:\S*[_-])?(?:has|no|with|without)[_-]\S*", re.I)
+PARTS = re.compile(
+    r"(?:^|(?<=\s))(?:\S+[_-](?:ads?|banner|footer|menu|nav|navbar|navigation|sidebar|toc|toolbar)(?:[_-]\S*)?|"
+    r"(?:ads?|banner|footer|menu|nav|navbar|navigation|sidebar|toc|toolbar)[_-]\S+)(?=\s|$)", re.I)
+# How surely an element is furniture: an article ends the first mark for what is in it, a main element the second too.
+MAYBE, SURE, UNSHOWN = 1, 2, 3
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 MEASURES = ("words", "link_density", "words_before", "links_before", "words_after", "links_after", "furniture",
@@ -55,24 +62,26 @@ class Block:
         self.furniture, self.article, self.main = furniture, article, main
 
 
-def _says(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether a tag marks furniture, and whether it marks labelled main text."""
-    furniture, main = name in FURNITURE and not (name == "header" and in_article), False
+def _says(name: str, attributes: str, in_article: bool) -> tuple[int, bool]:
+    """How surely a tag marks furniture, 0 if not at all, and whether it marks labelled main text."""
+    furniture, main = SURE * (name in FURNITURE and not (name == "header" and in_article)), False
     for key, value in ATTRIBUTE.findall(attributes) if attributes.strip() else ():
         key, value = key.lower(), value.strip("\"'")
         main |= key == "data-main"
-        if key in ("class", "id", "role"):
-            furniture |= name not in ("body", "html", "article", "main") and bool(NAMES.search(value))
-        furniture |= key == "hidden" or (key == "aria-hidden" and value == "true") or (
-            key == "style" and bool(HIDDEN.search(value)))
+        if key in ("class", "id", "role") and name not in ("body", "html", "article", "main"):
+            value = LAYOUT.sub("", value)
+            if NAMES.search(value):
+                furniture = max(furniture, SURE if NAMES.search(PARTS.sub("", value)) else MAYBE)
+        if key == "hidden" or (key == "aria-hidden" and value == "true") or (key == "style" and HIDDEN.search(value)):
+            furniture = UNSHOWN
     return furniture, main
 
 
 def read_blocks(page: str) -> list[Block]:
     """The page's text blocks in order, white space joined and character references decoded."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool, bool, bool]] = []  # open elements: name, furniture, article, labelled main
-    furniture = article = main = False
+    stack: list[tuple[str, int, bool, bool]] = []  # open elements: name, furniture, article, labelled main
+    furniture, article, main = 0, False, False
     buffer: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -80,7 +89,7 @@ def read_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(buffer)).split())
         if text:
-            blocks.append(Block(text, linked, furniture, article, main))
+            blocks.append(Block(text, linked, furniture > 0, article, main))
         buffer.clear()
         linked = 0
 
@@ -117,13 +126,15 @@ def read_blocks(page: str) -> list[Block]:
         elif name != "p" or match[3].strip():
             if name in ("p", "li", "tr", "td", "th", "dt", "dd") and stack and stack[-1][0] == name:
                 stack.pop()
-            _, f, a, m = stack[-1] if stack else ("", False, False, False)
+            _, f, a, m = stack[-1] if stack else ("", 0, False, False)
             marks, labelled = _says(name, match[3], a)
-            stack.append((name, f or marks, a or name in ("article", "main"), m or labelled))
+            if f <= {"article": MAYBE, "main": SURE}.get(name, 0):
+                f = 0
+            stack.append((name, max(f, marks), a or name in ("article", "main"), m or labelled))
         elif stack and stack[-1][0] == "p":
             stack.pop()
         in_link = False
-        _, furniture, article, main = stack[-1] if stack else ("", False, False, False)
+        _, furniture, article, main = stack[-1] if stack else ("", 0, False, False)
     add(page[at:])
     end_block()
     return blocks

@@ -24,6 +24,20 @@ def test_only_the_article_is_left():
                                "Café €5 each")
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "page with-nav", "content-sidebar-wrap"])
+@pytest.mark.parametrize("element", ["article", "main"])
+def test_a_wrapper_named_after_its_layout_keeps_its_article(name, element):
+    page = PAGE.replace("<article>", f'<div class="{name}"><{element}>').replace("</article>", f"</{element}></div>")
+    assert main_text(page) == main_text(PAGE)
+
+
+def test_articles_inside_real_furniture_go():
+    comment = "<article><p>I read all of this and I must say that I do not agree with a word of it.</p></article>"
+    page = PAGE.replace("<footer>", f'<div class="comments-area">{comment}</div><div class="sidebar">{comment}</div>'
+                        f'<div style="display:none"><main>{comment}</main></div><footer>')
+    assert main_text(page) == main_text(PAGE)
+
+
 def test_menus_go_even_if_no_tag_or_name_tells_them():
     links = "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(9))
     page = f"<div><ul>{links}</ul></div><div><p>{'many words in a row '*12}</p><p>{'and then some more '*9}</p></div>"
