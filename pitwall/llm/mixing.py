@@ -1,9 +1,10 @@
 """Mixing domains to target weights with soft membership.
 
 A classifier trained on labelled rows gives every document its posterior share of each domain, so a
-text half German and half English counts for both. Nonnegative document rates are then fitted by
-distributed projected-gradient least squares, until the expected tokens of each domain match its
-target. A document's rate is how often it should be read; whole copies are drawn from it by hash.
+text half German and half English counts for both. Document rates are then fitted by distributed
+projected-gradient least squares, until the expected tokens of each domain match its target. Gradients are scaled by how much the domains' texts
+overlap, so that rare domains converge as fast as large ones. A document's rate is how often it should be
+read; whole copies are drawn from it by hash.
 
 A pass over the data sends back one number per domain. The rates themselves are never stored: every
 task replays the short list of past gradients, so a lost executor costs nothing but its tasks.
@@ -99,11 +100,11 @@ def train_domains(docs: DataFrame, label: str, rows: int = TRAIN_ROWS) -> Domain
     return DomainModel(names, np.log(shares).T.copy(), prior)
 
 
-def _rates(shares: np.ndarray, history: list[tuple[np.ndarray, float]]) -> tuple[np.ndarray, np.ndarray]:
+def _rates(shares: np.ndarray, history: list[tuple[np.ndarray, float, float]]) -> tuple[np.ndarray, np.ndarray]:
     """Replay the projected steps: the current rates and the look-ahead point of the next gradient."""
     rate = ahead = np.ones(len(shares))
-    for gradient, momentum in history:
-        new = np.maximum(0.0, ahead - shares @ gradient)
+    for gradient, momentum, least in history:
+        new = np.maximum(least, ahead - shares @ gradient)
         ahead, rate = new + momentum * (new - rate), new
     return rate, ahead
 
@@ -127,27 +128,50 @@ def _totals(members: DataFrame, domains: int, history) -> np.ndarray:
     return np.array([found.get(k, 0.0) for k in range(2 * domains)])
 
 
+def _overlaps(members: DataFrame, domains: int) -> np.ndarray:
+    """Tokens that each pair of domains has in common, by the product of their shares; rows sum to a domain's tokens."""
+    def add(batches):
+        total = np.zeros((domains, domains))
+        for batch in batches:
+            shares = _matrix(batch["shares"], domains)
+            total += (shares.T * np.asarray(batch["n_tokens"], float)) @ shares
+        yield pa.RecordBatch.from_pydict({"k": pa.array(range(domains**2), pa.int32()), "v": pa.array(total.ravel())})
+
+    sums = members.select("n_tokens", "shares").mapInArrow(add, "k int, v double").groupBy("k").agg(F.sum("v")).collect()
+    found = dict(map(tuple, sums))
+    return np.array([found.get(k, 0.0) for k in range(domains**2)]).reshape(domains, domains)
+
+
 def fit_rates(members: DataFrame, weights: np.ndarray, rounds: int = 60, tolerance: float = TOLERANCE):
-    """Fit document rates so that each domain's expected tokens reach its target; returns the gradients to replay.
+    """Fit document rates so that each domain's expected tokens reach its target; returns the steps to replay.
 
-    The targets keep ``weights``' proportions at the smallest size at which no domain shrinks. Steps are
-    scaled by the documents' lengths, so documents of one domain get the same rate however long they are.
+    The targets keep ``weights``' proportions at the smallest size at which no domain shrinks. Only the tokens
+    of a domain without weight become as few as the others' targets allow.
+    Targets out of reach, such as most tokens for a domain that occurs in mixed texts only, are an error.
     """
-    domains = len(weights)
-    now = _totals(members, domains, [])[:domains]
+    domains, wanted = len(weights), weights > 0
+    overlaps = _overlaps(members, domains)
+    now = overlaps.sum(axis=1)
     if now.sum() <= 0:
         return []
-    target = weights * (now / weights).max()
-    history: list[tuple[np.ndarray, float]] = []
-    step, pace = 1 / now.max(), 1.0
-    for _ in range(rounds):
-        totals = _totals(members, domains, history)
-        if (np.abs(totals[domains:] - target) <= tolerance * target).all():
-            break
-        following = (1 + np.sqrt(1 + 4 * pace**2)) / 2
-        history.append((step * (totals[:domains] - target), (pace - 1) / following))
-        pace = following
-    return history
+    scale, least = np.linalg.pinv(overlaps, hermitian=True), 0.0
+    size, lowest = (now[wanted] / weights[wanted]).max(), (scale @ weights).min()
+    if least and lowest > 0:
+        size = max(size, min(1 / lowest, 2 * size))
+    for _ in range(6):
+        target, history, pace, before = weights * size, [], 1.0, now
+        for _ in range(rounds):
+            totals = _totals(members, domains, history)
+            ahead, reached = totals[:domains], totals[domains:]
+            idle = np.abs(reached - before)[~wanted] <= tolerance / 10 * now.sum()
+            if (np.abs(reached - target)[wanted] <= tolerance * target[wanted]).all() and idle.all() and (history or least):
+                return history
+            following = (1 + np.sqrt(1 + 4 * pace**2)) / 2
+            history.append((scale @ (ahead - target), (pace - 1) / following, least))
+            pace, before = following, reached
+        size *= 2
+    raise ValueError(f"no document rates reach the target shares {weights.round(6).tolist()}; the nearest tokens by domain "
+                     f"are {reached.round().tolist()}")
 
 
 def smoothed_weights(now: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarray:
@@ -184,8 +208,8 @@ def choose_weights(members: DataFrame, model: DomainModel, weights: dict[str, fl
     """Target shares in the model's order: as given, or the present shares smoothed."""
     if weights is None:
         return smoothed_weights(_totals(members, len(model.names), [])[:len(model.names)])
-    given = np.maximum([weights.get(n, 0.0) for n in model.names], 1e-6)
-    return given / given.sum()
+    given = np.array([weights.get(n, 0.0) for n in model.names], float)
+    return given / given.sum() if given.any() else np.full(len(given), 1 / len(given))
 
 
 def rate_documents(docs: DataFrame, label: str = "lang", weights: dict[str, float] | None = None) -> DataFrame:
@@ -215,7 +239,7 @@ def rate_documents(docs: DataFrame, label: str = "lang", weights: dict[str, floa
 def mix_documents(docs: DataFrame, label: str = "lang", weights: dict[str, float] | None = None) -> DataFrame:
     """``docs`` with every row repeated as often as its rate says; columns unchanged.
 
-    Targets are set so that no domain shrinks, so by default no document is lost.
+    No document is lost unless ``weights`` lacks its domain.
     """
     model = train_domains(docs, label)
     members = find_members(docs, model)

@@ -7,7 +7,9 @@ import random
 import numpy as np
 import pytest
 
-from pitwall.llm.mixing import mix_documents, rate_documents, train_domains
+from pitwall.llm.mixing import (
+    _rates, fit_rates, mix_documents, rate_documents, smoothed_weights, train_domains,
+)
 
 WORDS = {"en": "the house stands quietly near our river".split(), "de": "das haus steht ruhig am fluss bei uns".split(),
          "fr": "cette maison est tranquille au bord de eau".split()}
@@ -49,6 +51,31 @@ def test_rows_are_repeated_and_none_is_lost(docs):
     assert set(ids) == set(range(900)) and len(ids) > 900
 
 
+def members_of(spark, counts):
+    """Documents of 100 tokens: so many for each tuple of domain shares."""
+    rows = [(100, [float(s) for s in shares]) for shares, n in counts.items() for _ in range(n)]
+    return spark.createDataFrame(rows, "n_tokens long, shares array<double>").coalesce(2), np.array([s for _, s in rows])
+
+
+def test_a_rare_domain_reaches_its_target(spark):
+    members, shares = members_of(spark, {(1, 0, 0): 9700, (0, 1, 0): 290, (0, 0, 1): 10})
+    weights = smoothed_weights(shares.sum(axis=0))
+    totals = _rates(shares, fit_rates(members, weights))[0] @ shares
+    assert np.allclose(totals / totals.sum(), weights, rtol=0.005)
+
+
+def test_targets_out_of_reach_are_an_error(spark):
+    members, _ = members_of(spark, {(1, 0): 90, (0.5, 0.5): 10})
+    with pytest.raises(ValueError, match="no document rates"):
+        fit_rates(members, np.array([0.2, 0.8]), rounds=3)
+
+
+def test_a_domain_without_weight_shrinks(docs):
+    rows = rate_documents(docs, "lang", {"en": 0.5, "de": 0.5}).collect()
+    totals = {d: sum(r.rate * r.n_tokens * r.shares[d] for r in rows) for d in WORDS}
+    assert totals["fr"] < 0.02 * totals["en"] and abs(totals["en"] / totals["de"] - 1) < 0.01
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "en"), (2, "", None), (None, "the house", "en"), (4, "das haus " * 50_000, "de"), (5, "a", None),
             (5, "a", None)]
