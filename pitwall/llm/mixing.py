@@ -2,7 +2,8 @@
 
 A classifier trained on labelled rows gives every document its posterior share of each domain, so a
 text half German and half English counts for both. Document rates are then fitted by distributed
-projected-gradient least squares, until the expected tokens of each domain match its target. Gradients are scaled by how much the domains' texts
+projected-gradient least squares, until the expected tokens of each domain match its target; they stay at
+1 or more unless a domain is meant to shrink. Gradients are scaled by how much the domains' texts
 overlap, so that rare domains converge as fast as large ones. A document's rate is how often it should be
 read; whole copies are drawn from it by hash.
 
@@ -145,8 +146,8 @@ def _overlaps(members: DataFrame, domains: int) -> np.ndarray:
 def fit_rates(members: DataFrame, weights: np.ndarray, rounds: int = 60, tolerance: float = TOLERANCE):
     """Fit document rates so that each domain's expected tokens reach its target; returns the steps to replay.
 
-    The targets keep ``weights``' proportions at the smallest size at which no domain shrinks. Only the tokens
-    of a domain without weight become as few as the others' targets allow.
+    The targets keep ``weights``' proportions at a size at which every document has a rate of 1 or more. Only if
+    a domain has no weight may rates fall below 1; its tokens then become as few as the others' targets allow.
     Targets out of reach, such as most tokens for a domain that occurs in mixed texts only, are an error.
     """
     domains, wanted = len(weights), weights > 0
@@ -154,7 +155,7 @@ def fit_rates(members: DataFrame, weights: np.ndarray, rounds: int = 60, toleran
     now = overlaps.sum(axis=1)
     if now.sum() <= 0:
         return []
-    scale, least = np.linalg.pinv(overlaps, hermitian=True), 0.0
+    scale, least = np.linalg.pinv(overlaps, hermitian=True), float(wanted.all())
     size, lowest = (now[wanted] / weights[wanted]).max(), (scale @ weights).min()
     if least and lowest > 0:
         size = max(size, min(1 / lowest, 2 * size))
@@ -181,8 +182,8 @@ def smoothed_weights(now: np.ndarray, smoothing: float = SMOOTHING) -> np.ndarra
 
 
 def _copies(rates: np.ndarray, draws) -> np.ndarray:
-    """Rates rounded up or down by a random number; one that misses 1 by the fit's tolerance only is 1."""
-    return np.floor(rates + np.asarray(draws) + 2 * TOLERANCE).astype(np.int32)
+    """Rates rounded up or down by a random number from 0 to 1, so a rate of 1 or more gives a copy at least."""
+    return np.floor(rates + np.asarray(draws)).astype(np.int32)
 
 
 def _drawn(docs: DataFrame) -> DataFrame:

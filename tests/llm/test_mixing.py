@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from pitwall.llm.mixing import (
-    _rates, fit_rates, mix_documents, rate_documents, smoothed_weights, train_domains,
+    _copies, _rates, fit_rates, mix_documents, rate_documents, smoothed_weights, train_domains,
 )
 
 WORDS = {"en": "the house stands quietly near our river".split(), "de": "das haus steht ruhig am fluss bei uns".split(),
@@ -64,6 +64,14 @@ def test_a_rare_domain_reaches_its_target(spark):
     assert np.allclose(totals / totals.sum(), weights, rtol=0.005)
 
 
+def test_mixed_texts_cost_no_document_of_the_large_domain(spark):
+    members, shares = members_of(spark, {(1, 0): 850, (0.5, 0.5): 100, (0, 1): 50})
+    weights = smoothed_weights(shares.sum(axis=0))
+    rates = _rates(shares, fit_rates(members, weights))[0]
+    assert _copies(rates, np.zeros(len(rates))).min() == 1
+    assert np.allclose(rates @ shares / (rates @ shares).sum(), weights, rtol=0.005)
+
+
 def test_targets_out_of_reach_are_an_error(spark):
     members, _ = members_of(spark, {(1, 0): 90, (0.5, 0.5): 10})
     with pytest.raises(ValueError, match="no document rates"):
