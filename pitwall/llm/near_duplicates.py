@@ -36,7 +36,7 @@ PACKET_KEYS = 500_000
 PACKET_ROWS = 20_000
 CACHED_WORDS = 250_000
 EMPTY_SEGMENTS = 1
-_PACKET = "packet long, ids array<long>, sizes array<int>, sets array<long>, counts array<int>, keys binary"
+_PACKET = "packet long, ids array<long>, digests array<long>, sizes array<int>, sets array<long>, counts array<int>, keys binary"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -113,29 +113,29 @@ def _pack(width: int, percent: int):
     def pack(batches):
         shingler, signatures = Shingler(width), Signatures(percent)
         part, made, signed_keys = TaskContext.get().partitionId(), 0, 0
-        ids, sizes, sets, counts, keys, seen = [], [], [], [], [], set()
+        ids, digests, sizes, sets, counts, keys, seen = [], [], [], [], [], [], set()
 
         def packet():
             return pa.RecordBatch.from_pydict({
                 "packet": pa.array([(part << 32) + made], pa.int64()), "ids": pa.array([ids], pa.list_(pa.int64())),
-                "sizes": pa.array([sizes], pa.list_(pa.int32())), "sets": pa.array([sets], pa.list_(pa.int64())),
+                "digests": pa.array([digests], pa.list_(pa.int64())), "sizes": pa.array([sizes], pa.list_(pa.int32())), "sets": pa.array([sets], pa.list_(pa.int64())),
                 "counts": pa.array([counts], pa.list_(pa.int32())),
                 "keys": pa.array([b"".join(keys)], pa.binary())})
 
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for doc_id, digest, text in zip(*(batch[c].to_pylist() for c in ("doc_id", "digest", "text"))):
                 tokens = shingler.tokens(text)
                 name = set_key(tokens)
                 signed = signatures.sign(tokens) if name not in seen else np.zeros(0, np.uint64)
                 seen.add(name)
-                for column, value in ((ids, doc_id), (sizes, len(tokens)), (sets, name), (counts, len(signed)),
-                                      (keys, signed.tobytes())):
+                for column, value in ((ids, doc_id), (digests, digest), (sizes, len(tokens)), (sets, name),
+                                      (counts, len(signed)), (keys, signed.tobytes())):
                     column.append(value)
                 signed_keys += len(signed)
                 if signed_keys > PACKET_KEYS or len(ids) >= PACKET_ROWS:
                     yield packet()
                     made, signed_keys = made + 1, 0
-                    for column in (ids, sizes, sets, counts, keys, seen):
+                    for column in (ids, digests, sizes, sets, counts, keys, seen):
                         column.clear()
         if ids:
             yield packet()
@@ -144,7 +144,8 @@ def _pack(width: int, percent: int):
 
 def _unpack_documents(batches):
     for batch in batches:
-        yield pa.RecordBatch.from_pydict({"doc_id": batch["ids"].flatten(), "n": batch["sizes"].flatten(),
+        yield pa.RecordBatch.from_pydict({"doc_id": batch["ids"].flatten(), "digest": batch["digests"].flatten(),
+                                          "n": batch["sizes"].flatten(),
                                           "set": batch["sets"].flatten()})
 
 
@@ -286,18 +287,20 @@ def _cross_links(sets: DataFrame, mixed: DataFrame, percent: int) -> DataFrame:
     return asked.groupBy("to").cogroup(members.groupBy("group")).applyInArrow(_query_group(percent), "a long, b long")
 
 
-def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
+def _digest():
+    return F.xxhash64(F.col("text").cast("binary"))
 
-    Two documents link when their sets of ``width``-word shingles have a Jaccard similarity of at least
-    ``percent`` / 100; ``component_id`` is the smallest ``doc_id`` reachable by links. Documents without
-    words link with nothing. Rows that repeat an id count one by one. A row without an id takes part in no
-    link and has no component. An empty table gives an empty result; other columns are ignored.
+
+def _place(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """One row per document: ``doc_id``, ``digest`` of its text, ``n`` shingles, and ``first``.
+
+    ``first`` is the smallest id and digest of the document's component, null if it is alone.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), _digest().alias("digest"))
     packets = stage_table(texts.mapInArrow(_pack(width, percent), _PACKET), "packets")
-    rows = packets.select("ids", "sizes", "sets").mapInArrow(_unpack_documents, "doc_id long, n int, set long")
-    shared = stage_table(mark_repeated(packets).select("sets", "counts", "keys", "repeated").mapInArrow(
+    rows = packets.select("ids", "digests", "sizes", "sets").mapInArrow(
+        _unpack_documents, "doc_id long, digest long, n int, set long")
+    shared = stage_table(mark_repeated(packets.drop("digests")).select("sets", "counts", "keys", "repeated").mapInArrow(
         _unpack_shared, "signature long, set long"), "shared")
     several = (shared.groupBy("signature").agg(F.min("set").alias("low"), F.max("set").alias("high"))
                .where("low < high").select("signature"))
@@ -319,20 +322,43 @@ def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     merged = components(_cross_links(sets, mixed, percent))
     roots = (labels.join(merged.withColumnRenamed("node", "cluster"), "cluster", "left")
              .select("set", F.coalesce("root", "cluster").alias("root")))
-    placed = stage_table(rows.join(roots, "set", "left").select("doc_id", "n", F.coalesce("root", "set").alias("root")),
-                         "placed")
-    least = placed.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("size"))
+    placed = stage_table(rows.join(roots, "set", "left").select(
+        "doc_id", "digest", "n", F.coalesce("root", "set").alias("root")), "placed")
+    least = (placed.where("n > 0 and doc_id is not null").groupBy("root")
+             .agg(F.min(F.struct("doc_id", "digest")).alias("first"), F.count(F.lit(1)).alias("size")))
     joined = placed.join(least.where("size > 1"), "root", "left")
-    alone = F.col("first").isNull() | (F.col("n") == 0) | F.col("doc_id").isNull()
-    return joined.select("doc_id", F.col("n").cast("long").alias("n_shingles"),
-                         F.when(alone, F.col("doc_id")).otherwise(F.col("first")).alias("component_id"))
+    return joined.select("doc_id", "digest", "n", F.when(F.expr("n > 0 and doc_id is not null"), F.col("first")).alias("first"))
+
+
+def find_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
+
+    Two documents link when their sets of ``width``-word shingles have a Jaccard similarity of at least
+    ``percent`` / 100; ``component_id`` is the smallest ``doc_id`` reachable by links. Documents without
+    words link with nothing. Rows that repeat an id count one by one. A row without an id takes part in no
+    link and has no component. An empty table gives an empty result; other columns are ignored.
+    """
+    return _place(docs, width, percent).select("doc_id", F.col("n").cast("long").alias("n_shingles"),
+                                               F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, the one with the smallest ``doc_id``."""
-    gone = stage_table(find_near_duplicates(docs, width, percent).where("doc_id <> component_id").select("doc_id"), "gone")
-    possible, others = split_possible(docs, F.col("doc_id").cast("long"), gone)
-    return possible.join(gone, "doc_id", "left_anti").select(docs.columns).unionByName(others)
+    """``docs`` with one row of each group of near duplicates, the one with the smallest ``doc_id``.
+
+    Rows are told apart by id and text, so a row with an id that a near copy has too stays if its text is its own.
+    """
+    linked = stage_table(_place(docs, width, percent).where("first is not null").select(
+        "doc_id", F.col("digest").alias("_digest"), (F.struct("doc_id", "digest") == F.col("first")).alias("stays")), "linked")
+    named, key = docs.withColumn("_digest", _digest()), ["doc_id", "_digest"]
+    gone = linked.where("not stays").select(key)
+    possible, others = split_possible(named, F.col("doc_id").cast("long"), gone)
+    kept = possible.join(gone, key, "left_anti").select(named.columns).unionByName(others)
+    twice = stage_table(linked.where("stays").groupBy(key).count().where("count > 1").select(key), "twice")
+    if not twice.isEmpty():
+        possible, others = split_possible(kept, F.col("doc_id").cast("long"), twice)
+        once = possible.join(twice, key, "left_semi").dropDuplicates(key)
+        kept = once.unionByName(possible.join(twice, key, "left_anti")).select(named.columns).unionByName(others)
+    return kept.select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

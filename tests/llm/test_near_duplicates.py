@@ -71,6 +71,15 @@ def test_one_document_of_each_group_stays(spark):
     assert {r.doc_id for r in kept.collect()} == {c for _, _, c in by_hand(rows, 3, 80)}
 
 
+def test_rows_that_share_an_id_are_told_apart_by_their_texts(spark):
+    text = lambda name, last="end": " ".join([f"{name}{i}" for i in range(60)] + [last])
+    rows = [(1, text("a")), (5, text("a", "fin")), (5, text("b")), (7, text("c")), (7, text("c", "fin")),
+            (9, text("d")), (9, text("d")), (11, ""), (11, ""), (None, text("a")), (None, text("a"))]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id or 0, r.text[:2]) for r in kept) == [
+        (0, "a0"), (0, "a0"), (1, "a0"), (5, "b0"), (7, "c0"), (9, "d0"), (11, ""), (11, "")]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert find_near_duplicates(docs).count() == 0 and keep_one_of_each(docs).count() == 0
