@@ -5,7 +5,9 @@ to the owner of each hash range, which merges them and stores them as sorted arr
 workers can open. Scoring tasks map these files into memory and look their pairs up in sorted order, so
 a model of any size needs little memory and is read only where it is used.
 
-A pair is named by 32 bits for each word, a single word by 64 bits, so counts of words are exact.
+A pair is named by 32 bits for each word, a single word by 64 bits, so counts of words are exact. Both words
+decide to which hash range a pair belongs, so the pairs after a very frequent word are spread over all owners;
+the totals of each first word are summed in a second step.
 """
 
 from __future__ import annotations
@@ -34,7 +36,9 @@ CACHED_WORDS = 250_000
 START, END = np.uint64(0x5BD1E9955BD1E995), np.uint64(0xC2B2AE3D27D4EB4F)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 _HALF = np.uint64(32)
-_COUNTS = "kind string, shard int, keys binary, first binary, second binary"
+_LOW = np.uint64(0xFFFFFFFF)
+_SPREAD = np.uint64(0x9E3779B1)
+_COUNTS = "kind string, shard int, keys binary, counts array<binary>"
 _NAMES = [c.split()[0] for c in _COUNTS.split(", ")]
 _STATS = ", total double, distinct double, ones double, twos double, threes double, fours double"
 
@@ -71,10 +75,19 @@ class Words:
 
 
 def pairs(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Each token's pair with the one before it, or with the start of its text."""
+    """Each token's pair with the one before it, or with the start of its text.
+
+    The lower half names the token, the upper half is the name of the one before, shifted by the token's.
+    """
     before = np.append(START, tokens[:-1])
     before[np.cumsum(sizes)[:-1]] = START
-    return (before & _HIGH) | (tokens >> _HALF)
+    second = tokens >> _HALF
+    return ((before >> _HALF) + second * _SPREAD) << _HALF | second
+
+
+def first_words(keys: np.ndarray) -> np.ndarray:
+    """The upper halves of the names of the pairs' first words."""
+    return ((keys >> _HALF) - (keys & _LOW) * _SPREAD) << _HALF
 
 
 def _pack(counts: np.ndarray) -> bytes:
@@ -92,21 +105,21 @@ def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> _HALF) * np.uint64(shards) >> _HALF).astype(np.int64)
 
 
-def _send(kind: str, keys: np.ndarray, first: np.ndarray, second: np.ndarray, shards: int) -> list[tuple]:
-    """Rows that carry sorted keys and two counts of each to their shards."""
+def _send(kind: str, keys: np.ndarray, counts: list[np.ndarray], shards: int) -> list[tuple]:
+    """Rows that carry sorted keys and one or more counts of each to their shards."""
     to = _shard(keys, shards)
     cuts = np.append(np.flatnonzero(np.diff(to, prepend=-1)), len(keys))
-    return [(kind, int(to[a]), golomb_encode(keys[a:b]), _pack(first[a:b]), _pack(second[a:b]))
+    return [(kind, int(to[a]), golomb_encode(keys[a:b]), [_pack(c[a:b]) for c in counts])
             for a, b in zip(cuts, cuts[1:])]
 
 
-def _merge(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _merge(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
     """Sum the counts of a shard's equal keys."""
     lists = [golomb_decode(k) for k in table["keys"].to_pylist()]
     keys, place = np.unique(np.concatenate(lists), return_inverse=True)
-    sums = [np.bincount(place, np.concatenate([_unpack(r, len(k)) for r, k in zip(table[c].to_pylist(), lists)]), len(keys))
-            for c in ("first", "second")]
-    return keys, *sums
+    sums = [np.bincount(place, np.concatenate([_unpack(r, len(k)) for r, k in zip(packed, lists)]), len(keys))
+            for packed in zip(*table["counts"].to_pylist())]
+    return keys, sums
 
 
 def _store(folder: str, name: str, array: np.ndarray) -> None:
@@ -119,10 +132,10 @@ def _store(folder: str, name: str, array: np.ndarray) -> None:
 
 def _rows(rows: list[tuple], stats=None) -> pa.Table:
     """Count rows and, if given, one row of statistics."""
-    rows = [(*r, *[None] * 6) for r in rows] + ([("stats", None, None, None, None, *map(float, stats))] if stats else [])
-    types = [pa.string(), pa.int32(), *[pa.binary()] * 3, *[pa.float64()] * 6]
+    rows = [(*r, *[None] * 6) for r in rows] + ([("stats", None, None, None, *map(float, stats))] if stats else [])
+    types = [pa.string(), pa.int32(), pa.binary(), pa.list_(pa.binary()), *[pa.float64()] * 6]
     names = [c.split()[0] for c in (_COUNTS + _STATS).split(", ")]
-    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 11, types)], names)
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 10, types)], names)
 
 
 def _summary(counts: np.ndarray) -> tuple:
@@ -172,7 +185,7 @@ class Model:
         both = pairs(tokens, sizes)
         types = self.find("follower", tokens & _HIGH, 1)[:, 0]
         low = (types - _discount(types, self.word_discounts)) / self.pair_types + self.spare / (self.words + 1)
-        total, *groups = self.find("context", both & _HIGH, 4).T
+        total, *groups = self.find("context", first_words(both), 4).T
         seen = self.find("pair", both, 1)[:, 0]
         known = total > 0
         back = np.where(known, self.pair_discounts @ np.array(groups) / np.maximum(total, 1), 1.0)
@@ -215,24 +228,27 @@ def train(docs: DataFrame) -> Model:
             rows = []
             for kind, names in (("word", tokens), ("pair", pairs(tokens, sizes))):
                 keys, counts = np.unique(names, return_counts=True)
-                rows += _send(kind, keys, counts, np.zeros(len(keys), np.int64), shards)
+                rows += _send(kind, keys, [counts], shards)
             yield from _rows(rows).select(_NAMES).to_batches()
 
     def own(key: tuple, table: pa.Table) -> pa.Table:
         kind, shard = key[0].as_py(), key[1].as_py()
-        keys, counts, _ = _merge(table)
+        keys, sums = _merge(table)
+        counts = sums[0]
         _store(folder, f"{kind}-keys-{shard}", keys)
+        if kind == "context":
+            _store(folder, f"{kind}-values-{shard}", np.array(sums, np.float32).T.copy())
+            return _rows([])
         _store(folder, f"{kind}-values-{shard}", counts.astype(np.float64 if kind == "word" else np.float32))
         stats = _rows([], _summary(counts))
         stats = stats.set_column(0, "kind", pa.array([kind]))
         if kind != "pair":
             return stats
-        contexts, place = np.unique(keys & _HIGH, return_inverse=True)
+        contexts, place = np.unique(first_words(keys), return_inverse=True)
         groups = [np.bincount(place, w, len(contexts)) for w in (counts, counts == 1, counts == 2, counts > 2)]
-        _store(folder, f"context-keys-{shard}", contexts)
-        _store(folder, f"context-values-{shard}", np.array(groups, np.float32).T.copy())
         words, types = np.unique(keys << _HALF, return_counts=True)
-        return pa.concat_tables([stats, _rows(_send("follower", words, types, np.zeros(len(words), np.int64), shards))])
+        return pa.concat_tables([stats, _rows(
+            _send("follower", words, [types], shards) + _send("context", contexts, groups, shards))])
 
     schema = _COUNTS + _STATS
     counted = stage_table(texts.mapInArrow(count, _COUNTS).groupBy("kind", "shard").applyInArrow(own, schema), "counts")

@@ -82,6 +82,13 @@ def test_probabilities_sum_to_one(spark, rows):
         assert abs((10 ** model.score(tokens, np.array([len(tokens)]))[2][1::2]).sum() - 1) < 1e-4
 
 
+def test_pairs_after_a_frequent_word_are_spread_over_the_shards():
+    words = np.random.default_rng(1).integers(0, 1 << 64, 20_000, np.uint64)
+    tokens = np.column_stack([np.full(len(words), words[0]), words]).ravel()
+    found = module.pairs(tokens, np.array([len(tokens)]))[1::2]
+    assert np.bincount(module._shard(found, 20), minlength=20).max() < 1_300
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_documents(docs, train(docs)).count() == 0
