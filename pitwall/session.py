@@ -13,11 +13,15 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 LAKE_CONF = "spark.pitwall.lake.dir"
 
+# Folders of the tables that this process has staged, so that it removes nothing else
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "pitwall", extra: dict | None = None) -> SparkSession:
@@ -88,7 +92,19 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/staged/{uuid.uuid4().hex}/{name}"
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    staged = spark.read.parquet(path)
+    _STAGED[staged] = path
+    return staged
+
+
+def drop_staged(*tables: DataFrame) -> None:
+    """Delete tables that :func:`stage_table` returned, once nothing reads them any more; others stay."""
+    for table in tables:
+        path = _STAGED.pop(table, None)
+        if path is not None:
+            spark = table.sparkSession
+            located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(located, True)
 
 
 def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
