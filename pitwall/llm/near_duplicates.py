@@ -17,7 +17,9 @@ enough of its tokens are in that union. Three steps keep this small without losi
 from __future__ import annotations
 
 import hashlib
+from functools import cache
 from itertools import count
+from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +31,14 @@ from pyspark.sql import functions as F
 from pitwall.llm.components import components
 from pitwall.llm.exchange import keep_possible, mark_repeated, split_possible
 from pitwall.llm.staging import stage_table
+from pitwall.session import drop_staged
 from pitwall.sources.tables import table_path
 
 GROUP = 256
+QUERIES = 1_024
 PACKET_KEYS = 500_000
 PACKET_ROWS = 20_000
 CACHED_WORDS = 250_000
-EMPTY_SEGMENTS = 1
 _PACKET = "packet long, ids array<long>, digests array<long>, sizes array<int>, sets array<long>, counts array<int>, keys binary"
 
 
@@ -81,27 +84,43 @@ class Signatures:
     """Segment signatures for a similarity of at least ``percent`` / 100.
 
     Sizes fall into classes such that linked sets are in the same or in neighbouring ones; a set is signed
-    for its own class and the next, so both meet in one. A class has :data:`EMPTY_SEGMENTS` + 1 segments
-    more than its linked sets can differ in; segments without tokens are signed only if a set has more
-    than :data:`EMPTY_SEGMENTS` of them, since else a full segment must agree as well.
+    for its own class and the next, so both meet in one. Linked sets then agree in more segments than the class
+    has *room* for empty ones. A set with no more empty segments than that signs full ones only, since at
+    least one of those must agree; a set with more signs the empty ones as well.
     """
 
     def __init__(self, percent: int):
         self.percent, self.tops = percent, [0]
         while self.tops[-1] < 1 << 32:
             self.tops.append((self.tops[-1] + 1) * 100 // percent)
+        self.segments = cache(self._segments)
+
+    def _segments(self, level: int) -> tuple[int, int]:
+        """Number of segments of a size class, and the room for empty ones among them.
+
+        The room grows until even the class's smallest sets seldom have more empty segments. It depends on
+        the class alone, so all of its sets are cut alike.
+        """
+        differ = 2 * self.tops[level] * (100 - self.percent) // (100 + self.percent)
+        least, room = self.tops[max(level - 2, 0)] + 1, 1
+        while differ and room < differ:
+            segments = differ + 1 + room
+            empty = segments * exp(-least / segments)
+            if empty + 3 * sqrt(empty) <= room:
+                break
+            room += 1 + room // 20
+        return (differ + 1 + room if differ else 0), room
 
     def sign(self, tokens: np.ndarray) -> np.ndarray:
         at = int(np.searchsorted(self.tops, len(tokens)))
         found = []
         for level in (at, at + 1):
-            differ = 2 * self.tops[level] * (100 - self.percent) // (100 + self.percent)
-            if len(tokens) and differ:
-                segments = differ + 1 + EMPTY_SEGMENTS
+            segments, room = self.segments(level)
+            if len(tokens) and segments:
                 place = (tokens >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
                 starts = np.flatnonzero(np.diff(place, prepend=np.uint64(segments)))
                 names, sums = place[starts], np.add.reduceat(_mix(tokens), starts)
-                if segments - len(names) > EMPTY_SEGMENTS:
+                if segments - len(names) > room:
                     full = np.zeros(segments, np.uint64)
                     full[names] = sums
                     names, sums = np.arange(segments, dtype=np.uint64), full
@@ -231,9 +250,9 @@ def _query_group(percent: int):
     return query
 
 
-def _spread(rows: DataFrame, key: str) -> DataFrame:
-    """Number the parts of each ``key``'s rows, at most about :data:`GROUP` rows to a part."""
-    parts = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / GROUP).alias("parts"))
+def _spread(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Number the parts of each ``key``'s rows, at most about ``size`` rows to a part."""
+    parts = rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / size).alias("parts"))
     return rows.join(parts, key).withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
 
 
@@ -242,25 +261,29 @@ def _link_clusters(sets: DataFrame, shared: DataFrame, percent: int) -> tuple[Da
 
     In each round a cluster is stood for by one set, and clusters with the same smallest signature, under a
     hash of the round's own, form a family. Clusters that share most of their signatures so meet soon,
-    and those that share none with another cluster are done. Returns the labels, ``set`` and ``cluster``,
+    and those that share none with another cluster are done: clusters only merge, so each round needs
+    no more signatures than the one before left. Returns the labels, ``set`` and ``cluster``,
     and the signatures that different clusters still share: ``signature``, ``set`` and ``cluster``.
     """
     labels, mixed, before = None, shared.withColumn("cluster", F.col("set")), None
     for turn in count():
         family = F.min(F.xxhash64("signature", F.lit(turn))).alias("family")
         families = stage_table(mixed.groupBy(F.col("cluster").alias("set")).agg(family), "families")
-        found = stage_table(_spread(families, "family").join(sets, "set").groupBy("family", "part").applyInArrow(
+        found = stage_table(_spread(families, "family", GROUP).join(sets, "set").groupBy("family", "part").applyInArrow(
             _link_group(percent), "set long, cluster long"), "linked")
+        done = [families, mixed]
+        turned = found.select(F.col("set").alias("cluster"), F.col("cluster").alias("new"))
+        moved = F.coalesce("new", "cluster").alias("cluster")
+        known = mixed.join(turned, "cluster", "left").select("signature", "set", moved)
+        apart = (known.groupBy("signature").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"))
+                 .where("low < high").select("signature"))
+        mixed = stage_table(known.join(apart, "signature", "left_semi"), "mixed")
         if labels is None:
             labels = found
         else:
-            turned = found.select(F.col("set").alias("cluster"), F.col("cluster").alias("new"))
-            labels = stage_table(labels.join(turned, "cluster", "left")
-                                 .select("set", F.coalesce("new", "cluster").alias("cluster")), "labels")
-        known = shared.join(labels, "set")
-        apart = (known.groupBy("signature").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high"))
-                 .where("low < high").select("signature"))
-        mixed = stage_table(known.join(apart, "signature", "left_semi").select("signature", "set", "cluster"), "mixed")
+            done += [labels, found]
+            labels = stage_table(labels.join(turned, "cluster", "left").select("set", moved), "labels")
+        drop_staged(*done)
         left = mixed.select("cluster").distinct().count()
         if not left or before is not None and left > 0.8 * before:
             return labels, mixed
@@ -272,19 +295,26 @@ def _cross_links(sets: DataFrame, mixed: DataFrame, percent: int) -> DataFrame:
 
     Sets are grouped by the most common signature they have, which keeps large families of similar sets in few
     groups. The token-group matrix tells which groups hold a signature; a set queries each of those once,
-    its own group and later ones only, since earlier ones query its group.
+    its own group and later ones only, since earlier ones query its group. A group that many sets query
+    answers in several parts, each with all of its members.
     """
     common = mixed.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
     families = stage_table(mixed.join(common, "signature").groupBy("set", "cluster").agg(
         F.max_by("signature", F.struct("n", "signature")).alias("family")), "families")
-    grouped = stage_table(_spread(families, "family").select(
+    grouped = stage_table(_spread(families, "family", GROUP).select(
         "set", "cluster", F.xxhash64("family", "part").alias("group")), "grouped")
     rows = mixed.select("signature", "set").join(grouped, "set")
     matrix = rows.select("signature", F.col("group").alias("to")).distinct()
     queries = rows.join(matrix, "signature").where(F.col("group") <= F.col("to")).select("set", "cluster", "to").distinct()
-    asked = stage_table(queries.join(sets, "set").select("to", "cluster", "tokens"), "queries")
-    members = stage_table(grouped.join(sets, "set").select("group", "cluster", "tokens"), "members")
-    return asked.groupBy("to").cogroup(members.groupBy("group")).applyInArrow(_query_group(percent), "a long, b long")
+    queries = stage_table(_spread(queries, "to", QUERIES), "queries")
+    asked = queries.join(sets, "set").select("to", "part", "cluster", "tokens")
+    parts = queries.select(F.col("to").alias("group"), F.col("part").alias("slot")).distinct()
+    members = grouped.join(sets, "set").join(parts, "group").select(
+        "group", "slot", "cluster", F.col("tokens").alias("tokens"))
+    found = stage_table(asked.groupBy("to", "part").cogroup(members.groupBy("group", "slot")).applyInArrow(
+        _query_group(percent), "a long, b long"), "links")
+    drop_staged(families, grouped, queries)
+    return found
 
 
 def _digest():
@@ -300,11 +330,12 @@ def _place(docs: DataFrame, width: int, percent: int) -> DataFrame:
     packets = stage_table(texts.mapInArrow(_pack(width, percent), _PACKET), "packets")
     rows = packets.select("ids", "digests", "sizes", "sets").mapInArrow(
         _unpack_documents, "doc_id long, digest long, n int, set long")
-    shared = stage_table(mark_repeated(packets.drop("digests")).select("sets", "counts", "keys", "repeated").mapInArrow(
+    repeated = stage_table(mark_repeated(packets.drop("digests")).select("sets", "counts", "keys", "repeated").mapInArrow(
         _unpack_shared, "signature long, set long"), "shared")
-    several = (shared.groupBy("signature").agg(F.min("set").alias("low"), F.max("set").alias("high"))
+    several = (repeated.groupBy("signature").agg(F.min("set").alias("low"), F.max("set").alias("high"))
                .where("low < high").select("signature"))
-    shared = stage_table(shared.join(several, "signature", "left_semi").distinct(), "shared_sets")
+    shared = stage_table(repeated.join(several, "signature", "left_semi").distinct(), "shared_sets")
+    drop_staged(repeated)
     involved = shared.select("set").distinct()
     wanted = rows.where("doc_id is not null").join(involved, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     sources = stage_table(wanted.select("doc_id"), "sources")
@@ -319,7 +350,9 @@ def _place(docs: DataFrame, width: int, percent: int) -> DataFrame:
     sets = stage_table(keep_possible(texts, F.col("doc_id"), sources).join(sources, "doc_id", "left_semi")
                        .select("text").mapInArrow(tokens, "set long, tokens binary").dropDuplicates(["set"]), "sets")
     labels, mixed = _link_clusters(sets, shared, percent)
+    drop_staged(sources, shared)
     merged = components(_cross_links(sets, mixed, percent))
+    drop_staged(sets, mixed)
     roots = (labels.join(merged.withColumnRenamed("node", "cluster"), "cluster", "left")
              .select("set", F.coalesce("root", "cluster").alias("root")))
     placed = stage_table(rows.join(roots, "set", "left").select(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from pitwall.llm import near_duplicates as module
@@ -89,3 +90,13 @@ def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(200, 260)] + [(7, 7), (260, 259), (259, 260)]
     found = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert found == {**{i: 100 for i in range(101, 161)}, **{i: 5 for i in range(200, 261)}}
+
+
+def test_few_unrelated_sets_share_a_signature():
+    rng = random.Random(5)
+    signatures, seen = module.Signatures(80), {}
+    sets = [np.unique(np.array([rng.getrandbits(64) for _ in range(rng.randint(60, 900))], np.uint64)) for _ in range(800)]
+    for tokens in sets:
+        for key in signatures.sign(tokens).tolist():
+            seen[key] = seen.get(key, 0) + 1
+    assert sum(n * (n - 1) // 2 for n in seen.values()) < len(sets)
