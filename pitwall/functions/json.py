@@ -11,10 +11,13 @@ _END = "_end_of_value"
 def parse_strictly(text: Column) -> Column:
     """Wrap ``text`` as the field ``v`` of a parsed object; NULL unless it is exactly one JSON value.
 
-    The parser alone would stop at the end of a first value and ignore what follows; inside an object,
-    following text is an error. An object that names a field twice is ambiguous and gives NULL as well.
+    The parser alone would stop at the end of a first value and ignore what follows. Inside an object, following text
+    must be another field, and inside a list another value; nothing is both, so only a whole value passes as each.
+    An object that names a field twice is ambiguous and gives NULL as well.
     """
-    return F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(f',"{_END}":true}}')))
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit(f',"{_END}":true}}')))
+    as_element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(as_element.isNotNull(), as_field)
 
 
 def is_json_object(text: Column) -> Column:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
-import logging
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +19,12 @@ from pyspark.sql import functions as F
 from pitwall.operators.dedup import append_distinct
 from pitwall.plans import checks, features, flatten, gold, models, pipeline, reports, silver, star
 from pitwall.schemas import RAW_TABLES, raw_schema
-from pitwall.session import lake_dir, run_concurrently, stage_table
+from pitwall.session import drop_staged, lake_dir, run_concurrently, stage_table
+from pitwall.sources.catalog import publish, read_table, read_tables
 from pitwall.sources.delimited import path_exists, write_delimited
 from pitwall.sources.tables import read_lap_event_records, read_payloads, read_raw, table_path
 from pitwall.streaming import lap_events
 
-
-LOG = logging.getLogger(__name__)
-
 # (fact, raw table) pairs each warehouse fact reads besides its dimensions
 _FACT_TABLES = {("fact_results", "race_results"), ("fact_results", "races"), ("fact_lap_times", "lap_times"),
                 ("fact_pit_stops", "pit_stops"), ("fact_qualifying", "qualifying")}
@@ -91,9 +88,8 @@ class Sources:
         return self._memo("training", lambda: features.training_dataset(self.features()))
 
 
-def _write_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    pipeline.write_parquet_table(df, path)
-    return spark.read.parquet(path)
+def _write_read(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    return read_table(spark, root, name, version=publish(spark, root, {name: df}))
 
 
 # ------------------------------------------------------------------ flattening and extraction
@@ -165,12 +161,14 @@ def land_bronze(spark: SparkSession, root: str, lake: str | None = None, force:
 def _silver_job(name: str):
     def job(spark: SparkSession, root: str, lake: str | None = None,
             source: str = silver.DEFAULT_SOURCE) -> DataFrame:
-        raw, path = read_raw(spark, root, name), f"{lake_dir(spark, lake, root)}/silver/{name}"
-        rows_out = pipeline.write_parquet_table(silver.CLEANERS[name](raw, source=source), path)
-        LOG.info("silver %s: %d rows before cleaning, %d after", name, raw.count(), rows_out)
-        return spark.read.parquet(path)
+        raw, target = read_raw(spark, root, name), f"{lake_dir(spark, lake, root)}/silver"
+        written = _write_read(spark, silver.CLEANERS[name](raw, source=source), target, name)
+        counts = spark.createDataFrame([(name, raw.count(), written.count())], pipeline.ROW_COUNTS)
+        publish(spark, target, {f"{name}_row_counts": counts})
+        return written
     job.__name__ = f"silver_{name}"
-    job.__doc__ = f"Clean raw {name} and replace the silver {name} table; returns the written rows."
+    job.__doc__ = (f"Clean raw {name} and replace the silver {name} table; returns the written rows. The rows before and "
+                   f"after cleaning are stored beside it as {name}_row_counts.")
     return job
 
 
@@ -209,10 +207,10 @@ def quality_gate(spark: SparkSession, root: str, lake: str | None = None, raise_
     src = Sources(spark, root)
     silver_dir = f"{lake_dir(spark, lake, root)}/silver"
     for name in checks.SILVER_SUITES:
-        pipeline.write_parquet_table(src.silver(name), f"{silver_dir}/{name}")
+        publish(spark, silver_dir, {name: src.silver(name)})
 
     def suite(name, fn):
-        return lambda: fn(spark.read.parquet(f"{silver_dir}/{name}"))
+        return lambda: fn(read_table(spark, silver_dir, name))
     report = checks.quality_gate(spark, {n: suite(n, fn) for n, fn in checks.SILVER_SUITES.items()})
     return pipeline.failing_when(report, ~F.col("gate_open"), "suite", "status") if raise_on_failure else report
 
@@ -221,7 +219,7 @@ def quality_gate(spark: SparkSession, root: str, lake: str | None = None, raise_
 
 def _gold_job(name: str):
     def job(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-        return _write_read(spark, Sources(spark, root).gold(name), f"{lake_dir(spark, lake, root)}/gold/{name}")
+        return _write_read(spark, Sources(spark, root).gold(name), f"{lake_dir(spark, lake, root)}/gold", name)
     job.__name__ = name
     job.__doc__ = f"Build and write the gold table {name} from the raw tables; returns the written rows."
     return job
@@ -245,7 +243,7 @@ def validate_gold(spark: SparkSession, root: str, lake: str | None = None, raise
     """
     src, target = Sources(spark, root), f"{lake_dir(spark, lake, root)}/gold"
     pipeline.build_gold(spark, {n: src.silver(n) for n in pipeline.SILVER_TABLES}, target)
-    report = checks.validate_gold(pipeline.read_tables(spark, target, pipeline.GOLD_TABLES))
+    report = checks.validate_gold(read_tables(spark, target, pipeline.GOLD_TABLES))
     return pipeline.failing_when(report, ~F.col("passed"), "table_name", "check") if raise_on_failure else report
 
 
@@ -254,7 +252,7 @@ def export_gold_csv(spark: SparkSession, root: str, lake: str | None = None) ->
     src = Sources(spark, root)
     lake = lake_dir(spark, lake, root)
     pipeline.build_gold(spark, {n: src.silver(n) for n in pipeline.SILVER_TABLES}, f"{lake}/gold")
-    written = pipeline.read_tables(spark, f"{lake}/gold", pipeline.GOLD_TABLES)
+    written = read_tables(spark, f"{lake}/gold", pipeline.GOLD_TABLES)
     return pipeline.export_csv(spark, written, f"{lake}/exports/gold")
 
 
@@ -312,13 +310,15 @@ def star_constraint_check(spark: SparkSession, root: str) -> DataFrame:
 
     Each table is scanned by several checks, so dimensions and facts are
     staged once as Parquet in the shared checkpoint folder first; each check
-    then reads only the columns it tests.
+    then reads only the columns it tests. The copies go once the report is stored.
     """
     src = Sources(spark, root)
     tables = run_concurrently({f"dim_{k}": (lambda d=k: src.star_dim_stored(d)) for k in star.DIMENSION_BUILDERS})
     tables.update(run_concurrently({k: (lambda f=k: stage_table(src.star_fact(f, stored_dims=True), f))
                                     for k in star.FACT_DIMENSIONS}))
-    return checks.star_constraint_check(tables)
+    report = stage_table(checks.star_constraint_check(tables), "constraints")
+    drop_staged(*tables.values())
+    return report
 
 
 def warehouse_reload(spark: SparkSession, root: str, lake: str | None = None, url: str | None = None,
@@ -440,17 +440,18 @@ def event_landing_lag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_lap_event_stream(spark: SparkSession, root: str, lake: str | None = None,
-                          bootstrap_servers: str | None = None, once: bool = True) -> DataFrame:
+                          bootstrap_servers: str | None = None, once: bool = True, **limits: int) -> DataFrame:
     """Stream the lap feed into ``<lake>/bronze/lap_events/<source id>`` and return the landed rows.
 
     The output and its checkpoint are named after the source, so one
     source's landing never mixes with another's; rerunning resumes from the
-    checkpoint and adds nothing already landed.
+    checkpoint and adds nothing already landed. ``limits`` split a backlog into several batches, as in
+    :func:`pitwall.streaming.lap_events.read_event_stream`.
     """
     source = table_path(root, "lap_events")
     tag = hashlib.sha1((bootstrap_servers or source).encode("utf-8")).hexdigest()[:12]
     base = f"{lake_dir(spark, lake, root)}/bronze/lap_events/{tag}"
-    stream = lap_events.read_event_stream(spark, source, bootstrap_servers=bootstrap_servers)
+    stream = lap_events.read_event_stream(spark, source, bootstrap_servers=bootstrap_servers, **limits)
     query = lap_events.land_event_stream(stream, f"{base}/data", f"{base}/_checkpoint", once=once)
     if once:
         query.awaitTermination()

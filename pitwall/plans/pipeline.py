@@ -20,11 +20,13 @@ from pitwall.plans import checks, gold, silver, star
 from pitwall.plans.flatten import FLATTENERS
 from pitwall.schemas import RAW_DDL, raw_schema
 from pitwall.session import run_concurrently, stage_table
-from pitwall.sources.delimited import path_exists, read_delimited, replace_parquet, write_delimited
+from pitwall.sources.catalog import publish, read_table, read_tables
+from pitwall.sources.delimited import path_exists, read_delimited, write_delimited
 from pitwall.sources.jdbc import query_jdbc, read_jdbc, write_jdbc_reload
 
 LOG = logging.getLogger(__name__)
 BRONZE_NULL = "\\N"
+ROW_COUNTS = "table_name STRING, rows_in BIGINT, rows_out BIGINT"
 SILVER_TABLES = ["races", "drivers", "circuits", "race_results", "qualifying", "pit_stops", "lap_times"]
 GOLD_TABLES = ["dim_drivers", "dim_circuits", "dim_races", "fact_race_results", "fact_lap_times",
                "fact_pit_stops", "agg_driver_season_stats", "agg_constructor_season_stats", "agg_circuit_stats"]
@@ -34,11 +36,11 @@ DIMENSION_KEYS = dict(zip(STAR_DIMENSIONS, ["driver_key", "constructor_key", "ci
 STAR_FACTS = ["star_fact_results", "star_fact_lap_times", "star_fact_pit_stops", "star_fact_qualifying"]
 
 
-def write_parquet_table(df: DataFrame, path: str) -> int:
-    """Replace the Parquet table at ``path`` with ``df``; return its row count, read from the
+def write_table(df: DataFrame, root: str, name: str) -> int:
+    """Make ``df`` the new version of table ``name`` below ``root``; return its row count, read from the
     written files' footers rather than by recomputing ``df``."""
-    replace_parquet(df, path)
-    return df.sparkSession.read.parquet(path).count()
+    version = publish(df.sparkSession, root, {name: df})
+    return read_table(df.sparkSession, root, name, version=version).count()
 
 
 # ---------------------------------------------------------------- bronze
@@ -80,17 +82,12 @@ def silver_refresh(spark: SparkSession, raw: dict[str, DataFrame], target: str,
 
     def build(name):
         cleaned = silver.CLEANERS[name](raw[name], source=source, at=at)
-        rows_out = write_parquet_table(cleaned, f"{target.rstrip('/')}/{name}")
+        rows_out = write_table(cleaned, target, name)
         return raw[name].count(), rows_out
 
     done = run_concurrently({name: (lambda n=name: build(n)) for name in SILVER_TABLES})
     rows = [(name, *done[name]) for name in SILVER_TABLES]
-    return spark.createDataFrame(rows, "table_name STRING, rows_in BIGINT, rows_out BIGINT")
-
-
-def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
-    """Parquet tables ``root/<name>`` as frames."""
-    return {n: spark.read.parquet(f"{root.rstrip('/')}/{n}") for n in names}
+    return spark.createDataFrame(rows, ROW_COUNTS)
 
 
 # ---------------------------------------------------------------- gold
@@ -135,15 +132,14 @@ def build_gold(spark: SparkSession, silver_tables: dict[str, DataFrame], target:
     """Write the nine gold tables; the aggregates read the written facts, not a recomputation."""
     base = gold_tables(silver_tables)
     first = ["dim_drivers", "dim_circuits", "dim_races", "fact_race_results", "fact_lap_times", "fact_pit_stops"]
-    path = {name: f"{target.rstrip('/')}/{name}" for name in GOLD_TABLES}
-    counts = run_concurrently({name: (lambda n=name: write_parquet_table(base[n], path[n])) for name in first})
-    written = {name: spark.read.parquet(path[name]) for name in first}
+    counts = run_concurrently({name: (lambda n=name: write_table(base[n], target, n)) for name in first})
+    written = read_tables(spark, target, first)
     derived = {
         "agg_driver_season_stats": gold.agg_driver_season_stats(written["fact_race_results"]),
         "agg_constructor_season_stats": gold.agg_constructor_season_stats(written["fact_race_results"]),
         "agg_circuit_stats": gold.agg_circuit_stats(written["dim_races"], written["fact_lap_times"]),
     }
-    counts.update(run_concurrently({name: (lambda n=name: write_parquet_table(derived[n], path[n]))
+    counts.update(run_concurrently({name: (lambda n=name: write_table(derived[n], target, n))
                                     for name in derived}))
     rows = [(name, counts[name]) for name in [*first, *derived]]
     return spark.createDataFrame(rows, "table_name STRING, rows BIGINT")
@@ -183,7 +179,7 @@ def extract_raw_tables(spark: SparkSession, existing: dict[str, DataFrame], payl
     def extract(name):
         before = existing[name].select(*raw_schema(name, with_line=False).fieldNames())
         new = stage_table(FLATTENERS[name](payloads), f"new_{name}")
-        rows_after = write_parquet_table(append_distinct(before, new), f"{target.rstrip('/')}/{name}")
+        rows_after = write_table(append_distinct(before, new), target, name)
         return before.count(), new.count(), rows_after
 
     done = run_concurrently({name: (lambda n=name: extract(n)) for name in FLATTENERS})
@@ -200,10 +196,10 @@ class LakeTarget:
         self.spark, self.root = spark, root.rstrip("/")
 
     def reload(self, df: DataFrame, table: str) -> None:
-        replace_parquet(df, f"{self.root}/{table}")
+        publish(self.spark, self.root, {table: df})
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{table}")
+        return read_table(self.spark, self.root, table)
 
     def count(self, table: str) -> int:
         return self.read(table).count()
@@ -313,7 +309,7 @@ def gated_refresh(spark: SparkSession, raw_sources: dict[str, Callable[[], DataF
         tables = {}
 
         def suite(name, fn):
-            return lambda: fn(tables.setdefault(name, spark.read.parquet(f"{silver_dir}/{name}")))
+            return lambda: fn(tables.setdefault(name, read_table(spark, silver_dir, name)))
         gate = checks.quality_gate(spark, {n: suite(n, fn) for n, fn in checks.SILVER_SUITES.items()}).collect()
         return 0 if all(r["gate_open"] for r in gate) else None
 

@@ -7,8 +7,6 @@ Unicode, and keep an empty string apart from NULL.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -53,34 +51,13 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, null_valu
             .option("emptyValue", "").schema(schema).csv(path))
 
 
-def _located(spark: SparkSession, path: str):
+def located(spark: SparkSession, path: str):
     """The path and its file system, as Spark's own readers and writers see them."""
-    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return located, located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return there, there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system Spark reads from and writes to."""
-    located, fs = _located(spark, path)
-    return bool(fs.exists(located))
-
-
-def replace_parquet(df: DataFrame, path: str) -> None:
-    """Make ``df`` the Parquet table at ``path``, leaving the present one in place until the new one is whole.
-
-    The new table is written to a folder beside ``path`` and then takes its
-    name; the old one stays as ``<path>.old-<id>``, for readers that still
-    use it and for whoever keeps the lake tidy. A failed write changes nothing.
-    """
-    spark, mark = df.sparkSession, uuid.uuid4().hex[:12]
-    new, fs = _located(spark, f"{path}.new-{mark}")
-    try:
-        df.write.mode("errorifexists").parquet(new.toString())
-    except Exception:
-        fs.delete(new, True)
-        raise
-    here, there = _located(spark, path)[0], _located(spark, f"{path}.old-{mark}")[0]
-    if fs.exists(here) and not fs.rename(here, there):
-        raise OSError(f"cannot set the table at {path} aside")
-    if not fs.rename(new, here):
-        raise OSError(f"cannot move the new table to {path}")
+    there, fs = located(spark, path)
+    return bool(fs.exists(there))

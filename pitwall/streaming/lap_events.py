@@ -82,10 +82,11 @@ def event_landing_lag(records: DataFrame, bucket: int = 1 << 20) -> DataFrame:
 
     The delays' percentiles say how long a watermark must wait; ``max_behind_ms`` says by how much a record
     was older than one already read. For that, running maxima are taken within ranges of ``bucket``
-    offsets and carried over from range to range, so no task sorts a whole partition.
+    offsets and carried over from range to range, so no task sorts a whole partition. Records without an event
+    time, or with one beyond any date, are counted but not measured.
     """
     feed = ["topic", "partition"]
-    event = F.round(decode_value(F.col("value")).getField("event_timestamp") * 1000).cast("long")
+    event = F.round(decode_value(F.col("value")).getField("event_timestamp") * 1000).try_cast("long")
     timed = records.select(*feed, "offset", event.alias("event_ms"), F.unix_millis("timestamp").alias("broker_ms"))
     timed = timed.withColumns({"delay": F.col("broker_ms") - F.col("event_ms"),
                                "range": F.floor(F.col("offset") / bucket)})

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from pitwall import jobs
 from pitwall.plans import pipeline
-from pitwall.session import lake_dir
+from pitwall.session import lake_dir, run_concurrently
 from pitwall.sources import jdbc
-from pitwall.sources.delimited import replace_parquet
+from pitwall.sources.catalog import current_version, publish, publish_parts, read_table, read_tables
 
 
 @pytest.fixture
@@ -29,15 +29,44 @@ def test_missing_sources_are_skipped_and_present_ones_land(spark, sf001, scratch
     assert len(report) == 8
 
 
-def test_a_failed_write_leaves_the_old_table(spark, scratch):
-    path = f"{scratch}/t"
-    replace_parquet(spark.range(3), path)
+def test_a_failed_write_leaves_the_old_tables(spark, scratch):
+    publish(spark, scratch, {"t": spark.range(3), "u": spark.range(1)})
+    broken = spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
     with pytest.raises(Exception, match="made to fail"):
-        replace_parquet(spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), path)
-    assert spark.read.parquet(path).count() == 3
-    assert os.listdir(scratch) == ["t"]
-    replace_parquet(spark.range(5), path)
-    assert spark.read.parquet(path).count() == 5
+        publish(spark, scratch, {"u": spark.range(2), "t": broken})
+    assert {n: t.count() for n, t in read_tables(spark, scratch, ["t", "u"]).items()} == {"t": 3, "u": 1}
+    assert len(os.listdir(f"{scratch}/t")) == 1
+    with pytest.raises(KeyError):
+        read_table(spark, scratch, "unknown")
+
+
+def test_old_results_and_versions_stay_readable(spark, scratch, sf001):
+    first = publish(spark, scratch, {"t": spark.range(3), "u": spark.range(1)})
+    old = read_table(spark, scratch, "t")
+    publish(spark, scratch, {"t": spark.range(5), "u": spark.range(2)})
+    assert (old.count(), read_table(spark, scratch, "t").count()) == (3, 5)
+    assert {n: t.count() for n, t in read_tables(spark, scratch, ["t", "u"], first).items()} == {"t": 3, "u": 1}
+    earlier = jobs.silver_races(spark, sf001, lake=scratch)
+    rows = earlier.count()
+    assert jobs.silver_races(spark, sf001, lake=scratch).count() == earlier.count() == rows
+    counts = read_table(spark, f"{scratch}/silver", "races_row_counts").first()
+    assert counts.rows_in > counts.rows_out == rows
+
+
+def test_writers_at_the_same_time_lose_nothing(spark, scratch):
+    run_concurrently({f"t{k}": (lambda k=k: publish(spark, scratch, {f"t{k}": spark.range(k)})) for k in range(8)})
+    assert current_version(spark, scratch) == 8
+    assert [t.count() for t in read_tables(spark, scratch, [f"t{k}" for k in range(8)]).values()] == list(range(8))
+
+
+def test_parts_are_replaced_one_by_one(spark, scratch):
+    rows = spark.createDataFrame([("a/1", 1), ("a/1", 2), ("b", 3)], "_part string, x int")
+    publish_parts(spark, scratch, "t", rows)
+    publish_parts(spark, scratch, "t", spark.createDataFrame([("a/1", 9), ("c", 4)], "_part string, x int"))
+    publish_parts(spark, scratch, "t", rows.limit(0))
+    assert sorted(r.x for r in read_table(spark, scratch, "t").collect()) == [3, 4, 9]
+    assert [r.x for r in read_table(spark, scratch, "t", parts=["a/1", "none"]).collect()] == [9]
+    assert read_table(spark, scratch, "t", parts=["none"]).count() == 0
 
 
 def test_inputs_have_lakes_of_their_own(spark, sf001, sf01):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pitwall import jobs
 from pitwall.plans import checks, pipeline
 from pitwall.schemas import RAW_TABLES
+from pitwall.sources.catalog import read_table, read_tables
 from pitwall.sources.delimited import read_delimited, write_delimited
 from pitwall.sources.tables import read_raw
 
@@ -55,8 +56,8 @@ def test_silver_refresh_counts(spark, sf001):
     assert set(report) == set(pipeline.SILVER_TABLES)
     for name, r in report.items():
         assert r.rows_in == read_raw(spark, sf001, name).count()
-        assert r.rows_out == spark.read.parquet(f"{lake}/silver/{name}").count() <= r.rows_in
-    stamps = {spark.read.parquet(f"{lake}/silver/{n}").select("_ingested_at").distinct().count() for n in report}
+        assert r.rows_out == read_table(spark, f"{lake}/silver", name).count() <= r.rows_in
+    stamps = {read_table(spark, f"{lake}/silver", n).select("_ingested_at").distinct().count() for n in report}
     assert stamps == {1}
 
 
@@ -82,7 +83,7 @@ def test_gated_refresh_stages(spark, sf001):
     statuses = dict(report)
     assert statuses["bronze"] == statuses["silver"] == statuses["quality_gate"] == statuses["gold"] == "ok"
     gold_ok = all(r.passed for r in checks.validate_gold(
-        pipeline.read_tables(spark, f"{lake}/gold", pipeline.GOLD_TABLES)).collect())
+        read_tables(spark, f"{lake}/gold", pipeline.GOLD_TABLES)).collect())
     assert statuses["gold_tests"] == ("ok" if gold_ok else "failed")
     assert statuses["export"] == ("ok" if gold_ok else "skipped")
 
@@ -105,7 +106,7 @@ def test_export_gold_csv_round_trip(spark, sf001):
     report = {r.table_name: r.rows for r in jobs.export_gold_csv(spark, sf001, lake=lake).collect()}
     assert set(report) == set(pipeline.GOLD_TABLES)
     for name in pipeline.GOLD_TABLES:
-        table = spark.read.parquet(f"{lake}/gold/{name}")
+        table = read_table(spark, f"{lake}/gold", name)
         back = read_delimited(spark, f"{lake}/exports/gold/{name}", table.schema)
         assert report[name] == table.count() and _same(back, table), name
 
@@ -117,7 +118,7 @@ def test_extract_and_append(spark, sf001):
     for name, r in report.items():
         assert r.rows_before == read_raw(spark, sf001, name).count()
         assert max(r.rows_before, 1) and r.rows_after <= r.rows_before + r.rows_new
-        written = spark.read.parquet(f"{lake}/raw/{name}")
+        written = read_table(spark, f"{lake}/raw", name)
         assert written.count() == written.distinct().count() == r.rows_after
     appended = jobs.append_distinct_results(spark, sf001)
     assert appended.count() == appended.distinct().count() == report["race_results"].rows_after
@@ -126,9 +127,9 @@ def test_extract_and_append(spark, sf001):
 def test_warehouse_reload_is_repeatable(spark, sf001):
     lake = _scratch()
     first = {r.table_name: r.rows_loaded for r in jobs.warehouse_reload(spark, sf001, lake=lake).collect()}
-    keys = spark.read.parquet(f"{lake}/warehouse/star_dim_drivers").select("driver_key", "driver_id").collect()
+    keys = read_table(spark, f"{lake}/warehouse", "star_dim_drivers").select("driver_key", "driver_id").collect()
     second = {r.table_name: r.rows_loaded for r in jobs.warehouse_reload(spark, sf001, lake=lake).collect()}
-    again = spark.read.parquet(f"{lake}/warehouse/star_dim_drivers").select("driver_key", "driver_id").collect()
+    again = read_table(spark, f"{lake}/warehouse", "star_dim_drivers").select("driver_key", "driver_id").collect()
     assert first == second and sorted(keys) == sorted(again)
     assert first["star_fact_lap_times"] == read_raw(spark, sf001, "lap_times").count()
     n = first["star_dim_drivers"]

@@ -12,8 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall import jobs
+from pitwall.functions.json import is_json_object
+from pitwall.sources.catalog import read_table
 from pitwall.sources.tables import read_lap_event_records
-from pitwall.streaming import lap_events
+from pitwall.streaming import lap_events, live_laps
 from tests.compare import _norm
 
 INT_FIELDS = ["season", "round", "lap_number", "position", "lap_time_ms"]
@@ -113,3 +115,84 @@ def test_landing_lag_by_hand(spark, bucket):
     records = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary, timestamp timestamp")
     found = sorted(map(tuple, lap_events.event_landing_lag(records, bucket).collect()))
     assert found == [("laps", 0, 6, 5, 0, 400, 4000, 4000, 4000, 3000), ("laps", 1, 1, 0, *[None] * 6)]
+
+
+def test_only_whole_json_objects_are_decoded(spark):
+    # made-up messages, most of them deliberately broken
+    good = ['{"season":1}', ' {"season":1, "x":[{"y":2}]} ']
+    bad = ['{"season":1},"x":2', '{"season":1},{"season":2}', '{"season":1}]', '[{"season":1}]', '{"season":1', '{"season":1}}', '1', '']
+    rows = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    found = rows.select("value", lap_events.decode_value(F.encode("value", "UTF-8"))["season"].alias("season")).collect()
+    assert {r.value for r in found if r.season == 1} == set(good)
+    assert {r.value for r in rows.where(is_json_object(F.col("value"))).collect()} == set(good)
+
+
+def test_an_impossible_event_time_is_counted_but_not_measured(spark):
+    records = spark.createDataFrame([(b'{"event_timestamp":1e30}', 0), (b'{"event_timestamp":5.0}', 1)], "value binary, offset long")
+    records = records.select("*", F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.timestamp_seconds(F.lit(7)).alias("timestamp"))
+    row = lap_events.event_landing_lag(records).first()
+    assert (row.records, row.measured, row.max_delay_ms) == (2, 1, 2000)
+
+
+def _message(lap, ms, offset, at=None, **other):
+    """A made-up broker record."""
+    value = {"season": 2026, "round": 1, "driver_id": "a", "lap_number": lap, "position": 3, "lap_time": "x", "lap_time_ms": ms} | other
+    return (b"a", json.dumps(value).encode(), "laps", offset % 2, offset, dt.datetime(2026, 3, 1) + dt.timedelta(seconds=at or offset), 0)
+
+
+def _feed():
+    rows = [_message(k, 90_000 + k, k) for k in range(1, 9)]
+    rows += [_message(8, 80_000, 20, at=2), _message(3, 70_000, 21), _message(3, 70_000, 22, at=21), _message(4, 10, 23), _message(9, None, 24)]
+    rows += [_message(5, 99_000, 25, driver_id="b"), _message(2, 88_000, 26, round=None), _message(None, 88_000, 27), _message(1, 88_000, 28, season=2025)]
+    rows += [(None, b"{bad", "laps", 0, 30, dt.datetime(2026, 3, 1), 0), (None, None, "laps", 1, 31, dt.datetime(2026, 3, 1), 0)]
+    return rows
+
+
+def _run_feed(spark, rows, batches):
+    """Feed the rows in batches, each a file, with a stop in between; returns the folder of the tables."""
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for k in range(batches):
+        part = spark.createDataFrame(rows[k::batches], "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+        part.coalesce(1).write.mode("append").parquet(f"{base}/feed")
+        if k % 2 or k == batches - 1:
+            stream = lap_events.read_event_stream(spark, f"{base}/feed", max_files_per_trigger=1)
+            live_laps.run_live_laps(stream, f"{base}/lake", with_board=True).awaitTermination()
+    return f"{base}/lake"
+
+
+def _sorted(df):
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_live_laps_do_not_depend_on_the_batches(spark):
+    lakes = [_run_feed(spark, rows, n) for rows, n in ((_feed(), 1), (_feed()[::-1], 4))]
+    laps = [_sorted(live_laps.read_laps(spark, lake)) for lake in lakes]
+    assert laps[0] == laps[1]
+    times = {(r[0], r[1], r[2], r[3]): r[6] for r in laps[0]}
+    assert times == {**{(2026, 1, "a", k): 90_000 + k for k in (1, 2, 4, 5, 6, 7, 8)}, (2026, 1, "a", 3): 70_000, (2026, 1, "a", 9): None,
+                     (2026, 1, "b", 5): 99_000, (2026, None, "a", 2): 88_000, (2025, 1, "a", 1): 88_000}
+    boards = [_sorted(live_laps.read_board(spark, lake)) for lake in lakes]
+    assert boards[0] == boards[1] == [(2025, 1, "a", 1, 3, 88_000, 88_000, 0), (2026, 1, "a", 9, 3, None, 70_000, 0), (2026, 1, "b", 5, 3, 99_000, 99_000, 4)]
+    for lake in lakes:
+        assert sorted(r.offset for r in read_table(spark, lake, live_laps.QUARANTINE).collect()) == [27, 30, 31]
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark):
+    lake = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    batch = spark.createDataFrame(_feed(), "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    assert live_laps.read_laps(spark, lake).count() == live_laps.read_board(spark, lake).count() == 0
+    keep = live_laps.keep_laps(lake)
+    keep(batch, 0)
+    before = _sorted(live_laps.read_laps(spark, lake))
+    keep(batch, 0)
+    assert _sorted(live_laps.read_laps(spark, lake)) == before
+    assert read_table(spark, lake, live_laps.QUARANTINE).count() == 3
+
+
+def test_reconciliation_names_each_disagreement(spark):
+    ddl = "season int, round int, driver_id string, lap_number int, lap_time_ms int"
+    live = spark.createDataFrame([(1, 1, "a", 1, 10), (1, 1, "a", 2, None), (1, 1, "a", 3, None), (1, 1, "a", 4, 7), (1, None, "a", 9, 9)], ddl)
+    kept = spark.createDataFrame([(1, 1, "a", 1, 11), (1, 1, "a", 2, None), (1, 1, "a", 3, 5), (1, 1, "A", 4, 7), (1, 2, "a", 1, 1), (1, None, "a", 8, 9)], ddl)
+    assert _sorted(live_laps.reconcile_laps(live, kept)) == [
+        (1, 1, "A", 4, "batch_only", None, 7), (1, 1, "a", 1, "time_differs", 10, 11), (1, 1, "a", 3, "time_differs", None, 5),
+        (1, 1, "a", 4, "stream_only", 7, None)]
