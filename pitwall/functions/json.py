@@ -24,3 +24,9 @@ def is_json_object(text: Column) -> Column:
     """Whether the whole text is one JSON object; false for NULL."""
     kind = F.schema_of_variant(F.try_variant_get(parse_strictly(text), "$.v", "variant"))
     return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+
+
+def whole_number_at(parsed: Column, path: str) -> Column:
+    """The whole number, quoted or not, at a path below ``v`` of a strictly parsed value, else NULL."""
+    text = F.try_variant_get(parsed, f"$.v.{path}", "string")
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.dedup import append_distinct
-from pitwall.plans import checks, features, flatten, gold, models, pipeline, reports, silver, star
+from pitwall.plans import checks, features, flatten, gold, models, pipeline, reports, silver, star, strength, updates
 from pitwall.schemas import RAW_TABLES, raw_schema
 from pitwall.session import drop_staged, lake_dir, run_concurrently, stage_table
 from pitwall.sources.catalog import publish, read_table, read_tables
 from pitwall.sources.delimited import path_exists, write_delimited
 from pitwall.sources.tables import read_lap_event_records, read_payloads, read_raw, table_path
-from pitwall.streaming import lap_events
+from pitwall.streaming import lap_events, live_laps
 
 # (fact, raw table) pairs each warehouse fact reads besides its dimensions
 _FACT_TABLES = {("fact_results", "race_results"), ("fact_results", "races"), ("fact_lap_times", "lap_times"),
@@ -140,6 +140,11 @@ def extract_raw_tables(spark: SparkSession, root: str, lake: str | None = None)
     return pipeline.extract_raw_tables(spark, src.raw_all(), src.payloads(), f"{lake_dir(spark, lake, root)}/raw")
 
 
+def pages_to_refetch(spark: SparkSession, root: str) -> DataFrame:
+    """API pages that arrived broken or never arrived."""
+    return flatten.pages_to_refetch(read_payloads(spark, root))
+
+
 def append_distinct_results(spark: SparkSession, root: str) -> DataFrame:
     """Existing raw results plus the flattened result pages, whole-row repeats dropped."""
     existing = read_raw(spark, root, "race_results").select(*raw_schema("race_results", False).fieldNames())
@@ -188,6 +193,31 @@ def silver_refresh(spark: SparkSession, root: str, lake: str | None = None,
     return pipeline.silver_refresh(spark, raw, f"{lake_dir(spark, lake, root)}/silver", source=source)
 
 
+def incremental_silver_update(spark: SparkSession, root: str, lake: str | None = None,
+                              source: str = silver.DEFAULT_SOURCE) -> DataFrame:
+    """Build the silver tables from the raw ones, merge the fetched API pages into them, and report what changed.
+
+    On tables that are already there, :func:`pitwall.plans.updates.merge_pages` does the merge alone.
+    """
+    target = f"{lake_dir(spark, lake, root)}/silver"
+    _store_silver(spark, root, target, source)
+    return updates.merge_pages(spark, read_payloads(spark, root), target, source)
+
+
+def _store_silver(spark: SparkSession, root: str, target: str, source: str) -> None:
+    src = Sources(spark, root, source)
+    run_concurrently({n: (lambda n=n: updates.store_in_parts(spark, target, n, src.silver(n))) for n in pipeline.SILVER_TABLES})
+
+
+def dimension_history(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Every version of each race, driver and circuit record; the tables ``<lake>/history/<name>`` hold their columns."""
+    target = f"{lake_dir(spark, lake, root)}/history"
+    version = publish(spark, target, {n: updates.record_versions(read_raw(spark, root, n), n) for n in updates.DIMENSIONS})
+    found = [t.select(F.lit(n).alias("table_name"), "record_key", "version", "first_line", "next_line", "changed_columns")
+             for n, t in read_tables(spark, target, updates.DIMENSIONS, version).items()]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 def validate_silver_results(spark: SparkSession, root: str) -> DataFrame:
     """The six silver results rules with counts and verdicts."""
     return checks.validate_silver_results(Sources(spark, root).silver("race_results"))
@@ -247,6 +277,25 @@ def validate_gold(spark: SparkSession, root: str, lake: str | None = None, raise
     return pipeline.failing_when(report, ~F.col("passed"), "table_name", "check") if raise_on_failure else report
 
 
+def publish_gold_release(spark: SparkSession, root: str, lake: str | None = None,
+                         source: str = silver.DEFAULT_SOURCE) -> DataFrame:
+    """Publish the gold tables with the fetched API pages merged in, and report what differs from the release before.
+
+    Both releases lie below ``<lake>/releases/gold``: readers find all nine tables of one of them, and the old one stays
+    readable under its version number.
+    """
+    base = f"{lake_dir(spark, lake, root)}/releases"
+    _store_silver(spark, root, f"{base}/silver", source)
+
+    def release() -> dict[str, DataFrame]:
+        pipeline.build_gold(spark, read_tables(spark, f"{base}/silver", pipeline.SILVER_TABLES), f"{base}/gold")
+        return read_tables(spark, f"{base}/gold", pipeline.GOLD_TABLES)
+
+    old = release()
+    updates.merge_pages(spark, read_payloads(spark, root), f"{base}/silver", source)
+    return updates.compare_releases(old, release())
+
+
 def export_gold_csv(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Write the nine gold tables, then export each as CSV under ``<lake>/exports/gold``."""
     src = Sources(spark, root)
@@ -404,6 +453,29 @@ def lap_records(spark: SparkSession, root: str) -> DataFrame:
     return reports.lap_records(Sources(spark, root).gold("agg_circuit_stats"))
 
 
+def stint_pace(spark: SparkSession, root: str) -> DataFrame:
+    """The pace of every driver's stints between pit stops."""
+    src = Sources(spark, root)
+    return reports.stint_pace(src.gold("fact_lap_times"), src.silver("pit_stops"))
+
+
+def sector_time_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """In which sector each driver loses time to the leader, lap by lap."""
+    src = Sources(spark, root)
+    return reports.sector_time_gaps(src.silver("lap_times"), src.raw("sector_times"))
+
+
+def circuit_history_before_race(spark: SparkSession, root: str) -> DataFrame:
+    """What was known of each race's circuit from earlier races."""
+    src = Sources(spark, root)
+    return reports.circuit_history_before_race(src.gold("dim_races"), src.gold("fact_lap_times"))
+
+
+def driver_strength_beyond_car(spark: SparkSession, root: str, shrink: float = 10.0) -> DataFrame:
+    """The finish each driver could expect in an average car, over all seasons."""
+    return strength.driver_strength(Sources(spark, root).gold("fact_race_results"), shrink)
+
+
 # ------------------------------------------------------------------ lap events
 
 def encode_lap_events(spark: SparkSession, root: str, season: int | None = None, round_: int | None = None,
@@ -458,6 +530,37 @@ def land_lap_event_stream(spark: SparkSession, root: str, lake: str | None = Non
     return spark.read.schema(lap_events_landed_schema()).parquet(f"{base}/data")
 
 
+def _follow_laps(spark: SparkSession, root: str, table: str, lake: str | None, once: bool, **feed) -> str:
+    """Run the live lap job on one feed; returns the folder of its tables, which are named after the feed."""
+    source = table_path(root, table)
+    tag = hashlib.sha1((feed.get("bootstrap_servers") or source).encode("utf-8")).hexdigest()[:12]
+    base = f"{lake_dir(spark, lake, root)}/live/{table}/{tag}"
+    query = live_laps.run_live_laps(lap_events.read_event_stream(spark, source, topic=table, **feed), base, with_board=True, once=once)
+    if once:
+        query.awaitTermination()
+    return base
+
+
+def live_silver_laps(spark: SparkSession, root: str, lake: str | None = None, once: bool = True, **feed) -> DataFrame:
+    """Stream the lap feed into cleaned laps, one row per driver lap; unusable records go to a quarantine table.
+
+    ``feed`` names Kafka servers or limits a batch, as in :func:`pitwall.streaming.lap_events.read_event_stream`.
+    Running it again resumes after the last record. With ``once=False`` it keeps running.
+    """
+    return live_laps.read_laps(spark, _follow_laps(spark, root, "lap_events", lake, once, **feed))
+
+
+def live_race_board(spark: SparkSession, root: str, lake: str | None = None, once: bool = True, **feed) -> DataFrame:
+    """The timing board of every race on the lap feed, brought up to date after every batch."""
+    return live_laps.read_board(spark, _follow_laps(spark, root, "lap_events", lake, once, **feed))
+
+
+def reconcile_streamed_laps(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Every lap on which last season's live feed and the batch laps of the same races disagree."""
+    streamed = live_laps.read_laps(spark, _follow_laps(spark, root, "lap_event_archive", lake, once=True))
+    return live_laps.reconcile_laps(streamed, Sources(spark, root).silver("lap_times"))
+
+
 def lap_events_landed_schema():
     from pyspark.sql.types import StructType
     return StructType.fromDDL("season INT, round INT, driver_id STRING, lap_number INT, position INT, "

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.functions import full_name
-from pitwall.functions.json import is_json_object
+from pitwall.functions.json import is_json_object, parse_strictly, whole_number_at
 from pitwall.functions.text import plain_number, whole_number
 from pitwall.operators.dedup import first_per_key
 
@@ -46,6 +46,9 @@ BODY_SCHEMAS = {
 }
 
 
+ARRIVAL = "_arrival"
+
+
 def latest_pages(payloads: DataFrame, endpoint: str) -> DataFrame:
     """Pages of ``endpoint``, keeping the latest fetch per (season, round, page_offset).
 
@@ -66,6 +69,17 @@ def unwrap_pages(payloads: DataFrame, endpoint: str) -> DataFrame:
     return pages.withColumn("doc", document.getField("MRData")).drop("body")
 
 
+def _arrival(*places: str):
+    """Where a row stands among all fetched ones: by its page's fetch, then by its place in the page."""
+    return F.struct("fetched_at", "payload_id", *places).alias(ARRIVAL)
+
+
+def _listed(pages: DataFrame, field: str) -> DataFrame:
+    """The elements ``e`` of a list of each page's first race, with their arrival."""
+    elements = pages.select("season", "round", "fetched_at", "payload_id", F.posexplode(_first_race().getField(field)).alias("_pos", "e"))
+    return elements.select("season", "round", "e", _arrival("_pos"))
+
+
 def _first_race(doc_col: str = "doc"):
     return F.get(F.col(doc_col).getField("RaceTable").getField("Races"), 0)
 
@@ -86,9 +100,7 @@ def flatten_race_calendar(payloads: DataFrame, with_order: bool = False) -> Data
         F.col("r.date").alias("date"),
         F.col("r.time").alias("time"),
     ]
-    if with_order:
-        cols += ["fetched_at", "payload_id", "_pos"]
-    return races.select(*cols)
+    return races.select(*cols, *([_arrival("_pos")] if with_order else []))
 
 
 def calendar_race_names(payloads: DataFrame) -> DataFrame:
@@ -96,13 +108,13 @@ def calendar_race_names(payloads: DataFrame) -> DataFrame:
     cal = flatten_race_calendar(payloads, with_order=True)
     return (cal.where(F.col("season").isNotNull() & F.col("round").isNotNull())
             .groupBy("season", "round")
-            .agg(F.max_by("race_name", F.struct("fetched_at", "payload_id", "_pos")).alias("race_name")))
+            .agg(F.max_by("race_name", ARRIVAL).alias("race_name")))
 
 
-def flatten_race_results(payloads: DataFrame) -> DataFrame:
+def flatten_race_results(payloads: DataFrame, with_order: bool = False) -> DataFrame:
     """One raw result row per entry of the first race on each results page, named from the calendar."""
     pages = unwrap_pages(payloads, "results")
-    rows = pages.select("season", "round", F.explode(_first_race().getField("Results")).alias("e"))
+    rows = _listed(pages, "Results")
     flat = rows.select(
         F.col("season").cast("int").alias("season"), F.col("round").cast("int").alias("round"),
         F.col("e.Driver.driverId").alias("driver_id"),
@@ -112,44 +124,49 @@ def flatten_race_results(payloads: DataFrame) -> DataFrame:
         plain_number(F.col("e.points")).cast("float").alias("points"),
         whole_number(F.col("e.laps")).alias("laps"), F.col("e.status").alias("status"),
         whole_number(F.col("e.FastestLap.rank")).alias("fastest_lap_rank"),
-        F.col("e.FastestLap.Time.time").alias("fastest_lap_time"))
+        F.col("e.FastestLap.Time.time").alias("fastest_lap_time"), ARRIVAL)
     named = flat.join(calendar_race_names(payloads), ["season", "round"], "left")
     return named.select("season", "round", "race_name", "driver_id", "constructor_id", "grid", "position",
-                        "position_text", "points", "laps", "status", "fastest_lap_rank", "fastest_lap_time")
+                        "position_text", "points", "laps", "status", "fastest_lap_rank", "fastest_lap_time",
+                        *([ARRIVAL] if with_order else []))
 
 
-def flatten_qualifying(payloads: DataFrame) -> DataFrame:
+def flatten_qualifying(payloads: DataFrame, with_order: bool = False) -> DataFrame:
     """One raw qualifying row per entry; Q1..Q3 are NULL when absent."""
     pages = unwrap_pages(payloads, "qualifying")
-    rows = pages.select("season", "round", F.explode(_first_race().getField("QualifyingResults")).alias("e"))
+    rows = _listed(pages, "QualifyingResults")
     return rows.select(
         F.col("season").cast("int").alias("season"), F.col("round").cast("int").alias("round"),
         F.col("e.Driver.driverId").alias("driver_id"),
         F.col("e.Constructor.constructorId").alias("constructor_id"),
         whole_number(F.col("e.position")).alias("position"),
-        F.col("e.Q1").alias("q1"), F.col("e.Q2").alias("q2"), F.col("e.Q3").alias("q3"))
+        F.col("e.Q1").alias("q1"), F.col("e.Q2").alias("q2"), F.col("e.Q3").alias("q3"),
+        *([ARRIVAL] if with_order else []))
 
 
-def flatten_pit_stops(payloads: DataFrame) -> DataFrame:
+def flatten_pit_stops(payloads: DataFrame, with_order: bool = False) -> DataFrame:
     """One raw stop row per listed stop; time and duration stay text."""
     pages = unwrap_pages(payloads, "pitstops")
-    rows = pages.select("season", "round", F.explode(_first_race().getField("PitStops")).alias("e"))
+    rows = _listed(pages, "PitStops")
     return rows.select(
         F.col("season").cast("int").alias("season"), F.col("round").cast("int").alias("round"),
         F.col("e.driverId").alias("driver_id"), whole_number(F.col("e.stop")).alias("stop"),
-        whole_number(F.col("e.lap")).alias("lap"), F.col("e.time").alias("time"), F.col("e.duration").alias("duration"))
+        whole_number(F.col("e.lap")).alias("lap"), F.col("e.time").alias("time"), F.col("e.duration").alias("duration"),
+        *([ARRIVAL] if with_order else []))
 
 
-def flatten_lap_times(payloads: DataFrame) -> DataFrame:
+def flatten_lap_times(payloads: DataFrame, with_order: bool = False) -> DataFrame:
     """Laps then timings unnested; each timing carries its lap's number. Season and round come last."""
     pages = unwrap_pages(payloads, "laps")
-    laps = pages.select("season", "round", F.explode(_first_race().getField("Laps")).alias("lap"))
-    timings = laps.select("season", "round", F.col("lap.number").alias("number"),
-                          F.explode(F.col("lap.Timings")).alias("t"))
+    laps = pages.select("season", "round", "fetched_at", "payload_id",
+                        F.posexplode(_first_race().getField("Laps")).alias("_lap", "lap"))
+    timings = laps.select("season", "round", "fetched_at", "payload_id", "_lap", F.col("lap.number").alias("number"),
+                          F.posexplode(F.col("lap.Timings")).alias("_pos", "t"))
     return timings.select(
         whole_number(F.col("number")).alias("lap_number"), F.col("t.driverId").alias("driver_id"),
         whole_number(F.col("t.position")).alias("position"), F.col("t.time").alias("time"),
-        F.col("season").cast("int").alias("season"), F.col("round").cast("int").alias("round"))
+        F.col("season").cast("int").alias("season"), F.col("round").cast("int").alias("round"),
+        *([_arrival("_lap", "_pos")] if with_order else []))
 
 
 def _first_records(payloads: DataFrame, endpoint: str, list_path: str, id_field: str) -> DataFrame:
@@ -189,6 +206,30 @@ def flatten_circuits(payloads: DataFrame) -> DataFrame:
         plain_number(F.col("e.Location.long")).alias("long"))
 
 
+def pages_to_refetch(payloads: DataFrame) -> DataFrame:
+    """Pages to request again: ``broken`` ones, and ``missing`` ones that the request's other pages call for.
+
+    Only the latest fetch of a page counts. A page is good if its whole body is a JSON object whose ``MRData`` has a
+    ``total`` and a ``limit``. A request's latest good page says how many pages there should be; without one,
+    only the first is expected.
+    """
+    request = ["endpoint", "season", "round"]
+    parsed = parse_strictly(F.col("_page.body"))
+    pages = payloads.groupBy(*request, "page_offset").agg(
+        F.max_by(F.struct("fetched_at", "payload_id", "body"), F.struct("fetched_at", "payload_id")).alias("_page"))
+    pages = pages.select(*request, F.col("page_offset").cast("bigint").alias("page_offset"), "_page.fetched_at", "_page.payload_id",
+                         whole_number_at(parsed, "MRData.total").alias("total"), whole_number_at(parsed, "MRData.limit").alias("limit"))
+    good = F.coalesce(F.col("total").isNotNull() & (F.col("limit") >= 1), F.lit(False))
+    latest = pages.groupBy(*request).agg(F.max_by(F.when(good, F.struct("total", "limit")), F.when(
+        good, F.struct("fetched_at", "payload_id"))).alias("_known"))
+    last = F.greatest(F.coalesce(F.col("_known.total"), F.lit(1)) - 1, F.lit(0))
+    expected = latest.select(*request, F.explode(F.sequence(F.lit(0).cast("bigint"), last, F.coalesce("_known.limit", F.lit(1)))).alias("page_offset"))
+    seen = pages.select(*request, "page_offset", F.when(good, "good").otherwise("broken").alias("state"))
+    both = seen.unionByName(expected.withColumn("state", F.lit(None).cast("string")))
+    found = both.groupBy(*request, "page_offset").agg(F.coalesce(F.max("state"), F.lit("missing")).alias("reason"))
+    return found.where("reason <> 'good'")
+
+
 FLATTENERS = {
     "races": flatten_race_calendar,
     "race_results": flatten_race_results,

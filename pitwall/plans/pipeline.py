@@ -20,7 +20,7 @@ from pitwall.plans import checks, gold, silver, star
 from pitwall.plans.flatten import FLATTENERS
 from pitwall.schemas import RAW_DDL, raw_schema
 from pitwall.session import run_concurrently, stage_table
-from pitwall.sources.catalog import publish, read_table, read_tables
+from pitwall.sources.catalog import commit, publish, read_table, read_tables, read_version, write_version
 from pitwall.sources.delimited import path_exists, read_delimited, write_delimited
 from pitwall.sources.jdbc import query_jdbc, read_jdbc, write_jdbc_reload
 
@@ -129,19 +129,17 @@ def gold_tables(silver_tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def build_gold(spark: SparkSession, silver_tables: dict[str, DataFrame], target: str) -> DataFrame:
-    """Write the nine gold tables; the aggregates read the written facts, not a recomputation."""
-    base = gold_tables(silver_tables)
-    first = ["dim_drivers", "dim_circuits", "dim_races", "fact_race_results", "fact_lap_times", "fact_pit_stops"]
-    counts = run_concurrently({name: (lambda n=name: write_table(base[n], target, n)) for name in first})
-    written = read_tables(spark, target, first)
-    derived = {
-        "agg_driver_season_stats": gold.agg_driver_season_stats(written["fact_race_results"]),
-        "agg_constructor_season_stats": gold.agg_constructor_season_stats(written["fact_race_results"]),
-        "agg_circuit_stats": gold.agg_circuit_stats(written["dim_races"], written["fact_lap_times"]),
-    }
-    counts.update(run_concurrently({name: (lambda n=name: write_table(derived[n], target, n))
-                                    for name in derived}))
-    rows = [(name, counts[name]) for name in [*first, *derived]]
+    """Write the nine gold tables and make them current together; a failure leaves all of the old ones.
+
+    The aggregates read the written facts, not a recomputation.
+    """
+    base, aggregates = gold_tables(silver_tables), GOLD_TABLES[6:]
+    entries = run_concurrently({n: (lambda n=n: write_version(base[n], target, n)) for n in GOLD_TABLES[:6]})
+    written = {n: read_version(spark, target, e) for n, e in entries.items()}
+    entries |= run_concurrently({n: (lambda n=n: write_version(gold_table(n, silver_tables.get, written.get), target, n))
+                                 for n in aggregates})
+    version = commit(spark, target, entries)
+    rows = [(n, t.count()) for n, t in read_tables(spark, target, GOLD_TABLES, version).items()]
     return spark.createDataFrame(rows, "table_name STRING, rows BIGINT")
 
 

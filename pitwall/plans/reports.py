@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.dedup import latest_per_key
 from pitwall.operators.numbering import rank_bounded, top_k
 
 
@@ -182,3 +183,60 @@ def lap_time_consistency(laps: DataFrame, stops: DataFrame) -> DataFrame:
     return clean.groupBy("season", "round", "driver_id").agg(
         F.count(F.lit(1)).alias("clean_laps"), F.avg("lap_time_ms").alias("mean_lap_ms"),
         F.stddev_samp("lap_time_ms").alias("stddev_lap_ms"))
+
+
+def stint_pace(laps: DataFrame, stops: DataFrame) -> DataFrame:
+    """The pace of each stint between pit stops, and how it changes with tyre age, in races with known stops.
+
+    ``laps`` are timed laps and ``stops`` cleaned pit stops. Pit laps end a stint and belong to none. The straight line
+    ``fitted_first_ms`` to ``fitted_last_ms`` is fitted to the stint's lap times; one lap alone is its own line.
+    """
+    race, entry = ["season", "round"], ["season", "round", "driver_id"]
+    pits = stops.where("round is not null and lap is not null").select(*entry, F.col("lap").alias("lap_number"))
+    timed = laps.where("round is not null").join(pits.select(*race).distinct(), race, "left_semi")
+    driven = timed.select(*entry, "lap_number", "lap_time_ms", F.lit(0).alias("pit")).unionByName(
+        pits.select(*entry, "lap_number", F.lit(None).cast("int").alias("lap_time_ms"), F.lit(1).alias("pit")))
+    each = driven.groupBy(*entry, "lap_number").agg(F.max("lap_time_ms").alias("lap_time_ms"), F.max("pit").alias("pit"))
+    before = Window.partitionBy(*entry).orderBy("lap_number").rowsBetween(Window.unboundedPreceding, -1)
+    cut = each.withColumn("stint", (F.coalesce(F.sum("pit").over(before), F.lit(0)) + 1).cast("int")).where("pit = 0")
+    slope = F.coalesce(F.regr_slope("lap_time_ms", "lap_number"), F.lit(0.0))
+    stints = cut.groupBy(*entry, "stint").agg(
+        F.count(F.lit(1)).alias("laps"), F.min("lap_number").alias("first_lap"), F.max("lap_number").alias("last_lap"),
+        F.avg("lap_time_ms").alias("mean_lap_ms"), F.avg("lap_number").alias("middle"), slope.alias("slope"))
+
+    def fitted(lap: str):
+        return (F.col("mean_lap_ms") + F.col("slope") * (F.col(lap) - F.col("middle"))).alias(f"fitted_{lap.removesuffix('_lap')}_ms")
+
+    return stints.select(*entry, "stint", "laps", "first_lap", "last_lap", "mean_lap_ms", fitted("first_lap"), fitted("last_lap"))
+
+
+def sector_time_gaps(laps: DataFrame, sectors: DataFrame) -> DataFrame:
+    """In which sector each driver loses time to the leader of the same lap.
+
+    ``laps`` are cleaned laps and ``sectors`` raw sector times, of which the latest row of a lap counts. The leader is the
+    driver in the smallest position, ties to the first id. Gaps are negative where the driver was faster.
+    """
+    lap, key = ["season", "round", "lap_number"], ["season", "round", "lap_number", "driver_id"]
+    known = laps.where("round is not null")
+    leaders = known.where("position is not null").groupBy(*lap).agg(
+        F.min(F.struct("position", "driver_id")).getField("driver_id").alias("leader_id"))
+    times = latest_per_key(sectors.dropna(subset=key), key, "_line", unique_order=True).select(
+        *key, *[F.when(F.col(f"sector_{k}_ms") > 0, F.col(f"sector_{k}_ms")).alias(f"t{k}") for k in (1, 2, 3)])
+    ahead = times.select(*lap, F.col("driver_id").alias("leader_id"), *[F.col(f"t{k}").alias(f"l{k}") for k in (1, 2, 3)])
+    gaps = (known.select(*key).join(times, key).join(leaders, lap, "left").join(ahead, [*lap, "leader_id"], "left")
+            .select(*key, "leader_id", *[(F.col(f"t{k}") - F.col(f"l{k}")).alias(f"gap_{k}_ms") for k in (1, 2, 3)]))
+    most = F.greatest(*[F.coalesce(f"gap_{k}_ms", F.lit(0)) for k in (1, 2, 3)])
+    worst = F.when(most > 0, F.array_position(F.array("gap_1_ms", "gap_2_ms", "gap_3_ms"), most).cast("int"))
+    return gaps.withColumn("worst_sector", worst)
+
+
+def circuit_history_before_race(races: DataFrame, laps: DataFrame) -> DataFrame:
+    """What was known of each race's circuit beforehand: races held there, and their mean lap time over all laps."""
+    per_race = laps.where("round is not null").groupBy("season", "round").agg(
+        F.sum(F.col("lap_time_ms").cast("bigint")).alias("ms"), F.count("lap_time_ms").alias("laps"))
+    before = Window.partitionBy("circuit_id").orderBy("season", "round").rowsBetween(Window.unboundedPreceding, -1)
+    known = F.col("circuit_id").isNotNull()
+    return races.select("race_id", "season", "round", "circuit_id").join(per_race, ["season", "round"], "left").select(
+        "race_id", "season", "round", "circuit_id",
+        F.when(known, F.count(F.lit(1)).over(before)).otherwise(0).alias("races_held_before"),
+        F.when(known, F.try_divide(F.sum("ms").over(before), F.sum("laps").over(before))).cast("double").alias("avg_lap_time_ms_before"))

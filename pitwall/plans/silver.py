@@ -53,7 +53,10 @@ def filter_range_or_null(df: DataFrame, col: str, low, high) -> DataFrame:
 
 
 def _finish(df: DataFrame, keys, required, columns, source, at) -> DataFrame:
+    """Drop rows without a key and keep the latest of each, with lineage; without a ``source``, keep all of them."""
     narrowed = drop_null_keys(df.select(*columns, "_line"), required)
+    if source is None:
+        return narrowed
     kept = latest_per_key(narrowed, keys, "_line", unique_order=True)
     return add_lineage(kept.select(*columns), source, at)
 
@@ -131,6 +134,11 @@ def clean_lap_times(raw: DataFrame, source: str = DEFAULT_SOURCE, at: _dt.dateti
                    source, at or load_time())
 
 
+def clean_columns(raw: DataFrame, name: str) -> DataFrame:
+    """The cleaned columns of every raw row that has a key, and its ``_line``: a silver table before repeated keys go."""
+    return CLEANERS[name](raw, source=None)
+
+
 CLEANERS = {
     "races": clean_races,
     "drivers": clean_drivers,

@@ -27,6 +27,8 @@ RAW_DDL = {
                  "duration STRING, _line BIGINT",
     "lap_times": "lap_number INT, driver_id STRING, position INT, time STRING, season INT, "
                  "round INT, _line BIGINT",
+    "sector_times": "season INT, round INT, driver_id STRING, lap_number INT, sector_1_ms INT, "
+                    "sector_2_ms INT, sector_3_ms INT, _line BIGINT",
 }
 
 RAW_TABLES = ["races", "drivers", "constructors", "circuits", "race_results", "qualifying",

@@ -70,18 +70,28 @@ def current_version(spark: SparkSession, root: str) -> int:
     return _catalog(spark, root)[0]
 
 
+def write_version(df: DataFrame, root: str, name: str) -> dict:
+    """Write a new version of a table that no reader finds yet; returns its entry for :func:`commit`."""
+    folder = f"{name}/{uuid.uuid4().hex}"
+    _write(df, f"{root.rstrip('/')}/{folder}")
+    return {"schema": df.schema.jsonValue(), "parts": {"": folder}}
+
+
+def commit(spark: SparkSession, root: str, entries: dict[str, dict]) -> int:
+    """Make written versions current, all at once; returns the catalog version."""
+    return _commit(spark, root.rstrip("/"), lambda catalog: catalog.update(entries))
+
+
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> int:
     """Replace whole tables, all at once, after the last of them is written; returns the catalog version."""
-    root, entries = root.rstrip("/"), {}
-    for name, df in tables.items():
-        folder = f"{name}/{uuid.uuid4().hex}"
-        _write(df, f"{root}/{folder}")
-        entries[name] = {"schema": df.schema.jsonValue(), "parts": {"": folder}}
-    return _commit(spark, root, lambda catalog: catalog.update(entries))
+    return commit(spark, root, {name: write_version(df, root, name) for name, df in tables.items()})
 
 
-def publish_parts(spark: SparkSession, root: str, name: str, df: DataFrame) -> int:
-    """Replace those parts of a table that ``df`` has rows of; its column ``_part`` (text) names each row's part."""
+def publish_parts(spark: SparkSession, root: str, name: str, df: DataFrame, others: bool = True) -> int:
+    """Replace those parts of a table that ``df`` has rows of; its column ``_part`` (text) names each row's part.
+
+    Without ``others`` the remaining parts go, so ``df`` is the whole table.
+    """
     root, folder = root.rstrip("/"), f"{name}/{uuid.uuid4().hex}"
     schema = df.drop(PART).schema.jsonValue()
     _write(df, f"{root}/{folder}", by=PART)
@@ -91,7 +101,7 @@ def publish_parts(spark: SparkSession, root: str, name: str, df: DataFrame) -> i
     parts = {unescape(p.removeprefix(f"{PART}=")): f"{folder}/{p}" for p in found}
 
     def change(catalog: dict) -> None:
-        before = catalog.get(name, {"parts": {}})["parts"]
+        before = catalog.get(name, {"parts": {}})["parts"] if others else {}
         catalog[name] = {"schema": schema, "parts": {k: v for k, v in before.items() if k} | parts}
     return _commit(spark, root, change)
 
@@ -107,6 +117,11 @@ def read_tables(spark: SparkSession, root: str, names: Iterable[str], version: i
     return {name: _read(spark, root, name, entries) for name in names}
 
 
+def read_version(spark: SparkSession, root: str, entry: dict) -> DataFrame:
+    """A written version by its entry, current or not."""
+    return _read(spark, root, "", {"": entry})
+
+
 def read_table(spark: SparkSession, root: str, name: str, parts: Iterable[str] | None = None,
                version: int | None = None) -> DataFrame:
     """One table by name, or only the given parts of it; parts that it lacks are empty."""
