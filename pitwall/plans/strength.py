@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pitwall.session import drop_staged, stage_table
 
-TOLERANCE = 1e-19  # of the squared remainder, against that of the start
+TOLERANCE = 1e-18  # of the squared remainder, against that of the start
 MOST_STEPS = 200
 SIDES = ("y", "one")
 
@@ -67,13 +67,13 @@ def _solve(cells: DataFrame, drivers: DataFrame, shrink: float) -> DataFrame:
         drop_staged(stored)
         stored, columns = moved, ["driver_id", "n"]
         sums = moved.agg(*[F.sum(x) for s in SIDES for x in (
-            F.col(f"step_{s}") * F.col(f"moved_{s}"), F.col(f"rest_{s}") * F.col(f"moved_{s}") / scale, F.col(f"moved_{s}") ** 2 / scale)]).first()
+            F.col(f"rest_{s}") ** 2 / scale, F.col(f"step_{s}") * F.col(f"moved_{s}"), F.col(f"rest_{s}") * F.col(f"moved_{s}") / scale, F.col(f"moved_{s}") ** 2 / scale)]).first()
         for k, s in enumerate(SIDES):
-            along, cross, square = sums[3 * k:3 * k + 3]
-            length = sizes[k] / along if along else 0.0
-            size = max(sizes[k] - 2 * length * cross + length ** 2 * square, 0.0)
+            now_size, along, cross, square = sums[4 * k:4 * k + 4]
+            length = now_size / along if along else 0.0
+            size = max(now_size - 2 * length * cross + length ** 2 * square, 0.0)
             rest = F.col(f"rest_{s}") - F.lit(length) * F.col(f"moved_{s}")
-            turn = size / sizes[k] if sizes[k] else 0.0
+            turn = size / now_size if now_size else 0.0
             columns += [(F.col(f"x_{s}") + F.lit(length) * F.col(f"step_{s}")).alias(f"x_{s}"), rest.alias(f"rest_{s}"),
                         (rest / scale + F.lit(turn) * F.col(f"step_{s}")).alias(f"step_{s}")]
             sizes = [*sizes[:k], size, *sizes[k + 1:]]

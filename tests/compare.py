@@ -25,6 +25,11 @@ def _norm(v):
     return v
 
 
+def _equal(a, b):
+    """Equality, but for the last digits of large floating-point numbers."""
+    return a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-13)
+
+
 def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
@@ -47,5 +52,5 @@ def assert_same(df, con, sql, exclude=()):
     assert columns == [c for c in duck_columns if c not in exclude], (columns, duck_columns)
     got, want = spark_rows(df, columns), duck_rows(con, sql, columns)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not all(map(_equal, g, w))]
     assert not mismatches, f"{len(mismatches)} differing rows, first: {mismatches[:3]}"

@@ -13,7 +13,7 @@ import pytest
 from pitwall.session import build_session
 
 RAW_TABLES = ["races", "drivers", "constructors", "circuits", "race_results", "qualifying", "pit_stops",
-              "lap_times", "lap_events", "api_payloads"]
+              "lap_times", "sector_times", "lap_events", "api_payloads"]
 
 
 def data_dir(scale: str) -> str:
