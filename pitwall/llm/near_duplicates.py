@@ -256,22 +256,34 @@ def _spread(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.join(parts, key).withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
 
 
+def _families(mixed: DataFrame, turn: int) -> DataFrame:
+    """The ``family`` and ``part`` in which each cluster's ``set`` meets others in a round.
+
+    Clusters with the same smallest signature, under a hash of the round's own, form a family.
+    """
+    family = F.min(F.xxhash64("signature", F.lit(turn))).alias("family")
+    families = stage_table(mixed.groupBy(F.col("cluster").alias("set")).agg(family), "families")
+    return stage_table(_spread(families, "family", GROUP).select("set", "family", "part"), "families")
+
+
 def _link_clusters(sets: DataFrame, shared: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Link similar sets group by group, round by round, until few of them meet anew.
 
-    In each round a cluster is stood for by one set, and clusters with the same smallest signature, under a
-    hash of the round's own, form a family. Clusters that share most of their signatures so meet soon,
-    and those that share none with another cluster are done: clusters only merge, so each round needs
-    no more signatures than the one before left. Returns the labels, ``set`` and ``cluster``,
+    In each round a cluster is stood for by one set and meets the others of its family; ``sets`` come with the
+    first round's families. Clusters that share most of their signatures so meet soon, and those that share none
+    with another cluster are done: clusters only merge, so each round needs no more signatures than the one
+    before left. Returns the labels, ``set`` and ``cluster``,
     and the signatures that different clusters still share: ``signature``, ``set`` and ``cluster``.
     """
     labels, mixed, before = None, shared.withColumn("cluster", F.col("set")), None
     for turn in count():
-        family = F.min(F.xxhash64("signature", F.lit(turn))).alias("family")
-        families = stage_table(mixed.groupBy(F.col("cluster").alias("set")).agg(family), "families")
-        found = stage_table(_spread(families, "family", GROUP).join(sets, "set").groupBy("family", "part").applyInArrow(
+        meeting, done = sets, [mixed]
+        if turn:
+            families = _families(mixed, turn)
+            done.append(families)
+            meeting = keep_possible(sets.select("set", "tokens"), F.col("set"), families.select("set")).join(families, "set")
+        found = stage_table(meeting.groupBy("family", "part").applyInArrow(
             _link_group(percent), "set long, cluster long"), "linked")
-        done = [families, mixed]
         turned = found.select(F.col("set").alias("cluster"), F.col("cluster").alias("new"))
         moved = F.coalesce("new", "cluster").alias("cluster")
         known = mixed.join(turned, "cluster", "left").select("signature", "set", moved)
@@ -307,9 +319,10 @@ def _cross_links(sets: DataFrame, mixed: DataFrame, percent: int) -> DataFrame:
     matrix = rows.select("signature", F.col("group").alias("to")).distinct()
     queries = rows.join(matrix, "signature").where(F.col("group") <= F.col("to")).select("set", "cluster", "to").distinct()
     queries = stage_table(_spread(queries, "to", QUERIES), "queries")
+    sets = keep_possible(sets.select("set", "tokens"), F.col("set"), grouped.select("set"))
     asked = queries.join(sets, "set").select("to", "part", "cluster", "tokens")
     parts = queries.select(F.col("to").alias("group"), F.col("part").alias("slot")).distinct()
-    members = grouped.join(sets, "set").join(parts, "group").select(
+    members = grouped.join(parts, "group").join(sets, "set").select(
         "group", "slot", "cluster", F.col("tokens").alias("tokens"))
     found = stage_table(asked.groupBy("to", "part").cogroup(members.groupBy("group", "slot")).applyInArrow(
         _query_group(percent), "a long, b long"), "links")
@@ -336,19 +349,23 @@ def _place(docs: DataFrame, width: int, percent: int) -> DataFrame:
                .where("low < high").select("signature"))
     shared = stage_table(repeated.join(several, "signature", "left_semi").distinct(), "shared_sets")
     drop_staged(repeated)
-    involved = shared.select("set").distinct()
-    wanted = rows.where("doc_id is not null").join(involved, "set").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    sources = stage_table(wanted.select("doc_id"), "sources")
+    families = _families(shared.withColumn("cluster", F.col("set")), 0)
+    wanted = rows.where("doc_id is not null").join(families, "set").groupBy("set", "family", "part").agg(F.min("doc_id").alias("doc_id"))
+    sources = stage_table(wanted.select("doc_id", "family", "part"), "sources")
+    drop_staged(families)
 
     def tokens(batches):
         shingler = Shingler(width)
         for batch in batches:
             found = [shingler.tokens(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({"set": pa.array(map(set_key, found), pa.int64()),
-                                              "tokens": pa.array([t.tobytes() for t in found], pa.binary())})
+                                              "tokens": pa.array([t.tobytes() for t in found], pa.binary()),
+                                              "family": batch["family"], "part": batch["part"]})
 
-    sets = stage_table(keep_possible(texts, F.col("doc_id"), sources).join(sources, "doc_id", "left_semi")
-                       .select("text").mapInArrow(tokens, "set long, tokens binary").dropDuplicates(["set"]), "sets")
+    sets = stage_table(keep_possible(texts, F.col("doc_id"), sources.select("doc_id")).join(sources, "doc_id")
+                       .select("text", "family", "part").mapInArrow(tokens, "set long, tokens binary, family long, part long"), "sets")
+    if sets.count() > sets.select("set").distinct().count():  # rows that repeat an id gave a set twice
+        sets = stage_table(sets.dropDuplicates(["set"]), "sets")
     labels, mixed = _link_clusters(sets, shared, percent)
     drop_staged(sources, shared)
     merged = components(_cross_links(sets, mixed, percent))
