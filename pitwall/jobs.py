@@ -21,7 +21,8 @@ from pitwall.plans import checks, features, flatten, gold, models, pipeline, rep
 from pitwall.schemas import RAW_TABLES, raw_schema
 from pitwall.session import drop_staged, lake_dir, run_concurrently, stage_table
 from pitwall.sources.catalog import publish, read_table, read_tables
-from pitwall.sources.delimited import path_exists, write_delimited
+from pitwall.sources.delimited import path_exists, read_named_text, write_delimited
+from pitwall.sources.inference import profile_columns
 from pitwall.sources.tables import read_lap_event_records, read_payloads, read_raw, table_path
 from pitwall.streaming import lap_events, live_laps
 
@@ -305,6 +306,18 @@ def export_gold_csv(spark: SparkSession, root: str, lake: str | None = None) ->
     return pipeline.export_csv(spark, written, f"{lake}/exports/gold")
 
 
+def profile_exports(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Export the gold tables and the training set as CSV, and describe each column as a reader of the files sees it."""
+    folder = f"{lake_dir(spark, lake, root)}/exports"
+    export_gold_csv(spark, root, lake)
+    training_dataset(spark, root, lake)
+    found = None
+    for name, path in [*((n, f"{folder}/gold/{n}") for n in pipeline.GOLD_TABLES), ("training_dataset", f"{folder}/training_dataset")]:
+        profile = profile_columns(read_named_text(spark, path)).select(F.lit(name).alias("table_name"), "*")
+        found = profile if found is None else found.unionByName(profile)
+    return found
+
+
 def gated_refresh(spark: SparkSession, root: str, lake: str | None = None,
                   raise_on_failure: bool = False) -> DataFrame:
     """The whole refresh (bronze, silver, gate, gold, gold tests, export) with a status per stage."""

@@ -51,6 +51,11 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, null_valu
             .option("emptyValue", "").schema(schema).csv(path))
 
 
+def read_named_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read header-led CSV as text columns named by its header."""
+    return spark.read.options(**READ_OPTIONS).option("nullValue", _BARE_EMPTY).option("emptyValue", "").csv(path)
+
+
 def located(spark: SparkSession, path: str):
     """The path and its file system, as Spark's own readers and writers see them."""
     there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
