@@ -33,8 +33,8 @@ def number_rows(df: DataFrame, key: str, name: str, bucket_width: int = BUCKET_W
                 first: bool = True) -> DataFrame:
     """Add ``name`` = 1..n in ascending ``key`` (a unique numeric or date column); columns kept.
 
-    Each window task sorts at most ``bucket_width`` rows, and the broadcast
-    offset table has one small row per non-empty key range.
+    Each window task sorts at most ``bucket_width`` rows, and the offset
+    table has one small row per non-empty key range, so Spark broadcasts it while it is small.
     """
     original = df.columns
     width = int(bucket_width)
@@ -47,7 +47,7 @@ def number_rows(df: DataFrame, key: str, name: str, bucket_width: int = BUCKET_W
     counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
     running = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_BUCKET, F.coalesce(F.sum(_COUNT).over(running), F.lit(0)).alias(_OFFSET))
-    numbered = (indexed.join(F.broadcast(offsets), _BUCKET, "inner")
+    numbered = (indexed.join(offsets, _BUCKET, "inner")
                 .withColumn(name, (F.col(_OFFSET) + F.col(_INDEX)).cast("bigint")))
     cols = [name, *original] if first else [*original, name]
     return numbered.select(*cols)
