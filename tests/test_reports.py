@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
+
+from pitwall import jobs
 from pitwall.plans import reports
+from pitwall.plans.sql import reference_sql
+from tests.conftest import duck_for
 
 
 def test_teammates_are_compared_race_by_race(spark):
@@ -25,3 +30,14 @@ def test_pit_laps_do_not_count_for_consistency(spark):
     found = sorted(map(tuple, reports.lap_time_consistency(laps, stops).collect()))
     assert found[0][:5] == (2024, 1, "ann", 2, 91_000.0) and abs(found[0][5] - 1414.2136) < 1e-3
     assert found[1] == (2024, 1, "bob", 1, 95_000.0, None)
+
+
+def test_the_latest_qualified_race_has_qualifying_data(spark, sf01):
+    sql = (f"WITH r AS ({reference_sql('gold_dim_races')}), f AS ({reference_sql('gold_fact_race_results')}) SELECT race_id FROM r WHERE race_id IN "
+           "(SELECT race_id FROM f WHERE qualifying_position IS NOT NULL) ORDER BY race_date DESC NULLS LAST, race_id DESC LIMIT 1")
+    assert jobs.latest_qualified_race(jobs.Sources(spark, sf01)) == duck_for(sf01).execute(sql).fetchone()[0]
+
+
+def test_an_unknown_race_is_an_error(spark, sf001):
+    with pytest.raises(ValueError, match="unknown race_id"):
+        jobs.score_race_entries(spark, sf001, race_id="1800_01")
