@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.kept import release
 from pitwall.llm.staging import stage_table
 from pitwall.sources.tables import table_path
 
@@ -195,6 +196,7 @@ def _drawn(docs: DataFrame) -> DataFrame:
 def find_members(docs: DataFrame, model: DomainModel) -> DataFrame:
     """Stored table of ``doc_id``, ``draw``, ``n_tokens`` and ``shares``, the posterior of each domain."""
     def member(batches):
+        release()
         for batch in batches:
             found = list(model.posteriors(batch["text"].to_pylist()))
             yield pa.RecordBatch.from_pydict({
@@ -248,6 +250,7 @@ def mix_documents(docs: DataFrame, label: str = "lang", weights: dict[str, float
     columns = docs.columns
 
     def repeat(batches):
+        release()
         for batch in batches:
             shares = np.array([s for _, s in model.posteriors(batch["text"].to_pylist())]).reshape(-1, len(model.names))
             copies = _copies(_rates(shares, history)[0], batch["_draw"])

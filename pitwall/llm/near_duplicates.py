@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.components import components
 from pitwall.llm.exchange import keep_possible, mark_repeated, split_possible
+from pitwall.llm.kept import release
 from pitwall.llm.staging import stage_table
 from pitwall.session import drop_staged
 from pitwall.sources.tables import table_path
@@ -130,6 +131,7 @@ class Signatures:
 
 def _pack(width: int, percent: int):
     def pack(batches):
+        release()
         shingler, signatures = Shingler(width), Signatures(percent)
         part, made, signed_keys = TaskContext.get().partitionId(), 0, 0
         ids, digests, sizes, sets, counts, keys, seen = [], [], [], [], [], [], set()
@@ -355,6 +357,7 @@ def _place(docs: DataFrame, width: int, percent: int) -> DataFrame:
     drop_staged(families)
 
     def tokens(batches):
+        release()
         shingler = Shingler(width)
         for batch in batches:
             found = [shingler.tokens(t) for t in batch["text"].to_pylist()]

@@ -22,9 +22,11 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.kept import keep
 from pitwall.llm.staging import stage_table
 from pitwall.sources.tables import table_path
 
@@ -74,9 +76,6 @@ class _Words(dict):
         return found
 
 
-_IN_USE: dict[int, Pieces] = {}  # one vocabulary object per process, however often it is sent
-
-
 @dataclass
 class Pieces:
     """The vocabulary: text of each piece (a leading space for the word mark), ids and scores."""
@@ -204,9 +203,8 @@ class Pieces:
 
 
 def _received(mark: int, *parts) -> Pieces:
-    if mark not in _IN_USE:
-        _IN_USE[mark] = Pieces(*parts)
-    return _IN_USE[mark]
+    """One vocabulary object per process, however often it is sent."""
+    return keep(("pieces", mark), lambda: Pieces(*parts))
 
 
 def _slices(batches):
@@ -248,24 +246,26 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
-def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFrame:
-    """One row per document: ``doc_id``, ``tokens`` and ``digest``, a hash of the text.
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
-    Documents longer than ``chunk`` characters are spread over tasks. Null texts count as empty and
-    have no tokens; repeated rows are encoded each for itself.
-    """
-    schema = "doc_id long, tokens array<int>, digest long"
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)  # a worker keeps its word cache from task to task
-    reach = pieces.reach
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
-                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"))
 
+def _encode_whole(texts: DataFrame, shared: Broadcast) -> DataFrame:
+    """``doc_id``, ``tokens`` and ``restored`` of texts that one task encodes, and decodes again, whole."""
     def encode(batches):
+        pieces = shared.value
         for batch in _slices(batches):
-            ids = [shared.value.encode(t) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "tokens": pa.array(ids, pa.list_(pa.int32())),
-                                              "digest": batch["digest"]})
+            whole = batch["text"].to_pylist()
+            ids = [pieces.encode(t) for t in whole]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "tokens": pa.array(ids, pa.list_(pa.int32())),
+                "restored": pa.array([pieces.decode(i.tolist()) == t for i, t in zip(ids, whole)], pa.bool_())})
+
+    return texts.mapInArrow(encode, "doc_id long, tokens array<int>, restored boolean")
 
+
+def _encode_cut(texts: DataFrame, shared: Broadcast, reach: int, chunk: int) -> DataFrame:
+    """``doc_id``, ``tokens`` and ``digest``, a hash of the text, of texts whose chunks are spread over tasks."""
     def matrix(batches):
         for batch in batches:
             made = [shared.value.transfer(t, n).tobytes() for t, n in zip(batch["text"].to_pylist(), batch["size"].to_pylist())]
@@ -286,10 +286,9 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
                 "row": batch["row"], "part": batch["part"],
                 "ids": pa.array([shared.value.encode_chunk(*r) for r in rows], pa.list_(pa.int32()))})
 
-    short = texts.where(F.length("text") <= chunk).mapInArrow(encode, schema)
     spaced = F.concat(F.lit(" "), "text")
-    cut = (texts.where(F.length("text") > chunk)
-           .select(F.monotonically_increasing_id().alias("row"), "doc_id", "digest", spaced.alias("whole"))
+    cut = (texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("digest"),
+                        spaced.alias("whole"))
            .select("*", F.explode(F.sequence(F.lit(0), F.expr(f"(length(whole) - 1) div {chunk}"))).alias("part"))
            .select("row", "doc_id", "digest", F.col("part").cast("int"),
                    F.substring("whole", F.col("part") * chunk + 1, F.lit(chunk + reach - 1)).alias("text"),
@@ -301,8 +300,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> Dat
               .mapInArrow(backtrace, "row long, part int, ids array<int>"))
     whole = traced.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("part", "ids"))).alias("found"))
     names = parts.where("part = 0").select("row", "doc_id", "digest")
-    long = names.join(whole, "row").select("doc_id", F.flatten("found.ids").alias("tokens"), "digest")
-    return short.unionByName(long)
+    return names.join(whole, "row").select("doc_id", F.flatten("found.ids").alias("tokens"), "digest")
 
 
 def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
@@ -319,15 +317,27 @@ def decode_documents(encoded: DataFrame, pieces: Pieces) -> DataFrame:
         decode, "doc_id long, tokens array<int>, digest long, text string")
 
 
+def encode_documents(docs: DataFrame, pieces: Pieces, chunk: int = CHUNK) -> DataFrame:
+    """One row per document: ``doc_id``, ``tokens`` and ``restored``, whether decoding gave the same text.
+
+    Documents longer than ``chunk`` characters are spread over tasks. Null texts count as empty and
+    have no tokens; repeated rows are encoded each for itself.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)  # a worker keeps its word cache from task to task
+    texts = _texts(docs)
+    short = _encode_whole(texts.where(F.length("text") <= chunk), shared)
+    cut = _encode_cut(texts.where(F.length("text") > chunk), shared, pieces.reach, chunk)
+    long = decode_documents(cut, pieces)
+    return short.unionByName(long.select("doc_id", "tokens", (F.xxhash64("text") == F.col("digest")).alias("restored")))
+
+
 def tokenize(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Encode all documents and decode them again.
 
     Returns ``doc_id``, ``n_tokens``, ``tokens`` and ``restored``: whether decoding gave the same text.
     """
-    pieces = Pieces.load(model_file or default_model())
-    decoded = decode_documents(encode_documents(docs, pieces), pieces)
-    return decoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens",
-                          (F.xxhash64("text") == F.col("digest")).alias("restored"))
+    encoded = encode_documents(docs, Pieces.load(model_file or default_model()))
+    return encoded.select("doc_id", F.size("tokens").alias("n_tokens"), "tokens", "restored")
 
 
 def tokenize_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.llm.kept import release
 from pitwall.llm.labels import labelled_sample
 from pitwall.sources.tables import table_path
 
@@ -54,6 +55,7 @@ class SeverityModel:
 
     def scores(self, batches):
         """Each Arrow batch of documents with its texts' scores ``w.x``."""
+        release()
         known = self.weights
         cache = _Cache(lambda word: tuple(f for f in word_features(word) if f in known))
         for batch in batches:
@@ -134,6 +136,7 @@ def split_grades(features: list[np.ndarray], toxic: np.ndarray, many: int = 12)
 
 
 def _extract(batches):
+    release()
     cache = _Cache(word_features)
     for batch in batches:
         found = [sorted({f for word in set(text.split()) for f in cache[word]}) for text in batch["text"].to_pylist()]
