@@ -10,6 +10,8 @@ verify; it never misses a repeat. A key held by a third of all rows costs one en
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -80,18 +82,13 @@ def _send(owners: int):
 def _answer(table: pa.Table) -> pa.Table:
     lists = [golomb_decode(code) for code in table["code"].to_pylist()]
     values = np.concatenate(lists)
-    order = np.argsort(values, kind="stable")
-    ranked = values[order]
-    same = ranked[1:] == ranked[:-1]
-    repeated = np.zeros(len(values), bool)
-    repeated[order[1:][same]] = True
-    repeated[order[:-1][same]] = True
-    parts = np.split(repeated, np.cumsum([len(x) for x in lists])[:-1])
-    return pa.table({"packet": table["packet"], "owner": table["owner"],
-                     "bits": pa.array([np.packbits(p).tobytes() for p in parts], pa.binary())})
-
-
-def _apply(owners: int, names: list[str]):
+    values.sort()
+    twice = values[1:][values[1:] == values[:-1]]
+    bits = [np.packbits(np.searchsorted(twice, x) < np.searchsorted(twice, x, "right")).tobytes() for x in lists]
+    return pa.table({"packet": table["packet"], "owner": table["owner"], "bits": pa.array(bits, pa.binary())})
+
+
+def _apply(owners: int, names: list[str], finish: Callable[[pa.Table], pa.Table] | None):
     def apply(packets: pa.Table, answers: pa.Table) -> pa.Table:
         bits = dict(zip(answers["owner"].to_pylist(), answers["bits"].to_pylist()))
         masks = []
@@ -103,16 +100,20 @@ def _apply(owners: int, names: list[str]):
                 lo, hi = cuts[owner], cuts[owner + 1]
                 repeated[lo:hi] |= np.unpackbits(np.frombuffer(raw, np.uint8), count=int(hi - lo)).astype(bool)
             masks.append(np.packbits(repeated[place]).tobytes())
-        return packets.select(names).append_column("repeated", pa.array(masks, pa.binary()))
+        marked = packets.select(names).append_column("repeated", pa.array(masks, pa.binary()))
+        return finish(marked) if finish else marked
     return apply
 
 
-def mark_repeated(packets: DataFrame) -> DataFrame:
+def mark_repeated(packets: DataFrame, finish: Callable[[pa.Table], pa.Table] | None = None,
+                  schema: str | None = None) -> DataFrame:
     """Add ``repeated``, a bitmap over each packet's ``keys``: does the key occur again anywhere?
 
     ``packets`` is a stored table with a unique ``packet`` (long) and ``keys`` (64-bit integers as
     one binary); other columns pass through. The number of owners follows the number of keys, so an
     owner's share stays near :data:`KEYS_PER_OWNER`. A packet without keys gets an empty bitmap.
+    With ``finish``, each packet's marked table is turned into rows of ``schema`` in the same task, so
+    that its keys need not leave the worker.
     """
     total = packets.agg(F.sum(F.octet_length("keys"))).first()[0] or 0
     owners = max(int(packets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
@@ -120,9 +121,9 @@ def mark_repeated(packets: DataFrame) -> DataFrame:
     answers = (packets.select("packet", "keys")
                .mapInArrow(_send(owners), "packet long, owner int, code binary")
                .groupBy("owner").applyInArrow(_answer, "packet long, owner int, bits binary"))
-    schema = StructType([*packets.schema.fields, StructField("repeated", BinaryType())])
+    marked = StructType([*packets.schema.fields, StructField("repeated", BinaryType())])
     return (packets.groupBy("packet").cogroup(answers.groupBy("packet"))
-            .applyInArrow(_apply(owners, packets.columns), schema))
+            .applyInArrow(_apply(owners, packets.columns, finish), schema if finish else marked))
 
 
 def split_possible(rows: DataFrame, key: Column, wanted: DataFrame, slots: int = SLOTS) -> tuple[DataFrame, DataFrame]:

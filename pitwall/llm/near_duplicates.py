@@ -170,13 +170,15 @@ def _unpack_documents(batches):
                                           "set": batch["sets"].flatten()})
 
 
-def _unpack_shared(batches):
-    for batch in batches:
-        for row in batch.to_pylist():
-            keys = np.frombuffer(row["keys"], np.int64)
-            mask = np.unpackbits(np.frombuffer(row["repeated"], np.uint8), count=len(keys)).astype(bool)
-            owners = np.repeat(np.array(row["sets"], np.int64), row["counts"])
-            yield pa.RecordBatch.from_pydict({"signature": pa.array(keys[mask]), "set": pa.array(owners[mask])})
+def _unpack_shared(packets: pa.Table) -> pa.Table:
+    """The repeated signatures of marked packets, each with its set."""
+    signatures, sets = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for row in packets.to_pylist():
+        keys = np.frombuffer(row["keys"], np.int64)
+        mask = np.unpackbits(np.frombuffer(row["repeated"], np.uint8), count=len(keys)).astype(bool)
+        signatures.append(keys[mask])
+        sets.append(np.repeat(np.array(row["sets"], np.int64), row["counts"])[mask])
+    return pa.table({"signature": np.concatenate(signatures), "set": np.concatenate(sets)})
 
 
 class Cluster:
@@ -345,8 +347,8 @@ def _place(docs: DataFrame, width: int, percent: int) -> DataFrame:
     packets = stage_table(texts.mapInArrow(_pack(width, percent), _PACKET), "packets")
     rows = packets.select("ids", "digests", "sizes", "sets").mapInArrow(
         _unpack_documents, "doc_id long, digest long, n int, set long")
-    repeated = stage_table(mark_repeated(packets.drop("digests")).select("sets", "counts", "keys", "repeated").mapInArrow(
-        _unpack_shared, "signature long, set long"), "shared")
+    repeated = stage_table(mark_repeated(packets.select("packet", "sets", "counts", "keys"), _unpack_shared,
+                                         "signature long, set long"), "shared")
     several = (repeated.groupBy("signature").agg(F.min("set").alias("low"), F.max("set").alias("high"))
                .where("low < high").select("signature"))
     shared = stage_table(repeated.join(several, "signature", "left_semi").distinct(), "shared_sets")
