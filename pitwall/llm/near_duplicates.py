@@ -345,10 +345,11 @@ def _place(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), _digest().alias("digest"))
     packets = stage_table(texts.mapInArrow(_pack(width, percent), _PACKET), "packets")
-    rows = packets.select("ids", "digests", "sizes", "sets").mapInArrow(
-        _unpack_documents, "doc_id long, digest long, n int, set long")
+    rows = stage_table(packets.select("ids", "digests", "sizes", "sets").mapInArrow(
+        _unpack_documents, "doc_id long, digest long, n int, set long"), "rows")
     repeated = stage_table(mark_repeated(packets.select("packet", "sets", "counts", "keys"), _unpack_shared,
                                          "signature long, set long"), "shared")
+    drop_staged(packets)
     several = (repeated.groupBy("signature").agg(F.min("set").alias("low"), F.max("set").alias("high"))
                .where("low < high").select("signature"))
     shared = stage_table(repeated.join(several, "signature", "left_semi").distinct(), "shared_sets")
@@ -379,6 +380,7 @@ def _place(docs: DataFrame, width: int, percent: int) -> DataFrame:
              .select("set", F.coalesce("root", "cluster").alias("root")))
     placed = stage_table(rows.join(roots, "set", "left").select(
         "doc_id", "digest", "n", F.coalesce("root", "set").alias("root")), "placed")
+    drop_staged(rows, labels)
     least = (placed.where("n > 0 and doc_id is not null").groupBy("root")
              .agg(F.min(F.struct("doc_id", "digest")).alias("first"), F.count(F.lit(1)).alias("size")))
     joined = placed.join(least.where("size > 1"), "root", "left")
