@@ -132,7 +132,8 @@ def _read(spark: SparkSession, root: str, name: str, entries: dict, parts: Itera
     if name not in entries:
         raise KeyError(f"no table {name!r} in {root}")
     schema, held = StructType.fromJson(entries[name]["schema"]), entries[name]["parts"]
-    folders = [held[p] for p in held if parts is None or p in set(parts)]
+    wanted = held.keys() if parts is None else set(parts)
+    folders = [held[p] for p in held if p in wanted]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{root.rstrip('/')}/{f}" for f in folders])

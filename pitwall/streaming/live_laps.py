@@ -2,15 +2,15 @@
 
 Each micro-batch is merged by key into the laps it touches. Which of two records of a lap counts depends only on their
 broker time, partition and offset, all kept in the table, so the result is the same however the feed is cut into
-batches, and a batch that runs again after a stop changes nothing. Laps are stored race by race; a batch rewrites
-only the races it has laps of.
+batches, and a batch that runs again after a stop changes nothing. Laps are stored season by season; a batch rewrites
+only the seasons it has laps of.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.dedup import latest_per_key
@@ -27,16 +27,21 @@ _ORDER = ["kafka_timestamp", "partition", "offset"]
 LAPS, BOARD, QUARANTINE = "laps", "race_board", "unusable_records"
 
 
-def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Broker records as laps with their order columns, and the unusable records as they came.
+def decode_records(records: DataFrame) -> DataFrame:
+    """Broker records with their message as ``data``, decoded by all tasks even if they come from one file or partition."""
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.repartition(tasks).withColumn("data", decode_value(F.col("value")))
+
+
+def split_records(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decoded records as laps with their order columns, and the unusable records as they came.
 
     A record without a season, driver or lap number is unusable. Laps outside the plausible range are left out.
     """
-    decoded = records.withColumn("data", decode_value(F.col("value")))
     usable = F.expr("data.season is not null and data.driver_id is not null and data.lap_number is not null")
     laps = decoded.where(usable).select("data.*", F.col("timestamp").alias("kafka_timestamp"), "partition", "offset")
     return (filter_range_or_null(laps, "lap_time_ms", *LAP_MS_RANGE).select(*LAP_COLUMNS, "partition", "offset"),
-            decoded.where(~usable).select(records.columns))
+            decoded.where(~usable).drop("data"))
 
 
 def latest_laps(laps: DataFrame) -> DataFrame:
@@ -44,18 +49,17 @@ def latest_laps(laps: DataFrame) -> DataFrame:
     return latest_per_key(laps, LAP_KEY, F.struct(*_ORDER))
 
 
-def _race() -> Column:
-    return F.concat_ws("_", "season", F.coalesce(F.col("round").cast("string"), F.lit("none")))
+def _in_parts(rows: DataFrame) -> DataFrame:
+    """Name each row's part, its season, and bring a part's rows together, so that it is written as few files."""
+    return rows.withColumn(PART, F.col("season").cast("string")).hint("rebalance", F.col(PART))
 
 
 def merge_laps(spark: SparkSession, lake: str, batch: DataFrame) -> list[str]:
-    """Merge a batch of laps into the stored ones; returns the races it touched."""
-    new = latest_laps(batch).withColumn(PART, _race())
-    touched = [r[PART] for r in new.select(PART).distinct().collect()]
+    """Merge a batch of laps into the stored ones; returns the parts (seasons) it touched."""
+    touched = [str(r.season) for r in batch.select("season").distinct().collect()]
     if table_exists(spark, lake, LAPS):
-        old = read_table(spark, lake, LAPS, parts=touched).withColumn(PART, _race())
-        new = latest_laps(old.unionByName(new)).withColumn(PART, _race())
-    publish_parts(spark, lake, LAPS, new)
+        batch = read_table(spark, lake, LAPS, parts=touched).unionByName(batch)
+    publish_parts(spark, lake, LAPS, _in_parts(latest_laps(batch)))
     return touched
 
 
@@ -91,16 +95,16 @@ def keep_laps(lake: str, with_board: bool = False) -> Callable[[DataFrame, int],
     """A batch function for ``foreachBatch`` that keeps the laps and the quarantine, and the board if wanted, up to date."""
     def keep(batch: DataFrame, _batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        decoded = decode_records(batch).persist()
         try:
-            laps, unusable = split_records(batch)
+            laps, unusable = split_records(decoded)
             set_aside(spark, lake, unusable)
             touched = merge_laps(spark, lake, laps)
             if with_board:
                 board = race_board(read_table(spark, lake, LAPS, parts=touched))
-                publish_parts(spark, lake, BOARD, board.withColumn(PART, _race()))
+                publish_parts(spark, lake, BOARD, _in_parts(board))
         finally:
-            batch.unpersist()
+            decoded.unpersist()
     return keep
 
 

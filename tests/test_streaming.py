@@ -189,6 +189,17 @@ def test_a_batch_that_runs_again_changes_nothing(spark):
     assert read_table(spark, lake, live_laps.QUARANTINE).count() == 3
 
 
+def test_many_races_of_a_season_are_stored_together(spark):
+    lake = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [_message(1, 90_000, k, round=k, season=2025 + k % 2) for k in range(1, 41)]
+    batch = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    assert live_laps.decode_records(batch.coalesce(1)).rdd.getNumPartitions() > 1
+    live_laps.keep_laps(lake, with_board=True)(batch, 0)
+    for table in (live_laps.LAPS, live_laps.BOARD):
+        stored = read_table(spark, lake, table)
+        assert stored.count() == 40 and len(stored.inputFiles()) == 2
+
+
 def test_reconciliation_names_each_disagreement(spark):
     ddl = "season int, round int, driver_id string, lap_number int, lap_time_ms int"
     live = spark.createDataFrame([(1, 1, "a", 1, 10), (1, 1, "a", 2, None), (1, 1, "a", 3, None), (1, 1, "a", 4, 7), (1, None, "a", 9, 9)], ddl)
