@@ -80,3 +80,9 @@ def test_quality_rules_pass_and_fail(spark):
     assert (report["unique_k"]["evaluated"], report["unique_k"]["violations"]) == (3, 1)
     empty = run_checks(df.where("false"), "t", [Between("x", 0, 1, 1.0)]).collect()[0]
     assert empty["evaluated"] == 0 and empty["passed"] is True
+
+
+def test_latest_per_key_sorts_rows_only_in_their_keys_task(spark):
+    df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b")], "k int, _line bigint, v string")
+    plan = latest_per_key(df, ["k"], unique_order=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort " not in plan.split("Exchange")[1]
