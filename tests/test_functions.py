@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import (blank_to_null, calendar_parts, clock_ms, full_name, is_numeric_text, mixed_ms,
                                null_when_code, race_id, seconds_ms)
+from pitwall.plans.silver import filter_range_or_null
 
 
 def test_duration_grammars(spark):
@@ -38,6 +39,14 @@ def test_duration_grammars(spark):
         assert by_text[text] == (c, s, m), text
 
 
+def test_range_filter_parses_each_text_once(spark):
+    df = spark.createDataFrame([("0:49.999",), ("0:50.000",), ("5:00.000",), ("5:00.001",), ("junk",), (None,)], "t string")
+    kept = filter_range_or_null(df.withColumn("ms", clock_ms("t")), "ms", 50000, 300000)
+    assert [r["t"] for r in kept.collect()] == ["0:50.000", "5:00.000", "junk", None]
+    condition = next(line for line in kept._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in line)
+    assert condition.count("RLIKE") == 1
+
+
 def test_text_rules(spark):
     df = spark.createDataFrame([("", "R", "1", "Ann ", None), ("x", "12", "12", None, "Lee"),
                                 (None, None, None, None, None), ("y", "N", "1a", "Zoë", "Ñ")],
