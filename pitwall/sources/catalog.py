@@ -55,8 +55,8 @@ def _commit(spark: SparkSession, root: str, change: Callable[[dict], None]) -> i
 
 
 def _write(df: DataFrame, folder: str, by: str | None = None) -> None:
-    """Write a new folder; a failed write leaves nothing behind."""
-    writer = df.write.mode("errorifexists")
+    """Write a new folder, closely packed; a failed write leaves nothing behind."""
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     try:
         (writer.partitionBy(by) if by else writer).parquet(folder)
     except Exception:

@@ -96,3 +96,8 @@ def test_warehouse_options():
     assert reload["truncate"] == reload["cascadeTruncate"] == "true" and reload["batchsize"] == "500"
     split = jdbc.split_options("driver_key", 1, 2_500_000)
     assert split == {"partitionColumn": "driver_key", "lowerBound": "1", "upperBound": "2500001", "numPartitions": "3"}
+
+
+def test_tables_are_stored_closely_packed(spark, scratch):
+    publish(spark, scratch, {"t": spark.range(3)})
+    assert all(f.endswith(".zstd.parquet") for f in read_table(spark, scratch, "t").inputFiles())

@@ -86,3 +86,10 @@ def test_latest_per_key_sorts_rows_only_in_their_keys_task(spark):
     df = spark.createDataFrame([(1, 1, "a"), (1, 2, "b")], "k int, _line bigint, v string")
     plan = latest_per_key(df, ["k"], unique_order=True)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Sort " not in plan.split("Exchange")[1]
+
+
+def test_latest_per_key_keeps_rows_together_that_are_grouped_next(spark):
+    df = spark.createDataFrame([(1, 1, 1, "a"), (1, 1, 2, "b"), (1, 2, 3, "c")], "race int, lap int, _line bigint, v string")
+    kept = latest_per_key(df, ["race", "lap"], unique_order=True, together=["race"])
+    assert sorted((r["race"], r["lap"], r["v"]) for r in kept.collect()) == [(1, 1, "b"), (1, 2, "c")]
+    assert kept.groupBy("race").count()._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
