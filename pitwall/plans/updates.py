@@ -55,11 +55,15 @@ def new_silver_rows(payloads: DataFrame, name: str, source: str, at: _dt.datetim
 
 
 def _matched(old: DataFrame, new: DataFrame, keys: Sequence[str], compared: Sequence[Column], carried: Sequence[str]) -> DataFrame:
-    """One row per key of either side, NULL parts equal: each side's carried columns, and whether the compared ones differ."""
+    """One row per key of either side, NULL parts equal: each side's compared and carried columns.
+
+    A key has two rows at most, so rows go to their task as they are. Those of a race, stored side by side, stay so.
+    """
     row = F.struct(F.struct(*compared).alias("compared"), F.struct(*carried).alias("carried"))
     both = old.select(*keys, row.alias("old"), F.lit(None).alias("new")).unionByName(
         new.select(*keys, F.lit(None).alias("old"), row.alias("new")))
-    return both.groupBy(*keys).agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
+    race = [k for k in ("season", "round") if {"season", "round"} <= {*keys}]
+    return both.repartition(*(race or keys)).groupBy(*keys).agg(F.first("old", ignorenulls=True).alias("old"), F.first("new", ignorenulls=True).alias("new"))
 
 
 def merge_rows(spark: SparkSession, root: str, name: str, new: DataFrame, keys: Sequence[str]) -> tuple[int, int, int]:

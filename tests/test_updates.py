@@ -123,3 +123,12 @@ def test_driver_strength_equals_a_dense_solution(spark):
     assert strength.driver_strength(facts.limit(0)).count() == 0
     with pytest.raises(ValueError, match="above 0"):
         strength.driver_strength(facts, 0)
+
+
+def test_compared_rows_of_a_race_share_a_task_without_a_sort_before(spark):
+    old = spark.createDataFrame([(2024, 1, "a", 5), (2024, 1, "b", 6)], "season int, round int, driver_id string, v int")
+    new = spark.createDataFrame([(2024, 1, "a", 5), (2024, 1, "b", 7)], old.schema)
+    report = updates.compare_tables(old, new, ["season", "round", "driver_id"])
+    assert report.first().asDict() == {"rows_before": 2, "rows_after": 2, "added": 0, "removed": 0, "changed": 1}
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1 and "Sort" not in plan.split("Exchange hashpartitioning(")[1]
