@@ -75,6 +75,15 @@ def balanced_weights(train: DataFrame, target: str) -> DataFrame:
     return train.withColumn("_weight", expr if expr is not None else F.lit(1.0))
 
 
+def _dealt_evenly(rows: DataFrame) -> DataFrame:
+    """Deal rows out so that every core has equally many: each tree level waits for the slowest task.
+
+    Rows that come as one part are few and stay as they are.
+    """
+    cores, parts = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows if parts <= 1 else rows.repartition(cores * -(-parts // (4 * cores)))
+
+
 def fit_model(train: DataFrame, target: str, kind: str) -> PipelineModel:
     """Fit a whole pipeline (fill, [scale], assemble, classifier) for ``target`` on ``train``."""
     train = train.where(F.col(target).isNotNull())
@@ -96,7 +105,7 @@ def fit_model(train: DataFrame, target: str, kind: str) -> PipelineModel:
         return PipelineModel(stages=[filler, scaler, assembler, fitted])
     if kind == "boosted_trees":
         assembler = VectorAssembler(inputCols=_IMPUTED, outputCol="features")
-        data = assembler.transform(prepared).cache()
+        data = _dealt_evenly(assembler.transform(prepared).select("features", "label")).cache()
         fitted = GBTClassifier(featuresCol="features", labelCol="label", **GBT_PARAMS).fit(data)
         data.unpersist()
         return PipelineModel(stages=[filler, assembler, fitted])

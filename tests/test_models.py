@@ -69,3 +69,9 @@ def test_hits_misses_and_retirements_are_marked(spark):
     found = models.rank_race_predictions(scored, "podium_finish").orderBy("race_id", "predicted_rank").collect()
     assert [(r.driver_id, r.outcome, r.race_accuracy) for r in found] == [
         ("ann", "hit", 0.5), ("bob", "miss", 0.5), ("cid", "dnf", 0.5), ("ann", None, None), ("bob", None, None)]
+
+
+def test_trees_are_fitted_on_evenly_dealt_rows(spark):
+    uneven = spark.range(0, 4000, 1, 2).where("id < 2000 or id >= 3990")
+    sizes = models._dealt_evenly(uneven).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert len(sizes) % spark.sparkContext.defaultParallelism == 0 and sizes.max() - sizes.min() <= 2
