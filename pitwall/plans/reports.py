@@ -216,15 +216,17 @@ def sector_time_gaps(laps: DataFrame, sectors: DataFrame) -> DataFrame:
     ``laps`` are cleaned laps and ``sectors`` raw sector times, of which the latest row of a lap counts. The leader is the
     driver in the smallest position, ties to the first id. Gaps are negative where the driver was faster.
     """
-    lap, key = ["season", "round", "lap_number"], ["season", "round", "lap_number", "driver_id"]
-    known = laps.where("round is not null")
-    leaders = known.where("position is not null").groupBy(*lap).agg(
-        F.min(F.struct("position", "driver_id")).getField("driver_id").alias("leader_id"))
-    times = latest_per_key(sectors.dropna(subset=key), key, "_line", unique_order=True).select(
-        *key, *[F.when(F.col(f"sector_{k}_ms") > 0, F.col(f"sector_{k}_ms")).alias(f"t{k}") for k in (1, 2, 3)])
-    ahead = times.select(*lap, F.col("driver_id").alias("leader_id"), *[F.col(f"t{k}").alias(f"l{k}") for k in (1, 2, 3)])
-    gaps = (known.select(*key).join(times, key).join(leaders, lap, "left").join(ahead, [*lap, "leader_id"], "left")
-            .select(*key, "leader_id", *[(F.col(f"t{k}") - F.col(f"l{k}")).alias(f"gap_{k}_ms") for k in (1, 2, 3)]))
+    race, lap, key = ["season", "round"], ["season", "round", "lap_number"], ["season", "round", "lap_number", "driver_id"]
+    times = latest_per_key(sectors.dropna(subset=key), key, "_line", unique_order=True, together=race).select(
+        *key, F.lit(True).alias("timed"), *[F.when(F.col(f"sector_{k}_ms") > 0, F.col(f"sector_{k}_ms")).alias(f"t{k}") for k in (1, 2, 3)])
+    driven = laps.where("round is not null").select(*key, "position", F.lit(True).alias("driven"))
+    # A race's laps and times share a task, where one sort serves both windows
+    both = driven.unionByName(times, allowMissingColumns=True).repartition(*race)
+    own, of_lap = Window.partitionBy(*key), Window.partitionBy(*lap)
+    each = both.withColumns({c: F.max(c).over(own) for c in ("timed", "t1", "t2", "t3")})
+    leader = F.min(F.when(F.col("position").isNotNull(), F.struct("position", "driver_id", "t1", "t2", "t3")))
+    gaps = each.withColumn("ahead", leader.over(of_lap)).where("driven and timed").select(
+        *key, F.col("ahead.driver_id").alias("leader_id"), *[(F.col(f"t{k}") - F.col(f"ahead.t{k}")).alias(f"gap_{k}_ms") for k in (1, 2, 3)])
     most = F.greatest(*[F.coalesce(f"gap_{k}_ms", F.lit(0)) for k in (1, 2, 3)])
     worst = F.when(most > 0, F.array_position(F.array("gap_1_ms", "gap_2_ms", "gap_3_ms"), most).cast("int"))
     return gaps.withColumn("worst_sector", worst)

@@ -41,3 +41,15 @@ def test_the_latest_qualified_race_has_qualifying_data(spark, sf01):
 def test_an_unknown_race_is_an_error(spark, sf001):
     with pytest.raises(ValueError, match="unknown race_id"):
         jobs.score_race_entries(spark, sf001, race_id="1800_01")
+
+
+def test_sector_gaps_bring_a_race_together_once(spark):
+    laps = spark.createDataFrame([(2024, 1, 1, "ann", 1), (2024, 1, 1, "bob", 2), (2024, 1, 1, "cid", 3), (2024, 1, 2, "bob", 1)],
+                                 "season int, round int, lap_number int, driver_id string, position int")
+    sectors = spark.createDataFrame([(2024, 1, 1, "ann", 10, 20, 0, 1), (2024, 1, 1, "bob", 11, 19, 30, 2), (2024, 1, 9, "bob", 1, 1, 1, 3)],
+                                    "season int, round int, lap_number int, driver_id string, sector_1_ms int, sector_2_ms int, "
+                                    "sector_3_ms int, _line long")
+    gaps = reports.sector_time_gaps(laps, sectors)
+    plan = gaps._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2  # the latest sector times, then both tables
+    assert sorted(map(tuple, gaps.collect())) == [(2024, 1, 1, "ann", "ann", 0, 0, None, None), (2024, 1, 1, "bob", "ann", 1, -1, None, 1)]
