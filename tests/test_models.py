@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +76,18 @@ def test_trees_are_fitted_on_evenly_dealt_rows(spark):
     uneven = spark.range(0, 4000, 1, 2).where("id < 2000 or id >= 3990")
     sizes = models._dealt_evenly(uneven).groupBy(F.spark_partition_id()).count().toPandas()["count"]
     assert len(sizes) % spark.sparkContext.defaultParallelism == 0 and sizes.max() - sizes.min() <= 2
+
+
+def test_compared_models_are_fitted_side_by_side(spark, monkeypatch):
+    rows = [(s, g, int(g <= 10), int(g <= 3)) for s in (2023, 2024) for g in (1, 5, 15)]
+    frame = spark.createDataFrame(rows, "season int, grid_position int, top10_finish int, podium_finish int")
+    all_started = threading.Barrier(4, timeout=20)
+
+    def fit(training, target, kind, folder, split):
+        all_started.wait()
+        return {"test_season": split[2], "accuracy": 1.0, "precision": 1.0, "recall": 1.0, "auc": 1.0}
+
+    monkeypatch.setattr(jobs, "_checkpointed_training", lambda *_: frame)
+    monkeypatch.setattr(models, "train_and_evaluate", fit)
+    found = [(r.model, r.target, r.test_season) for r in jobs.compare_models(spark, "nowhere", lake="nowhere").collect()]
+    assert found == [(k, t, 2024) for k in models.MODEL_KINDS for t in models.TARGETS]
