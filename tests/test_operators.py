@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tempfile
 
 from pyspark.sql import functions as F
 
+from pitwall.operators import dedup
 from pitwall.operators.dedup import append_distinct, first_per_key, latest_per_key
 from pitwall.operators.numbering import number_rows, rank_bounded, top_k
 from pitwall.operators.quality import Between, NotNull, UniqueColumn, UniqueKey, run_checks
@@ -93,3 +95,18 @@ def test_latest_per_key_keeps_rows_together_that_are_grouped_next(spark):
     kept = latest_per_key(df, ["race", "lap"], unique_order=True, together=["race"])
     assert sorted((r["race"], r["lap"], r["v"]) for r in kept.collect()) == [(1, 1, "b"), (1, 2, "c")]
     assert kept.groupBy("race").count()._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def _stored_laps(spark):
+    """Each of 3,000 laps twice, in a folder whose name needs escaping."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/stored laps"
+    rows = [(i % 300 or None, i, copy) for copy in range(2) for i in range(3000)]
+    spark.createDataFrame(rows, "race int, lap int, _line int").write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def test_latest_per_key_takes_more_tasks_for_larger_files(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "TASK_BYTES", 500)
+    kept = latest_per_key(_stored_laps(spark), ["race", "lap"], unique_order=True, together=["race"])
+    assert kept.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+    assert sorted((r.lap, r._line) for r in kept.collect()) == [(i, 1) for i in range(3000)]
