@@ -110,3 +110,11 @@ def test_latest_per_key_takes_more_tasks_for_larger_files(spark, monkeypatch):
     kept = latest_per_key(_stored_laps(spark), ["race", "lap"], unique_order=True, together=["race"])
     assert kept.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
     assert sorted((r.lap, r._line) for r in kept.collect()) == [(i, 1) for i in range(3000)]
+
+
+def test_append_distinct_looks_for_repeats_within_a_race(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "TASK_BYTES", 500)
+    laps = _stored_laps(spark).drop("_line")
+    rows = append_distinct(laps, spark.createDataFrame([(None, 0), (1, 9999)], laps.schema), together=["race"])
+    assert rows.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+    assert sorted(map(str, rows.collect())) == sorted(map(str, [*laps.distinct().collect(), *spark.sql("select 1 race, 9999 lap").collect()]))
