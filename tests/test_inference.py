@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 
 from pitwall import jobs
+from pitwall.plans import pipeline
+from pitwall.session import stage_table
 from pitwall.sources.delimited import read_named_text, write_delimited
 from pitwall.sources.inference import profile_columns, read_inferred
 
@@ -36,6 +38,13 @@ def test_the_training_set_is_read_back_by_name(spark, sf01):
         map(str, (r.asDict() for r in training.select("race_id", "season", "driver_id", "top10_finish").collect())))
 
 
+def test_the_training_set_can_be_built_from_written_gold_tables(spark, sf001):
+    src = jobs.Sources(spark, sf001)
+    written = {n: stage_table(src.gold(n), n) for n in pipeline.GOLD_TABLES}
+    rebuilt = jobs.Sources(spark, "/no/raw/tables", gold=written).features()
+    assert sorted(map(str, rebuilt.collect())) == sorted(map(str, src.features().collect()))
+
+
 def test_an_empty_table_still_lists_its_columns(spark):
     row = profile_columns(spark.createDataFrame([], "a string")).first()
     assert tuple(row) == ("a", "STRING", 0, 0, 0)
