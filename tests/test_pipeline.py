@@ -37,6 +37,15 @@ def test_land_bronze_round_trip_skip_and_force(spark, sf001):
     assert {r.action for r in forced} == {"landed"}
 
 
+def test_bronze_text_is_compressed(spark):
+    target = _scratch()
+    laps = spark.range(20_000).selectExpr("id", "'1:23.456' as time", "cast(null as string) as note").coalesce(1)
+    assert pipeline.land_bronze(spark, {"laps": lambda: laps}, target, force=True).first().rows == 20_000
+    size = sum(os.path.getsize(f"{target}/laps/{f}") for f in os.listdir(f"{target}/laps"))
+    assert size < 100_000
+    assert _same(read_delimited(spark, f"{target}/laps", laps.schema, null_value=pipeline.BRONZE_NULL), laps)
+
+
 def test_delimited_round_trip_keeps_values(spark):
     # made-up text values for the test: spaces, quotes, commas, Unicode, empty and NULL
     rows = [(" lead", 'say "hi"', "a,b", 1, 2.5), ("trail ", "Zoë Ñ ł", "", None, None), (None, "", "x\ny", 3, 0.1)]
